@@ -58,8 +58,9 @@ def if_number(value: Column) -> Column:
 
 def if_whole_number(value: Column) -> Column:
     """A JSON number without a fraction that fits an ``int``; ``2.0`` counts."""
-    number = if_number(value).try_cast("decimal(38,28)")
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    kind = F.schema_of_variant(value)
+    number = F.when(kind.isin("BIGINT", "DOUBLE") | kind.endswith(",0)"), value.cast("double"))
+    return F.when(number % 1 == 0, value.try_cast("int"))
 
 
 def order_items(payload: ColumnOrName) -> Column:

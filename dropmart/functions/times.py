@@ -30,9 +30,9 @@ def utc_now() -> datetime:
     return now.replace(tzinfo=None, microsecond=now.microsecond // 1000 * 1000)
 
 
-def time_literal(moment: date) -> Column:
+def time_literal(moment: date | None) -> Column:
     """A zoneless literal; a plain date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def to_local(utc: ColumnOrName, offset: timedelta = LOCAL_OFFSET) -> Column:

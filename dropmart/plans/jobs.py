@@ -14,11 +14,21 @@ from dropmart.functions.times import time_literal, utc_now
 from dropmart.operators import staging
 from dropmart.operators.keys import highest_key
 from dropmart.operators.members import COURIER, HUB, Dimension
-from dropmart.plans import archive, couriers, landing, refresh, restatement, star, views
+from dropmart.plans import (
+    archive,
+    couriers,
+    database_sync,
+    landing,
+    refresh,
+    restatement,
+    star,
+    views,
+)
 from dropmart.plans.warehouse import STAR_TABLES, Warehouse, open_warehouse
 from dropmart.reports import logs
 from dropmart.reports.star import facts_by_hub, with_business_ids
 from dropmart.session import concurrently
+from dropmart.sources.database import Database
 from dropmart.sources.folders import output_folder
 from dropmart.sources.inputs import read_table, read_tables, read_valid
 
@@ -123,7 +133,7 @@ def resume_warehouse_build(
 ) -> DataFrame:
     """Rehearse a recovery: stop a build before its fact, restart it, repeat it, sum the facts."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    star.load_dimensions(warehouse, refresh.open_load(warehouse, is_full=True))
+    star.load_dimensions(warehouse, refresh.open_rebuild(warehouse))
     refresh.rebuild_star(warehouse)
     refresh.rebuild_star(warehouse)
     return facts_by_hub(warehouse.read("fact_delivery"), warehouse.read(HUB.table))
@@ -159,6 +169,20 @@ def feeds_to_daily_report(
     return views.export_view(spark, "vw_kpi_daily", _new_export_folder(warehouse.root))
 
 
+def sync_database_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Exchange raw events with the SQL database, write the star back, and compare both sides.
+
+    The environment names the database and its credentials. If it names none and Spark runs on one
+    machine, the job is tried out against an embedded database in the output folder.
+    """
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    database = Database.from_environment(spark) or Database.embedded(spark, warehouse.root)
+    database_sync.sync_database(warehouse, database)
+    return database_sync.compare_tables(warehouse, database)
+
+
 def upsert_couriers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge courier edits into the courier dimension and say what became of each member."""
     warehouse = open_warehouse(spark, data_dir, out_dir)

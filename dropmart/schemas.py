@@ -156,10 +156,10 @@ FACT_DELIVERY = StructType(
     + _required(created_at=TIME)
 )
 
+_LOAD_MARK = StructType(_optional(raw_id=BIGINT, ingest_ts=TIME))
+
 LOAD_LEDGER = StructType(
-    _required(load_no=BIGINT, is_full=BOOLEAN, loaded_at=TIME)
-    + _optional(after_raw_id=BIGINT, after_ingest_ts=TIME)
-    + _optional(through_raw_id=BIGINT, through_ingest_ts=TIME)
+    _required(label=TEXT, is_full=BOOLEAN, loaded_at=TIME, after=_LOAD_MARK, through=_LOAD_MARK)
 )
 
 INPUT_TABLES = {

@@ -57,5 +57,5 @@ def time_slot(time: ColumnOrName, width: timedelta) -> Column:
 
 def round_to_millis(time: ColumnOrName) -> Column:
     """A time rounded to whole milliseconds, halves up."""
-    shifted = as_column(time) + MILLISECOND / 2
-    return shifted - F.lit(MICROSECOND) * (time_slot(shifted, MICROSECOND) % 1000)
+    origin = time_literal(_ORIGIN)
+    return origin + F.lit(MILLISECOND) * elapsed(origin - MILLISECOND / 2, time, MILLISECOND)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
-    """One row per key: the one with the least ``arrival``.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """One row per key: the one with the least value of ``order``.
 
     Spark plans this as a partial group limit ahead of the shuffle, so each task passes on one row
     per key, however often the key repeats.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(arrival))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dropmart.functions.ids import match_key
 from dropmart.functions.times import time_literal
+from dropmart.operators.dedupe import first_per_key
 from dropmart.operators.keys import assign_keys, highest_key
 from dropmart.operators.validation import with_defaults
 
@@ -66,8 +67,9 @@ def with_member_spelling(rows: DataFrame, members: DataFrame, dimension: Dimensi
 
 def _by_match_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
     spellings = rows.select(dimension.id).where(F.col(dimension.id).isNotNull()).distinct()
-    match = match_key(dimension.id).alias("_match")
-    return spellings.groupBy(match).agg(F.min(dimension.id).alias(dimension.id))
+    # A min() here would be merged with the distinct() into one sort-based aggregation of all rows.
+    keyed = spellings.withColumn("_match", match_key(dimension.id))
+    return first_per_key(keyed, ["_match"], dimension.id)
 
 
 def _join_members(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dropmart.operators.joins import lookup
 from dropmart.sources.folders import materialize
 
-# Values in one bucket differ by about 0.1% at most. All of bigint takes under 90,000 buckets.
-_BUCKETS_PER_E_FOLD = 1_000
+# Values in one bucket differ by about 1% at most. All of bigint takes under 9,000 buckets.
+_BUCKETS_PER_E_FOLD = 100
 
 
 def exact_quantiles(

@@ -45,6 +45,14 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return landing.land(warehouse, landing.DELIVERIES, read_table(spark, data_dir, "delivery_feed"))
 
 
+def land_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land both feeds and tell each sender how many messages landed, repeated or were refused."""
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    _land_both_feeds(warehouse, data_dir)
+    orders = landing.landing_outcomes(warehouse, landing.ORDERS)
+    return orders.unionByName(landing.landing_outcomes(warehouse, landing.DELIVERIES))
+
+
 def stage_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per order with the attributes of its latest valid event."""
     table = open_warehouse(spark, data_dir, out_dir).table("stg_orders")
@@ -108,7 +116,7 @@ def load_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def load_fact_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dimensions and the fact, and list the facts with their hub and courier ids."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
     refresh.rebuild_star(warehouse)
     return with_business_ids(*map(warehouse.read, ("fact_delivery", HUB.table, COURIER.table)))
 
@@ -147,7 +155,7 @@ def incremental_warehouse_load(
     cutoff: date = date(2025, 1, 15),
 ) -> DataFrame:
     """Extend the star with the events ingested before ``cutoff``, then the rest; count each run."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
     runs = []
     before = {name: warehouse.read(name) for name in STAR_TABLES}
     for run_no, until in enumerate((cutoff, None), start=1):

@@ -1,8 +1,8 @@
 """Writing staged delivery events into the stored star schema.
 
-A load writes staging, then the dimensions, then the fact, so no fact refers to a member that is
-not stored. Each write carries the load's label and happens once, so an interrupted load is simply
-run again.
+A load writes staging and the dimensions first and the fact last, so no fact refers to a member that
+is not stored. Each write carries the load's label and happens once, so an interrupted load is
+simply run again.
 """
 
 from dataclasses import dataclass
@@ -56,15 +56,16 @@ def add_days(
 
 
 def load_dimensions(warehouse: Warehouse, load: Load) -> DataFrame:
-    """The first half of a load: store its staged rows, members and days. Returns the staged rows."""
-    staged = _store(warehouse, "stg_deliveries", stage_deliveries(load.events), load)
-    concurrently(
+    """The first half of a load: store staging, members and days. Returns the staged rows."""
+    staged = stage_deliveries(load.events)
+    stored, *_ = concurrently(
         warehouse.spark,
+        lambda: _store_staging(warehouse, staged, load),
         lambda: add_members(warehouse, HUB, staged, load.loaded_at, load.label),
         lambda: add_members(warehouse, COURIER, staged, load.loaded_at, load.label),
         lambda: add_days(warehouse, staged, load.label),
     )
-    return staged
+    return stored
 
 
 def load_star(warehouse: Warehouse, load: Load) -> None:
@@ -76,6 +77,10 @@ def load_star(warehouse: Warehouse, load: Load) -> None:
     _store(warehouse, "fact_delivery", facts.sortWithinPartitions("date_key"), load)
 
 
+def _store_staging(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:
+    return _store(warehouse, "stg_deliveries", staged, load) if warehouse.keeps_staging else staged
+
+
 def _store(warehouse: Warehouse, name: str, rows: DataFrame, load: Load) -> DataFrame:
     table = warehouse.table(name)
     return table.replace(rows, load.label) if load.is_full else table.append(rows, load.label)

@@ -22,8 +22,10 @@ Views = Mapping[str, DataFrame]
 def views_over_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The metrics view and the three KPI views over the tables as they are stored now."""
     hubs, couriers, days, facts = map(warehouse.read, STAR_TABLES)
+    staging = warehouse.table("stg_deliveries")
+    staged = staging.read() if staging.exists() else valid_only(warehouse.read("raw_deliveries"))
     return {
-        "vw_delivery_metrics": delivery_metrics(warehouse.read("stg_deliveries")),
+        "vw_delivery_metrics": delivery_metrics(staged),
         "vw_kpi_daily": star.kpi_daily(facts, days),
         "vw_kpi_daily_by_hub": star.kpi_daily_by_hub(facts, days, hubs),
         "vw_kpi_by_courier": star.kpi_by_courier(facts, couriers),

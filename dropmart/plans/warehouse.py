@@ -1,6 +1,6 @@
 """The stored tables of one warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,17 @@ BUILT_TABLES = ("stg_orders", "stg_deliveries", *STAR_TABLES)
 class Warehouse:
     """The tables under ``root``, one folder each.
 
-    Raw logs and dimensions found in the input folder ``source`` are the starting content of the
-    tables of the same name. They are read where they lie and never changed.
+    Attributes:
+        source: An input folder whose raw logs and dimensions are the starting content of the
+            tables of the same name. They are read where they lie and never changed.
+        keeps_staging: Whether loads store their staged delivery events. The star does not need
+            them, and writing them takes about as long as writing the fact.
     """
 
     spark: SparkSession
     root: str
     source: str | None = None
+    keeps_staging: bool = True
 
     def table(self, name: str) -> Table:
         """One of the warehouse's tables, which need not exist yet."""
@@ -53,6 +57,10 @@ class Warehouse:
         """The present rows of a table."""
         return self.table(name).read()
 
+    def without_new_staging(self) -> "Warehouse":
+        """The same warehouse, for loads that keep staging current if it exists but start none."""
+        return replace(self, keeps_staging=self.table("stg_deliveries").exists())
+
     def table_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the staging tables, the dimensions and the fact."""
         counts = [

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropmart.quality import consistency, payloads, profiles
+from dropmart.quality import consistency, coverage, payloads, profiles
 from dropmart.sources.folders import output_folder
-from dropmart.sources.inputs import read_table, read_tables
+from dropmart.sources.inputs import read_table, read_tables, read_valid
 from dropmart.sources.tables import store
 
 
@@ -62,3 +62,14 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each misspelt hub and courier id to its usual spelling."""
     return profiles.id_spelling_variants(read_table(spark, data_dir, "raw_deliveries"))
+
+
+def unseen_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hubs and couriers that the next load would add to the dimensions."""
+    dimensions = read_tables(spark, data_dir, "dim_hub", "dim_courier")
+    return coverage.unseen_members(read_valid(spark, data_dir, "raw_deliveries"), *dimensions)
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why the reports by day, hub and courier sum to less than the overall figure."""
+    return coverage.report_coverage(read_valid(spark, data_dir, "raw_deliveries"))

@@ -50,9 +50,10 @@ def ingest_lag(raw_orders: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
         F.count_if(lag < 0).alias("negative_lag"),
         F.count_if(lag > HOUR // MILLISECOND).alias("over_hour"),
         F.count_if(lag > DAY // MILLISECOND).alias("over_day"),
+        F.max(lag).alias("longest"),
     )
-    quantiles = exact_quantiles(lags, group, "lag", {"median_lag_ms": 50, "max_lag_ms": 100})
-    return counts.join(quantiles, group).drop("value_count")
+    medians = exact_quantiles(lags, group, "lag", {"median_lag_ms": 50}).drop("value_count")
+    return counts.join(medians, group).withColumn("max_lag_ms", F.col("longest")).drop("longest")
 
 
 def id_spelling_variants(raw_deliveries: DataFrame) -> DataFrame:

@@ -8,6 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -19,7 +25,7 @@ def get_session(
     builder = SparkSession.builder.appName("dropmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Entry points that replay the tables in ``data_dir`` through a streaming job.
 
-The rows arrive in several parts, and the job is stopped and resumed between them. Each function
-returns the job's table as it stands at the end. Tables and checkpoints go under ``out_dir``, or
+The rows arrive in several batches, and each function returns the job's table as it stands at the
+end. Tables and checkpoints go under ``out_dir``, where a run that was stopped can be resumed, or
 without one to a scratch folder that lasts until the Spark application ends.
 """
 
@@ -9,20 +9,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dropmart.operators.keys import highest_key
 from dropmart.operators.members import COURIER, HUB
 from dropmart.operators.staging import valid_only
 from dropmart.plans import landing
 from dropmart.plans.warehouse import open_warehouse
-from dropmart.schemas import COSTS, STG_DELIVERIES
+from dropmart.schemas import COSTS, DELIVERY_BUSINESS_COLUMNS, INPUT_TABLES
 from dropmart.sources.folders import output_folder
-from dropmart.sources.inputs import read_table
+from dropmart.sources.inputs import input_path, read_table
 from dropmart.streaming import dispatch, live_tables, loading
 from dropmart.streaming.overdue import OverdueAlerts
-from dropmart.streaming.replay import replay
+from dropmart.streaming.replay import Backlog, replay, replay_in_order
 
-_EVENT = ("is_valid", "event_type", "event_ts_utc")
+_EVENT = ("event_type", "event_ts_utc")
 _DROP_TIMES = ("promised_drop_utc", "actual_drop_utc")
 
 
@@ -42,10 +43,10 @@ def stream_ingest_deliveries(
 
 def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load dimensions and fact from the stream; list the facts and which need a new member."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    events = read_table(spark, data_dir, "raw_deliveries").select(*STG_DELIVERIES.names, "is_valid")
+    warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
+    events = _delivery_log(spark, data_dir, *DELIVERY_BUSINESS_COLUMNS)
     start = partial(loading.stream_star, warehouse=warehouse)
-    replay(start, {"raw_delivery_id": events}, f"{warehouse.root}/replayed/fact_delivery")
+    replay(start, [events], f"{warehouse.root}/replayed/fact_delivery")
 
     is_new = []
     for name, dimension in (("new_hub", HUB), ("new_courier", COURIER)):
@@ -68,7 +69,7 @@ def stream_delivery_state(
 ) -> DataFrame:
     """Track the current state of every delivery attempt."""
     events = _delivery_log(
-        spark, data_dir, "delivery_id", "order_id", "courier_id", "hub_id", "status"
+        spark, data_dir, *_EVENT, "delivery_id", "order_id", "courier_id", "hub_id", "status"
     )
     return _replay_into(live_tables.DELIVERY_STATE, events, out_dir)
 
@@ -83,7 +84,7 @@ def stream_kpi_daily_by_hub(
 
 def stream_hub_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each hub's drops and late drops in hours that start every fifteen minutes."""
-    events = _delivery_log(spark, data_dir, "hub_id", *_DROP_TIMES)
+    events = _delivery_log(spark, data_dir, *_EVENT, "hub_id", *_DROP_TIMES)
     return _replay_into(live_tables.HUB_WINDOWS, events, out_dir)
 
 
@@ -91,7 +92,7 @@ def stream_courier_shifts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Work out couriers' shifts from the pauses in their activity."""
-    events = _delivery_log(spark, data_dir, "courier_id")
+    events = _delivery_log(spark, data_dir, *_EVENT, "courier_id")
     return live_tables.shifts(_replay_into(live_tables.COURIER_ACTIVITY, events, out_dir))
 
 
@@ -101,12 +102,8 @@ def stream_overdue_deliveries(
     """Alert on deliveries that were not dropped within half an hour of their promise."""
     root = output_folder(spark, out_dir)
     overdue = OverdueAlerts.under(spark, root)
-    events = _delivery_log(spark, data_dir, "delivery_id", "promised_drop_utc")
-    replay(
-        lambda raw: overdue.start(valid_only(raw)),
-        {"raw_delivery_id": events},
-        f"{root}/replayed/overdue_alerts",
-    )
+    events = _delivery_log(spark, data_dir, *_EVENT, "delivery_id", "promised_drop_utc")
+    replay(lambda raw: overdue.start(valid_only(raw)), [events], f"{root}/replayed/overdue_alerts")
     return overdue.current()
 
 
@@ -116,31 +113,31 @@ def stream_dispatch_wait(
     """Measure how long new orders wait for a courier, and list those that get none in an hour."""
     root = output_folder(spark, out_dir)
     table = dispatch.dispatch_table(spark, root)
-    orders = read_table(spark, data_dir, "raw_orders").select("raw_order_id", *_EVENT, "order_id")
-    deliveries = _delivery_log(spark, data_dir, "order_id", "delivery_id")
+    orders = _log(spark, data_dir, "raw_orders", *_EVENT, "order_id")
+    deliveries = _delivery_log(spark, data_dir, *_EVENT, "order_id", "delivery_id")
     replay(
         lambda *raw: dispatch.stream_dispatches(*map(valid_only, raw), table),
-        {"raw_order_id": orders, "raw_delivery_id": deliveries},
+        [orders, deliveries],
         f"{root}/replayed/dispatches",
     )
     return dispatch.dispatch_waits(table)
 
 
-def _delivery_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """All rows of the delivery log, with only the columns that a job needs replayed."""
-    return read_table(spark, data_dir, "raw_deliveries").select(
-        "raw_delivery_id", *_EVENT, *columns
-    )
+def _log(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Backlog:
+    """All rows of a raw log, with its id, its validity flag and the columns that a job needs."""
+    whole = INPUT_TABLES[name]
+    wanted = [whole[column] for column in (whole.names[0], "is_valid", *columns)]
+    return Backlog(spark, input_path(data_dir, name), StructType(wanted))
 
 
-def _replay_into(live: live_tables.LiveTable, events: DataFrame, out_dir: str | None) -> DataFrame:
-    root = output_folder(events.sparkSession, out_dir)
-    replay(
-        lambda raw: live.start(valid_only(raw), root),
-        {"raw_delivery_id": events},
-        f"{root}/replayed/{live.name}",
-    )
-    return live.under(events.sparkSession, root).read()
+def _delivery_log(spark: SparkSession, data_dir: str, *columns: str) -> Backlog:
+    return _log(spark, data_dir, "raw_deliveries", *columns)
+
+
+def _replay_into(live: live_tables.LiveTable, events: Backlog, out_dir: str | None) -> DataFrame:
+    root = output_folder(events.spark, out_dir)
+    replay(lambda raw: live.start(valid_only(raw), root), [events], f"{root}/replayed/{live.name}")
+    return live.under(events.spark, root).read()
 
 
 def _replay_feed(
@@ -148,6 +145,6 @@ def _replay_feed(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, out_dir)
     start = partial(loading.stream_landing, warehouse=warehouse, feed=feed)
-    messages = read_table(spark, data_dir, name)
-    replay(start, {"message_no": messages}, f"{warehouse.root}/replayed/{name}")
+    messages = Backlog(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    replay_in_order(start, [messages], f"{warehouse.root}/replayed/{name}")
     return landing.landed_rows(warehouse, feed)

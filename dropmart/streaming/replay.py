@@ -1,54 +1,85 @@
 """Feeding stored rows through a streaming job, to fill its tables from existing history."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dropmart.session import concurrently
 from dropmart.sources.tables import Table
 
+_PARTS = 3
+_MAX_FILES_PER_BATCH = 10_000
 
-def replay(
-    start: Callable[..., StreamingQuery],
-    inputs: Mapping[str, DataFrame],
-    folder: str,
-    parts: int = 3,
-) -> None:
-    """Deliver each input in consecutive parts, and run the job to a stop after each part.
+# Takes one streaming DataFrame per backlog and starts a query that stops by itself.
+Start = Callable[..., StreamingQuery]
 
-    The job resumes from its checkpoint every time, so a replay that breaks off can be called again
-    and continues with the first part that is not done.
 
-    Args:
-        start: Takes one streaming DataFrame per input and starts a query that stops by itself.
-        inputs: The rows of each input, under the name of the number column that orders them.
-        folder: Holds the delivered parts.
+@dataclass(frozen=True)
+class Backlog:
+    """Parquet data to replay. ``schema`` holds the wanted columns, a sequence number first."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def in_ranges(self, parts: int) -> list[DataFrame]:
+        """All rows, cut into equally wide ranges of the sequence number."""
+        rows, number = self.read(), F.col(self.schema.names[0])
+        low, high = (end or 0 for end in rows.agg(F.min(number), F.max(number)).first())
+        width = (high - low) // parts + 1
+        firsts = [low + width * part for part in range(parts)]
+        return [rows.where(number.between(first, min(first + width - 1, high))) for first in firsts]
+
+    def file_by_file(self, files_per_batch: int) -> DataFrame:
+        """All rows as a stream, read where they lie."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
+
+
+def replay(start: Start, backlogs: Sequence[Backlog], folder: str) -> None:
+    """Run a job that takes its rows in any order over the backlogs, in several batches.
+
+    Their files are streamed in place. A stream cannot split a file, though, so backlogs that have
+    too few files go through :func:`replay_in_order`.
     """
-    spark = next(iter(inputs.values())).sparkSession
-    inboxes = [Table(spark, f"{folder}/by_{order}", rows.schema) for order, rows in inputs.items()]
-    ranges = [_in_ranges(rows, order, parts) for order, rows in inputs.items()]
-    for number, arriving in enumerate(zip(*ranges), start=1):
-        label = f"part-{number}-of-{parts}"
+    per_batch = [len(backlog.read().inputFiles()) // _PARTS for backlog in backlogs]
+    if not all(per_batch):
+        replay_in_order(start, backlogs, folder)
+        return
+    streams = [
+        backlog.file_by_file(min(files, _MAX_FILES_PER_BATCH))
+        for backlog, files in zip(backlogs, per_batch)
+    ]
+    start(*streams).awaitTermination()
+
+
+def replay_in_order(start: Start, backlogs: Sequence[Backlog], folder: str) -> None:
+    """Copy the backlogs into ``folder`` range by range, running the job to a stop after each.
+
+    The job resumes from its checkpoint every time, so a replay that breaks off can be called again
+    and continues with the first range that is not done.
+    """
+    spark = backlogs[0].spark
+    inboxes = [Table(spark, f"{folder}/by_{b.schema.names[0]}", b.schema) for b in backlogs]
+    for number, arriving in enumerate(zip(*(backlog.in_ranges(_PARTS) for backlog in backlogs))):
+        label = f"part-{number + 1}-of-{_PARTS}"
         concurrently(
             spark, *(partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, arriving))
         )
-        start(*map(follow, inboxes)).awaitTermination()
-
+        start(*map(_delivered_so_far, inboxes)).awaitTermination()
 
-def follow(table: Table) -> DataFrame:
-    """The rows that get appended to a table, as a stream."""
-    reader = table.spark.readStream.schema(table.schema)
-    return reader.parquet(table.path, recursiveFileLookup=True)
 
-
-def _in_ranges(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """All rows, cut into ranges of ``order`` that are equally wide."""
-    low, high = (end or 0 for end in rows.agg(F.min(order), F.max(order)).first())
-    width = (high - low) // parts + 1
-    firsts = [low + width * part for part in range(parts)]
-    return [
-        rows.where(F.col(order).between(first, min(first + width - 1, high))) for first in firsts
-    ]
+def _delivered_so_far(inbox: Table) -> DataFrame:
+    """The inbox as a stream, without whatever a copy that broke off may have left there."""
+    finished = [commit.path.rpartition("commit=")[2] for commit in inbox.commits()]
+    rows = inbox.spark.readStream.schema(inbox.schema).parquet(inbox.path)
+    return rows.where(F.col("commit").isin(finished)).drop("commit")

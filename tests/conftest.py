@@ -17,7 +17,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving time exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from dropmart.plain_sql import plain_sql
 from dropmart.plans.landing import DELIVERIES, ORDERS
 from dropmart.schemas import INPUT_TABLES
+from dropmart.sources.inputs import input_path, read_table
 from dropmart.streaming import dispatch, jobs, live_tables, loading
 from dropmart.streaming.overdue import OverdueAlerts
 from tests.comparing import assert_same_rows, run_sql
@@ -159,6 +160,19 @@ def test_a_broken_off_replay_continues_where_it_stopped(spark, awkward_dir, tmp_
     assert len(live_tables.HUB_WINDOWS.under(spark, str(tmp_path)).commits()) == 3
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.stream_overdue_deliveries, jobs.stream_dispatch_wait, jobs.stream_fact_load]
+)
+def test_logs_of_many_files_are_streamed_without_a_copy(spark, awkward_dir, tmp_path, job):
+    for name in ("raw_orders", "raw_deliveries", "dim_hub", "dim_courier"):
+        rows = read_table(spark, awkward_dir, name)
+        rows.repartition(4).write.parquet(input_path(str(tmp_path), name))
+    columns, expected = run_sql(awkward_dir, plain_sql(job))
+    found = job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(found.select(columns).collect(), expected)
+    assert not (tmp_path / "out" / "replayed").exists()
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, events, tmp_path):
     before = spark.conf.getAll
     live_tables.HUB_WINDOWS.start(events.stream, str(tmp_path)).awaitTermination()

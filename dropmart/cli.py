@@ -41,4 +41,4 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--out-dir", metavar="FOLDER", help="where to keep the tables")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
-            command.add_argument(f"--{name}", type=parse, default=default, help=f"default {default}")
+            command.add_argument(f"--{name}", type=parse, default=default, help=f"[{default}]")

@@ -1,7 +1,8 @@
 """Days on which a hub's volume, delay or cost departs from what is normal for it.
 
-Normal values and their spreads are medians, so the unusual days hardly affect them. All windows
-run over one hub's days, never over its events.
+A day's delay and cost are medians, so one mistyped drop does not make it unusual. The normal values
+and their spreads are medians over days, so unusual days hardly affect them. All windows run over
+one hub's days, never over its events.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,8 @@ from dropmart.sources.folders import materialize
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
-# Beyond two hours a delay is more often a mistyped date than a slow trip.
-_DELAY_CAP_MINUTES = 120.0
+# A day's median comes from a sketch and is off by at most 1/200 in rank.
+_MEDIAN_ACCURACY = 200
 
 _WEEKS_AROUND = 5
 _MIN_WORKING_DAYS = 14
@@ -37,7 +38,7 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
 
     A score is a signed number of standard deviations, and one beyond ``threshold`` makes the day an
     anomaly. Days without drops are included, so outages show. Scores are null where there is too
-    little to judge by. Hub ids match ignoring case and accents.
+    little to go by. Hub ids match ignoring case and accents.
     """
     hub = Window.partitionBy("hub_id")
     like_days = (
@@ -48,8 +49,8 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
     days = _with_idle_days(_hub_days(deliveries)).withColumns(
         {
             "usual_drops": F.percentile("drops", 0.5).over(like_days),
-            "usual_delay": F.median("mean_delay").over(hub),
-            "usual_cost": F.median("mean_cost").over(hub),
+            "usual_delay": F.median("median_delay").over(hub),
+            "usual_cost": F.median("median_cost").over(hub),
             "is_established": F.count_if(F.col("drops") > 0).over(hub) >= _MIN_WORKING_DAYS,
         }
     )
@@ -57,8 +58,8 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
     days = days.withColumns(
         {
             "volume_gap": F.expr("2 * (sqrt(drops + 0.375) - sqrt(usual_drops + 0.375))"),
-            "delay_gap": _weighted(F.expr("mean_delay - usual_delay"), "delays"),
-            "cost_gap": _weighted(F.expr("ln(mean_cost / usual_cost)"), "bills"),
+            "delay_gap": _weighted(F.expr("median_delay - usual_delay"), "delays"),
+            "cost_gap": _weighted(F.expr("ln(median_cost / usual_cost)"), "bills"),
         }
     )
     scores, findings = {}, []
@@ -72,8 +73,8 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
         "hub_id",
         "full_date",
         *("drops", "usual_drops", "volume_score"),
-        *("mean_delay", "usual_delay", "delay_score"),
-        *("mean_cost", "usual_cost", "cost_score"),
+        *("median_delay", "usual_delay", "delay_score"),
+        *("median_cost", "usual_cost", "cost_score"),
         reasons.isNotNull().alias("is_anomaly"),
         reasons.alias("reasons"),
     )
@@ -84,27 +85,22 @@ def _weighted(gap: Column, observations: str) -> Column:
 
 
 def _hub_days(deliveries: DataFrame) -> DataFrame:
-    """Per hub and day of the drop event: the drops, their mean delay and geometric mean cost."""
-    delay = minutes_between("promised_drop_utc", "actual_drop_utc")
-    capped = F.signum(delay) * F.least(F.abs(delay), F.lit(_DELAY_CAP_MINUTES))
-    log_cost = F.log(total_cost())
-    sums = {
-        "drops": F.count("*"),
-        "delays": F.count(capped),
-        "delay_sum": F.sum(capped),
-        "bills": F.count(log_cost),
-        "log_cost_sum": F.sum(log_cost),
-    }
-    return (
-        deliveries.where(is_type("drop") & F.col("hub_id").isNotNull())
-        .groupBy("hub_id", day_of("event_ts_utc").alias("full_date"))
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .withColumn("hub_id", F.min("hub_id").over(Window.partitionBy(match_key("hub_id"))))
-        .groupBy("hub_id", "full_date")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumn("mean_delay", F.try_divide("delay_sum", "delays"))
-        .withColumn("mean_cost", F.exp(F.try_divide("log_cost_sum", "bills")))
+    """Per hub and day of the drop event: the drops, and their median delay and cost."""
+    drops = deliveries.where(is_type("drop") & F.col("hub_id").isNotNull()).select(
+        "hub_id",
+        day_of("event_ts_utc").alias("full_date"),
+        minutes_between("promised_drop_utc", "actual_drop_utc").alias("delay"),
+        F.when(total_cost() > 0, total_cost().cast("double")).alias("cost"),
+    )
+    days = drops.groupBy(match_key("hub_id").alias("_match"), "full_date").agg(
+        F.min("hub_id").alias("hub_id"),
+        F.count("*").alias("drops"),
+        F.count("delay").alias("delays"),
+        F.count("cost").alias("bills"),
+        F.percentile_approx("delay", 0.5, _MEDIAN_ACCURACY).alias("median_delay"),
+        F.percentile_approx("cost", 0.5, _MEDIAN_ACCURACY).alias("median_cost"),
     )
+    return days.withColumn("hub_id", F.min("hub_id").over(Window.partitionBy("_match")))
 
 
 def _with_idle_days(worked: DataFrame) -> DataFrame:

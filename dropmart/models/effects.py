@@ -78,7 +78,8 @@ class EffectsModel:
             regParam=_RIDGE,
             tol=1e-2,
         )
-        fitted = regression.fit(rows.withColumn("features", array_to_vector(F.array(*self.features))))
+        vector = array_to_vector(F.array(*self.features))
+        fitted = regression.fit(rows.withColumn("features", vector))
         return dict(zip(terms, [fitted.intercept, *map(float, fitted.coefficients)]))
 
     def _linear_score(self, coefficients: dict[str, float]) -> Column:

@@ -61,7 +61,7 @@ def hub_tariff_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjusted_on_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate couriers without the influence of their hubs, and hubs without that of their couriers."""
+    """Rate couriers apart from the effect of their hubs, and hubs apart from their couriers."""
     return ratings.adjusted_on_time_rates(read_valid(spark, data_dir, "raw_deliveries"))
 
 

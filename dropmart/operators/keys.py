@@ -7,6 +7,8 @@ retried task hands out the same keys. Neither sorts all rows in one place. Keys
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropmart.session import shuffle_partitions
+
 
 def highest_key(rows: DataFrame, name: str) -> Column:
     """The highest key in use, or 0, as a scalar subquery."""
@@ -24,7 +26,7 @@ def assign_keys(rows: DataFrame, name: str, identity: str, after: Column) -> Dat
     The rows are hashed into n lanes, one per shuffle partition. Lane i numbers its own rows and
     hands out the keys i, i + n, i + 2n and so on.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(identity), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(identity)).cast("bigint")
     return rows.withColumn(name, (place - 1) * lanes + lane + 1).withColumn(

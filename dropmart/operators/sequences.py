@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropmart.session import shuffle_partitions
 from dropmart.sources.folders import materialize
 
 _SLICE = "_slice"
 _MIN_HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 2_000
 
+# Slices are hashed to partitions later, and several small ones even out better than one large.
+_SLICES_PER_PARTITION = 3
+
 
 def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Prepare rows with a non-null key for :func:`with_neighbour` and :func:`with_position`.
@@ -28,7 +32,8 @@ def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     if not hot_hashes:
         return unsliced
     is_hot = F.xxhash64(key).isin(hot_hashes)
-    ranges = rows.where(is_hot).repartitionByRange(_shuffle_partitions(rows), key, *order)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranges = rows.where(is_hot).repartitionByRange(slices, key, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return unsliced.where(~is_hot).unionByName(sliced)
 
@@ -42,7 +47,7 @@ def with_neighbour(
     *,
     ahead: bool = False,
 ) -> DataFrame:
-    """Add the nearest non-null ``value`` among the key's earlier rows, or later ones if ``ahead``."""
+    """Add the nearest non-null ``value`` of the key's earlier rows, or later ones if ``ahead``."""
     direction, nearest = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
 
     def last_before(column: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
@@ -105,20 +110,16 @@ def asof_join(
 
 
 def _per_slice(sliced: DataFrame, key: str, summary: Column) -> DataFrame:
-    """One row per slice of a hot key: at most one per shuffle partition, plus one per hot key."""
+    """One row per slice of a hot key: a few per shuffle partition, plus one per hot key."""
     hot = sliced.where(F.col(_SLICE).isNotNull())
     return hot.groupBy(key, _SLICE).agg(summary.alias("_summary"))
 
 
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """Found with a fixed-size sketch. Its errors affect how work is spread, never a result."""
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     most = min(partitions, _MAX_HOT_KEYS)
     sketch = F.call_function("approx_top_k", F.xxhash64(key), F.lit(most), F.lit(16 * most))
     total, frequent = rows.agg(F.count("*"), sketch).first()
     limit = max(_MIN_HOT_ROWS, total / partitions)
     return [key_hash for key_hash, count in frequent or [] if count > limit]
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from dropmart.session import concurrently
 
 @dataclass(frozen=True)
 class Load:
-    """Raw delivery ``events`` that replace staging and fact if ``is_full``, and else extend them."""
+    """Raw delivery ``events`` that replace staging and fact if ``is_full``, or else extend them."""
 
     label: str
     events: DataFrame

@@ -9,7 +9,7 @@ from dropmart.operators.members import COURIER, HUB, Dimension, unseen_ids
 
 
 def unseen_members(deliveries: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
-    """The ids that the next load would add. Members stay for good, so typos are best caught here."""
+    """The ids that the next load would add. Members stay for good, so catch typos here."""
 
     def listed(members: DataFrame, dimension: Dimension) -> DataFrame:
         return unseen_ids(deliveries, members, dimension).select(

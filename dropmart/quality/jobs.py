@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dropmart.plans.warehouse import open_warehouse
 from dropmart.quality import consistency, coverage, payloads, profiles
-from dropmart.sources.folders import output_folder
 from dropmart.sources.inputs import read_table, read_tables, read_valid
-from dropmart.sources.tables import store
 
 
 def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +15,15 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_delivery_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the delivery log with inconsistent events marked invalid, and list each row's flag."""
-    flagged = consistency.flag_delivery_events(read_table(spark, data_dir, "raw_deliveries"))
-    stored = store(flagged, f"{output_folder(spark, out_dir)}/flagged_deliveries")
-    return stored.select("raw_delivery_id", "is_valid", "validation_notes", "changed")
+    """Store the delivery log with inconsistent events marked invalid, and list each row's flag.
+
+    The result becomes the raw log of the warehouse in ``out_dir``, whose next build then omits
+    those events.
+    """
+    log = open_warehouse(spark, data_dir, out_dir).table("raw_deliveries")
+    flagged = consistency.flag_delivery_events(log.read())
+    log.replace(flagged)
+    return flagged.select("raw_delivery_id", "is_valid", "validation_notes", "changed")
 
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

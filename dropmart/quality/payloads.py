@@ -1,4 +1,4 @@
-"""The JSON audit payloads: packing them, comparing them with the columns, and watching them drift."""
+"""JSON audit payloads: packing them, comparing them with the columns, and watching them drift."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Reports over the stored star schema.
 
-Facts are totalled by their integer keys first, so only the totals are joined to the dimensions.
-The KPI reports leave out facts that lack the hub, courier or calendar day that they group by.
+The KPI reports total the facts by their integer keys and join only the totals to the dimensions.
+They leave out facts that lack the hub, courier or calendar day that they group by.
 """
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,15 @@ def kpi_by_courier(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     )
 
 
+def fact_detail(facts: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
+    """The measures of each fact that has a hub and a courier, with the ids of both."""
+    return (
+        facts.join(hubs, "hub_key")
+        .join(couriers, "courier_key")
+        .select("delivery_id", "hub_id", "courier_id", "delay_minutes", "is_on_time", "total_cost")
+    )
+
+
 def with_business_ids(facts: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
     """Every fact with the ids of its hub and courier, which are null where it has no such key."""
     columns = [name for name in facts.columns if name != "created_at"]

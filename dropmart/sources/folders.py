@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,7 +15,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach and that lasts until the application ends."""
+    """A new folder that all executors can reach and that lasts until the application ends."""
     folder = f"{_shared_root(spark)}/dropmart-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
@@ -55,6 +56,6 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

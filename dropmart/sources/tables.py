@@ -61,9 +61,14 @@ class Table:
         )
 
     def superseded_commits(self) -> list[Commit]:
-        """Commits that were replaced; a retention job may remove them once nothing reads them."""
+        """Commits that were replaced; a retention job may remove them once nothing reads them.
+
+        The newest labelled commit is never among them, as it shows that its write has happened.
+        """
         commits = self.commits()
-        return commits[: _start_of_current(commits)]
+        newest_labelled = [commit for commit in commits if commit.label][-1:]
+        replaced = commits[: _start_of_current(commits)]
+        return [commit for commit in replaced if commit not in newest_labelled]
 
     def exists(self) -> bool:
         """Whether anything has been written, even no rows."""

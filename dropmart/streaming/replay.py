@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dropmart.session import concurrently
+from dropmart.session import concurrently, session_settings, shuffle_partitions
 from dropmart.sources.tables import Table
 
 _PARTS = 3
 _MAX_FILES_PER_BATCH = 10_000
+_MIN_ROWS_PER_STATE_STORE = 30_000
 
 # Takes one streaming DataFrame per backlog and starts a query that stops by itself.
 Start = Callable[..., StreamingQuery]
@@ -31,10 +32,17 @@ class Backlog:
         """All rows."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    @cached_property
+    def extent(self) -> Row:
+        """The ``size`` in rows, and the ``low`` and ``high`` end of the sequence numbers."""
+        number = self.schema.names[0]
+        ends = f"zeroifnull(min({number})) AS low", f"zeroifnull(max({number})) AS high"
+        return self.read().selectExpr("count(*) AS size", *ends).first()
+
     def in_ranges(self, parts: int) -> list[DataFrame]:
         """All rows, cut into equally wide ranges of the sequence number."""
         rows, number = self.read(), F.col(self.schema.names[0])
-        low, high = (end or 0 for end in rows.agg(F.min(number), F.max(number)).first())
+        _, low, high = self.extent
         width = (high - low) // parts + 1
         firsts = [low + width * part for part in range(parts)]
         return [rows.where(number.between(first, min(first + width - 1, high))) for first in firsts]
@@ -75,7 +83,15 @@ def replay_in_order(start: Start, backlogs: Sequence[Backlog], folder: str) -> N
         concurrently(
             spark, *(partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, arriving))
         )
-        start(*map(_delivered_so_far, inboxes)).awaitTermination()
+        with session_settings(spark, _partitioning(backlogs)):
+            query = start(*map(_delivered_so_far, inboxes))
+        query.awaitTermination()
+
+
+def _partitioning(backlogs: Sequence[Backlog]) -> dict[str, str]:
+    """Adaptive execution cannot merge state stores, so a small replay starts with few of them."""
+    useful = sum(backlog.extent.size for backlog in backlogs) // _MIN_ROWS_PER_STATE_STORE + 1
+    return {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(backlogs[0].spark)))}
 
 
 def _delivered_so_far(inbox: Table) -> DataFrame:

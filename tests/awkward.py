@@ -45,7 +45,8 @@ ORDER_PAYLOADS = [
     '{"items": {"sku": "A"}}',
     '{"items": "[1]", "coupon": 5}',
     '{"items": [{"sku": "A", "qty": 2, "price": 1.005}, {"sku": "A", "qty": 2.0, "price": 3}]}',
-    '{"items": [null, 4, [], {"sku": 5, "qty": "2", "price": "3"}, {"sku": "é\\n\\"", "qty": 1.5}]}',
+    '{"items": [null, 4, [], {"sku": 5, "qty": "2", "price": "3"},'
+    ' {"sku": "é\\n\\"", "qty": 1.5}]}',
     '{"items": [{"sku": "", "qty": 2147483648, "price": 9999999999.995}, {"qty": -1e2}]}',
 ]
 

@@ -70,7 +70,8 @@ def test_frequent_skus_miss_none_and_add_no_rare_ones(spark, data_dir):
 
 def test_sampled_rates_are_close_and_exact_for_small_hubs(spark, data_dir, tmp_path):
     statement = """
-        SELECT hub_id, count(*), 100 * avg(coalesce(actual_drop_utc <= promised_drop_utc, false)::INT)
+        SELECT hub_id, count(*),
+            100 * avg(coalesce(actual_drop_utc <= promised_drop_utc, false)::INT)
         FROM raw_deliveries
         WHERE is_valid = 1
         GROUP BY hub_id

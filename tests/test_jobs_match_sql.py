@@ -1,18 +1,33 @@
 """Every job whose rows can be stated exactly returns the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dropmart.catalog import JOBS
 from dropmart.plain_sql import has_plain_sql, plain_sql
 from tests.comparing import assert_same_rows, run_sql
 
-EXACT_JOBS = [name for name, job in JOBS.items() if has_plain_sql(job)]
+INPUTS = ["sample_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module", params=[name for name, job in JOBS.items() if has_plain_sql(job)])
+def runs(spark, request):
+    """One job's runs on all inputs. They go side by side, as each leaves most cores idle."""
+    job = JOBS[request.param]
+
+    def found_and_expected(data_dir):
+        columns, expected = run_sql(data_dir, plain_sql(job))
+        return job(spark.newSession(), data_dir).select(columns).collect(), expected
+
+    with ThreadPoolExecutor() as pool:
+        yield {
+            name: pool.submit(found_and_expected, request.getfixturevalue(name)) for name in INPUTS
+        }
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_returns_the_rows_of_its_sql(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    columns, expected = run_sql(data_dir, plain_sql(JOBS[name]))
-    assert_same_rows(JOBS[name](spark, data_dir).select(columns).collect(), expected)
+@pytest.mark.parametrize("inputs", INPUTS)
+def test_job_returns_the_rows_of_its_sql(runs, inputs):
+    found, expected = runs[inputs].result()
+    assert_same_rows(found, expected)
     assert expected or inputs == "empty_dir"

@@ -62,7 +62,8 @@ def test_the_first_fitting_message_of_an_event_lands(warehouse):
         message(1, delivery(1, delivery_id="DE", currency="rupees")),
         message(4, delivery(1, delivery_id="DE ")),
     )
-    land_deliveries(warehouse, message(5, delivery(1, time=at(microseconds=-500), delivery_id="de")))
+    resent = delivery(1, time=at(microseconds=-500), delivery_id="de")
+    land_deliveries(warehouse, message(5, resent))
     assert tuples(warehouse.read("raw_deliveries"), "message_no") == [(2,), (4,)]
     assert tuples(warehouse.read("quarantined_deliveries"), "message_no", "reason") == [
         (1, "currency:too_long"),

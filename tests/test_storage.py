@@ -92,6 +92,14 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(new_table, rows):
     assert len(table.superseded_commits()) == 12
 
 
+def test_retention_spares_the_record_of_the_last_labelled_write(new_table, rows):
+    table = new_table()
+    table.append(rows(("a", 1)), "run-1")
+    table.append(rows(("b", 2)), "run-2")
+    table.compact()
+    assert [commit.label for commit in table.superseded_commits()] == ["run-1"]
+
+
 def test_history_comes_first_until_the_table_is_replaced(new_table, rows, tmp_path):
     rows(("old", 0)).write.parquet(str(tmp_path / "history"))
     table = new_table(history=str(tmp_path / "history"))
@@ -121,7 +129,7 @@ def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
 @example([None, "", " ", '""', '"', "\\N", "null", " a ", "a\r\nb", "\r", "#", "a\\", "हब📦"])
 def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("csv") / "export")
-    rows = frame(spark, "first string, n int, last string", [(t, n, t) for n, t in enumerate(texts)])
+    rows = frame(spark, "a string, n int, z string", [(t, n, t) for n, t in enumerate(texts)])
     write_csv(rows, folder)
     assert tuples(read_csv(spark, folder, rows.schema)) == tuples(rows)
 

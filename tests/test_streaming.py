@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from dropmart.plain_sql import plain_sql
 from dropmart.plans.landing import DELIVERIES, ORDERS
 from dropmart.schemas import INPUT_TABLES
+from dropmart.session import session_settings
 from dropmart.sources.inputs import input_path, read_table
 from dropmart.streaming import dispatch, jobs, live_tables, loading
 from dropmart.streaming.overdue import OverdueAlerts
@@ -29,6 +30,12 @@ class Inbox:
         return self.stream
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def events(spark, tmp_path):
     return Inbox(spark, tmp_path, "raw_deliveries")

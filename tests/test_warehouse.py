@@ -9,6 +9,9 @@ from dropmart.operators.calendar import calendar_days
 from dropmart.plans import archive, jobs, refresh, restatement, views
 from dropmart.plans.landing import DELIVERIES, ORDERS, land
 from dropmart.plans.warehouse import BUILT_TABLES, STAR_TABLES, Warehouse
+from dropmart.quality.jobs import flag_delivery_events
+from dropmart.reports import jobs as report_jobs
+from dropmart.reports.star import fact_detail
 from dropmart.sources.csv_files import read_csv
 from dropmart.sources.inputs import read_table, read_tables, read_valid
 from tests.faults import Crash, crash_before_write
@@ -52,6 +55,22 @@ def test_views_over_the_star_equal_those_over_the_log(spark, awkward_dir, tmp_pa
     for name, rows in views.views_over_star(warehouse).items():
         assert tuples(rows) == tuples(over_log[name])
 
+    stored = map(warehouse.read, ("fact_delivery", "dim_hub", "dim_courier"))
+    assert tuples(fact_detail(*stored)) == tuples(report_jobs.fact_detail(spark, awkward_dir))
+
+
+def test_flagging_changes_only_flag_and_notes_and_reaches_the_build(spark, awkward_dir, tmp_path):
+    flags = flag_delivery_events(spark, awkward_dir, str(tmp_path)).drop("changed")
+    warehouse = Warehouse(spark, str(tmp_path), awkward_dir)
+    log, given = warehouse.read("raw_deliveries"), read_table(spark, awkward_dir, "raw_deliveries")
+    untouched = given.drop("is_valid", "validation_notes")
+    assert tuples(log, *untouched.columns) == tuples(untouched)
+    assert tuples(log, *flags.columns) == tuples(flags)
+    assert flag_delivery_events(spark, awkward_dir, str(tmp_path)).where("changed").count() == 0
+
+    refresh.rebuild_star(warehouse)
+    assert warehouse.read("fact_delivery").count() == flags.where("is_valid = 1").count()
+
 
 @pytest.mark.parametrize("job", [jobs.load_dim_hub, jobs.load_dim_courier])
 def test_members_keep_their_keys_and_new_ones_lie_above(spark, sample_dir, tmp_path, job):

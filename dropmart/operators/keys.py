@@ -7,17 +7,31 @@ retried task hands out the same keys. Neither sorts all rows in one place. Keys
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropmart.operators.sequences import in_slices, with_position
 from dropmart.session import shuffle_partitions
 
+_WIDEST_SHIFTED_SPAN = 2**44
+
 
 def highest_key(rows: DataFrame, name: str) -> Column:
     """The highest key in use, or 0, as a scalar subquery."""
     return rows.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
 
 
-def keys_in_order(rows: DataFrame, name: str, position: str, first: int, after: int) -> DataFrame:
-    """Add keys above ``after`` that rise with ``position``, a unique number from ``first`` on."""
-    return rows.withColumn(name, F.col(position) - first + after + 1)
+def keys_in_order(
+    rows: DataFrame, name: str, position: str, span: tuple[int, int], after: int
+) -> DataFrame:
+    """Add keys above ``after`` that rise with ``position``, a unique number within ``span``.
+
+    The positions are simply shifted, which takes no shuffle. Only if they lie so far apart that
+    this would use up the key range are the rows numbered instead.
+    """
+    first, last = span
+    if last - first <= _WIDEST_SHIFTED_SPAN:
+        return rows.withColumn(name, F.col(position) - first + after + 1)
+    sequence = in_slices(rows.withColumn("_all", F.lit(True)), "_all", [position])
+    numbered = with_position(sequence, "_all", [position], name)
+    return numbered.select(*rows.columns, (F.col(name) + after).alias(name))
 
 
 def assign_keys(rows: DataFrame, name: str, identity: str, after: Column) -> DataFrame:

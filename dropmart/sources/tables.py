@@ -40,7 +40,7 @@ class Table:
     Attributes:
         key: If given, a row supersedes the rows of earlier commits with the same key, so that
             :meth:`append` is an upsert that writes only the changed rows.
-        partition_by: Columns whose values each get a folder inside a commit.
+        partition_by: The schema's last columns, whose values each get a folder inside a commit.
         history: Parquet data elsewhere that holds the table's first rows. It is read in place
             and never changed, so starting from a large existing log copies nothing.
     """
@@ -97,7 +97,7 @@ class Table:
             # A key has at most one row per commit, so these groups are small.
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.selectExpr(*self.schema.names)
+        return rows.drop("commit", "_age")
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored. A write that has a label happens only once."""

@@ -96,6 +96,12 @@ def test_ids_keep_rising_past_a_landing_without_rows(warehouse):
     assert len({raw_id for raw_id, _ in by_id}) == 3
 
 
+def test_far_apart_message_numbers_do_not_use_up_the_ids(warehouse):
+    numbers = [-(2**63), 0, 2**63 - 1]
+    landed = land_orders(warehouse, *(message(number, order(1)) for number in numbers))
+    assert tuples(landed, "message_no", "raw_order_id") == list(zip(numbers, [1, 2, 3]))
+
+
 def test_a_queue_that_restarts_its_numbers_loses_nothing(warehouse):
     land_orders(warehouse, message(1, order(1)))
     land_orders(warehouse, message(1, order(2), received_utc=at(days=2)))

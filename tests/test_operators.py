@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropmart.operators.components import connected_components
-from dropmart.operators.keys import assign_keys
+from dropmart.operators.keys import assign_keys, keys_in_order
 from dropmart.operators.quantiles import exact_quantiles
 from dropmart.operators.sampling import sample_per_group, sample_rows
 from dropmart.operators.sequences import asof_join, in_slices, with_neighbour, with_position
@@ -30,6 +30,12 @@ def test_assigned_keys_are_unique_above_the_start_and_independent_of_partitionin
     assert tuples(assign_keys(ids.repartition(3), "key", "name", F.lit(70))) == keyed
 
 
+def test_many_far_apart_positions_get_consecutive_keys(spark):
+    rows = spark.range(30_000).selectExpr("xxhash64(id) AS position")
+    keyed = keys_in_order(rows, "key", "position", (-(2**63), 2**63 - 1), after=5)
+    assert [key for _, key in tuples(keyed)] == list(range(6, 30_006))
+
+
 def test_defaults_fill_omitted_columns_only(spark):
     rows = frame(spark, "a int", [(None,)])
     assert tuples(with_defaults(rows, {"a": F.lit(1), "b": F.lit(2)})) == [(None, 2)]

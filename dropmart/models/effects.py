@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dropmart.session import one_row
 from dropmart.sources.folders import materialize
 from dropmart.sources.tables import Table
 
@@ -47,12 +48,7 @@ class EffectsModel:
         """The model's weights, for :func:`model_table`. Without training rows all are zero."""
         rows = materialize(training.select(*_MEMBERS, *self.features, self.label))
         coefficients = self._regress(rows)
-        weights = rows.sparkSession.range(0, 1, numPartitions=1).select(
-            F.explode(
-                F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
-            ).alias("term", "weight"),
-            F.lit("regression").alias("part"),
-        )
+        weights = _regression_weights(rows.sparkSession, coefficients)
         rows = rows.withColumn("_score", self._linear_score(coefficients))
         for member in _MEMBERS:
             effects = materialize(self._effects(rows, member))
@@ -101,6 +97,12 @@ class EffectsModel:
         )
 
 
+def _regression_weights(spark: SparkSession, coefficients: dict[str, float]) -> DataFrame:
+    terms = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
+    weights = one_row(spark, F.explode(terms).alias("term", "weight"))
+    return weights.withColumn("part", F.lit("regression"))
+
+
 def _add_effect(rows: DataFrame, member: str, effects: DataFrame) -> DataFrame:
     joined = rows.join(effects.select(F.col("term").alias(member), "weight"), member, "left")
     return joined.withColumn("_score", F.expr("_score + zeroifnull(weight)")).drop("weight")

@@ -24,7 +24,7 @@ from dropmart.plans import (
     star,
     views,
 )
-from dropmart.plans.warehouse import STAR_TABLES, Warehouse, open_warehouse
+from dropmart.plans.warehouse import Warehouse, open_warehouse
 from dropmart.reports import logs
 from dropmart.reports.star import facts_by_hub, with_business_ids
 from dropmart.session import concurrently
@@ -156,16 +156,20 @@ def incremental_warehouse_load(
 ) -> DataFrame:
     """Extend the star with the events ingested before ``cutoff``, then the rest; count each run."""
     warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
-    runs = []
-    before = {name: warehouse.read(name) for name in STAR_TABLES}
-    for run_no, until in enumerate((cutoff, None), start=1):
-        refresh.load_increment(warehouse, until)
-        after = {name: warehouse.read(name) for name in STAR_TABLES}
-        runs.append(refresh.star_growth(before, after).select(F.lit(run_no).alias("run_no"), "*"))
-        before = after
+    runs = [
+        refresh.counted_increment(warehouse, until).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, until in enumerate((cutoff, None), start=1)
+    ]
     return reduce(DataFrame.unionByName, runs)
 
 
+def land_and_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land both feeds and extend the star with all that is not loaded yet: the job to schedule."""
+    warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
+    _land_both_feeds(warehouse, data_dir)
+    return refresh.counted_increment(warehouse)
+
+
 def feeds_to_daily_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stored tables of one warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -61,11 +62,11 @@ class Warehouse:
         """The same warehouse, for loads that keep staging current if it exists but start none."""
         return replace(self, keeps_staging=self.table("stg_deliveries").exists())
 
-    def table_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of the staging tables, the dimensions and the fact."""
+    def table_counts(self, names: Sequence[str] = BUILT_TABLES) -> DataFrame:
+        """``table_name`` and ``row_count`` of some tables, by default of staging and the star."""
         counts = [
             self.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in BUILT_TABLES
+            for name in names
         ]
         return reduce(DataFrame.unionByName, counts)
 

@@ -50,17 +50,20 @@ def payload_audit(raw_deliveries: DataFrame) -> DataFrame:
     Payload members that are absent, null or of the wrong type say nothing and are skipped.
     Amounts are compared after rounding to two places.
     """
-    suspects = [_if_suspect(name, "string") for name in _DELIVERY_TEXTS]
-    suspects += [_if_suspect(name, "double") for name in COSTS]
-    sent = F.col("sent")
-    is_amount = F.col("field_name").isin(*COSTS)
-    payload_value = F.when(is_amount, _amount_text(if_number(sent))).otherwise(if_string(sent))
+    sent = {name: if_string(member("payload", name)) for name in _DELIVERY_TEXTS}
+    sent |= {name: _amount_text(if_number(member("payload", name))) for name in COSTS}
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col(name).cast("string").alias("column_value"),
+            value.alias("payload_value"),
+        )
+        for name, value in sent.items()
+    ]
     return (
-        raw_deliveries.withColumn("payload", F.try_parse_json("payload_json"))
-        .select("raw_delivery_id", F.explode(F.array(*suspects)).alias("suspect"))
-        .where("suspect IS NOT NULL")
-        .select("raw_delivery_id", "suspect.*")
-        .withColumn("payload_value", payload_value)
+        _not_plainly_equal(raw_deliveries)
+        .withColumn("payload", F.try_parse_json("payload_json"))
+        .select("raw_delivery_id", F.inline(F.array(*comparisons)))
         .where("payload_value IS NOT NULL AND NOT column_value <=> payload_value")
         .selectExpr(
             "raw_delivery_id",
@@ -90,15 +93,17 @@ def payload_field_drift(raw_orders: DataFrame, raw_deliveries: DataFrame) -> Dat
     )
 
 
-def _if_suspect(name: str, read_as: str) -> Column:
-    """Both sides of a field, unless a quick comparison shows that they agree, as most do."""
-    column, sent = F.col(name), F.try_variant_get("payload", f"$.{name}", read_as)
-    sides = F.struct(
-        F.lit(name).alias("field_name"),
-        column.cast("string").alias("column_value"),
-        member("payload", name).alias("sent"),
-    )
-    return F.when(F.coalesce(sent != column, sent.isNotNull()), sides)
+def _not_plainly_equal(raw_deliveries: DataFrame) -> DataFrame:
+    """Most events agree with their payload, which a quick untyped reading is enough to show."""
+    names = (*_DELIVERY_TEXTS, *COSTS)
+    texts = F.json_tuple("payload_json", *names).alias(*(f"sent_{name}" for name in names))
+
+    def agrees(name: str) -> str:
+        value = f"try_cast(sent_{name} AS decimal(18,6))" if name in COSTS else f"sent_{name}"
+        return f"(sent_{name} IS NULL OR {value} = {name})"
+
+    all_agree = " AND ".join(map(agrees, names))
+    return raw_deliveries.select("*", texts).where(f"({all_agree}) IS NOT TRUE")
 
 
 def _amount_text(number: Column) -> Column:

@@ -8,13 +8,14 @@ pending ones, and never at the whole history.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dropmart.functions.events import first_time_of
-from dropmart.functions.times import MINUTE, elapsed
+from dropmart.functions.times import MINUTE, elapsed, time_literal
+from dropmart.session import one_row
 from dropmart.sources.tables import Table
 from dropmart.streaming.sinks import start_stream
 
@@ -63,6 +64,7 @@ class OverdueAlerts:
         )
 
     def _advance(self, changed: DataFrame, label: str) -> None:
+        # The batch is used several times, and computing it again would redo its state updates.
         changed.persist()
         try:
             self._write_tables(changed, label)
@@ -71,8 +73,7 @@ class OverdueAlerts:
 
     def _write_tables(self, changed: DataFrame, label: str) -> None:
         """Each table is written after all those that need its old content, so a retry is safe."""
-        old_clock = self.clock.read()
-        new_clock = old_clock.union(changed.select("clock")).agg(F.max("clock").alias("clock"))
+        old_clock, new_clock = self._clock_before_and_after(changed)
         unchanged = self.pending.read().join(changed, "delivery_id", "left_anti")
         watched = unchanged.unionByName(changed.drop("clock"))
 
@@ -84,7 +85,12 @@ class OverdueAlerts:
             .otherwise("dropped_late")
         )
         # A timely drop has an alert to withdraw only if the deadline had passed before this batch.
-        is_news = deadline < F.when(missed, new_clock.scalar()).otherwise(old_clock.scalar())
+        is_news = deadline < F.when(missed, new_clock).otherwise(old_clock)
         self.alerts.append(watched.where(is_news).withColumn("alert_state", state), label)
-        self.pending.replace(watched.where(missed & (deadline >= new_clock.scalar())), label)
-        self.clock.replace(new_clock, label)
+        self.pending.replace(watched.where(missed & (deadline >= new_clock)), label)
+        self.clock.replace(one_row(changed.sparkSession, new_clock.alias("clock")), label)
+
+    def _clock_before_and_after(self, changed: DataFrame) -> list[Column]:
+        stored = self.clock.read().selectExpr("clock AS before", "clock")
+        times = stored.unionByName(changed.select("clock"), allowMissingColumns=True)
+        return [time_literal(time) for time in times.agg(F.max("before"), F.max("clock")).first()]

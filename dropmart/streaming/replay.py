@@ -80,15 +80,20 @@ def replay_in_order(start: Start, backlogs: Sequence[Backlog], folder: str) -> N
     inboxes = [Table(spark, f"{folder}/by_{b.schema.names[0]}", b.schema) for b in backlogs]
     for number, arriving in enumerate(zip(*(backlog.in_ranges(_PARTS) for backlog in backlogs))):
         label = f"part-{number + 1}-of-{_PARTS}"
-        concurrently(
-            spark, *(partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, arriving))
-        )
-        with session_settings(spark, _partitioning(backlogs)):
+        copies = [partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, arriving)]
+        with session_settings(spark, _finer_splits(spark)):
+            concurrently(spark, *copies)
+        with session_settings(spark, _state_stores(backlogs)):
             query = start(*map(_delivered_so_far, inboxes))
         query.awaitTermination()
 
 
-def _partitioning(backlogs: Sequence[Backlog]) -> dict[str, str]:
+def _finer_splits(spark: SparkSession) -> dict[str, str]:
+    """A range usually lies in its own share of the input's splits, which should fill all cores."""
+    return {"spark.sql.files.minPartitionNum": str(_PARTS * spark.sparkContext.defaultParallelism)}
+
+
+def _state_stores(backlogs: Sequence[Backlog]) -> dict[str, str]:
     """Adaptive execution cannot merge state stores, so a small replay starts with few of them."""
     useful = sum(backlog.extent.size for backlog in backlogs) // _MIN_ROWS_PER_STATE_STORE + 1
     return {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(backlogs[0].spark)))}

@@ -7,7 +7,7 @@ from dropmart import schemas
 from dropmart.functions.times import utc_now
 from dropmart.operators.calendar import calendar_days
 from dropmart.plans import archive, jobs, refresh, restatement, views
-from dropmart.plans.landing import DELIVERIES, ORDERS, land
+from dropmart.plans.landing import DELIVERIES, ORDERS, land, landed_rows
 from dropmart.plans.warehouse import BUILT_TABLES, STAR_TABLES, Warehouse
 from dropmart.quality.jobs import flag_delivery_events
 from dropmart.reports import jobs as report_jobs
@@ -133,6 +133,15 @@ def test_a_restarted_build_includes_what_landed_in_the_meantime(warehouse):
     assert tuples(warehouse.read("fact_delivery"), "delivery_id") == [("D1",), ("D2",)]
 
 
+def test_the_scheduled_job_adds_only_what_is_new_to_a_built_warehouse(spark, awkward_dir, tmp_path):
+    jobs.build_warehouse(spark, awkward_dir, str(tmp_path))
+    first, second = (jobs.land_and_load(spark, awkward_dir, str(tmp_path)).first() for _ in (1, 2))
+    warehouse = Warehouse(spark, str(tmp_path), awkward_dir)
+    assert first.new_facts == landed_rows(warehouse, DELIVERIES).count() > 0
+    assert tuple(second) == (0, 0, 0, 0, first.fact_rows)
+    assert tuples(warehouse.reconcile_counts()) == [(first.fact_rows, first.fact_rows)]
+
+
 def test_a_build_fails_if_facts_and_staging_disagree(spark, tmp_path):
     twice = [member("hub", 1, "H"), member("hub", 2, "h")]
     source = write_inputs(tmp_path / "in", raw_deliveries=[delivery(1, hub_id="H")], dim_hub=twice)

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text as a file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, if it exists."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors can reach and that lasts until the application ends."""
     folder = f"{_shared_root(spark)}/dropmart-{uuid.uuid4().hex}"

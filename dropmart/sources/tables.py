@@ -1,7 +1,7 @@
 """Parquet tables that can be appended to, replaced and updated without exposing half a write.
 
 Every write goes to a new subfolder of the table, a *commit*, which counts only once Spark has put
-its ``_SUCCESS`` marker there. Nothing is renamed, overwritten or deleted, so this holds on object
+its ``_SUCCESS`` marker there. No commit is renamed, overwritten or deleted, so this holds on object
 stores too, and a DataFrame keeps reading the rows it was created from. A table has one writer at
 a time.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dropmart.sources.folders import matching_paths
+from dropmart.sources.folders import matching_paths, read_note, write_note
 
 _LABEL = r"[\w.-]*"
 _FINISHED_COMMIT = re.compile(
@@ -42,7 +42,8 @@ class Table:
             :meth:`append` is an upsert that writes only the changed rows.
         partition_by: The schema's last columns, whose values each get a folder inside a commit.
         history: Parquet data elsewhere that holds the table's first rows. It is read in place
-            and never changed, so starting from a large existing log copies nothing.
+            and never changed, so starting from a large existing log copies nothing. The first
+            write records where it lies, and from then on this argument is not needed.
     """
 
     spark: SparkSession
@@ -83,9 +84,12 @@ class Table:
         commits = self.commits()
         current = commits[_start_of_current(commits) :]
         rows = self.read_commits(*current)
-        if self.history and with_history and not any(commit.is_full for commit in current):
-            return self.spark.read.schema(self.schema).parquet(self.history).unionByName(rows)
-        return rows
+        if not with_history or any(commit.is_full for commit in current):
+            return rows
+        history = read_note(self.spark, f"{self.path}/_history") if commits else self.history
+        if not history:
+            return rows
+        return self.spark.read.schema(self.schema).parquet(history).unionByName(rows)
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows of some commits only."""
@@ -122,6 +126,8 @@ class Table:
         done = [commit for commit in commits if label and commit.label == label]
         if done:
             return self.read_commits(*done)
+        if self.history and not commits and kind != "full":
+            write_note(self.spark, f"{self.path}/_history", self.history)
         number = commits[-1].number + 1 if commits else 1
         attempt = uuid.uuid4().hex[:8]
         path = f"{self.path}/commit={number:09d}-{kind}-{attempt}-{label}"

@@ -15,8 +15,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Short runs on little data gain nothing from the JVM's slow, optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -86,6 +86,17 @@ def test_old_and_invalid_rows_on_scattered_days_still_hold_their_keys(spark, tmp
     assert row.message_no == 99 and row.raw_delivery_id > 50
 
 
+def test_the_starting_log_still_counts_when_later_feeds_come_from_elsewhere(spark, tmp_path):
+    first = write_inputs(
+        tmp_path / "monday", raw_deliveries=[delivery(1)], delivery_feed=[message(1, delivery(2))]
+    )
+    second = write_inputs(tmp_path / "tuesday", delivery_feed=[message(2, delivery(1))])
+    for data_dir in (first, second):
+        jobs.ingest_deliveries(spark, data_dir, str(tmp_path))
+    log = Warehouse(spark, str(tmp_path)).read("raw_deliveries")
+    assert tuples(log, "delivery_id") == [("D1",), ("D2",)]
+
+
 def test_ids_keep_rising_past_a_landing_without_rows(warehouse):
     land_orders(warehouse, message(50, order(1)), message(-3, order(1)))
     land_orders(warehouse, message(60, order(1, order_id=None)))

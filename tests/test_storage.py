@@ -105,6 +105,7 @@ def test_history_comes_first_until_the_table_is_replaced(new_table, rows, tmp_pa
     table = new_table(history=str(tmp_path / "history"))
     table.append(rows(("new", 1)))
     assert tuples(table.read()) == [("new", 1), ("old", 0)]
+    assert tuples(new_table().read()) == [("new", 1), ("old", 0)]
     assert tuples(table.read(with_history=False)) == [("new", 1)]
     table.compact()
     assert tuples(table.read()) == [("new", 1), ("old", 0)]

@@ -78,7 +78,11 @@ def load_star(warehouse: Warehouse, load: Load) -> None:
 
 
 def _store_staging(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:
-    return _store(warehouse, "stg_deliveries", staged, load) if warehouse.keeps_staging else staged
+    """Staging holds all loaded events or does not exist, so a later increment never starts it."""
+    staging, facts = warehouse.table("stg_deliveries"), warehouse.table("fact_delivery")
+    if warehouse.keeps_staging and (load.is_full or staging.exists() or not facts.exists()):
+        return _store(warehouse, "stg_deliveries", staged, load)
+    return staged
 
 
 def _store(warehouse: Warehouse, name: str, rows: DataFrame, load: Load) -> DataFrame:

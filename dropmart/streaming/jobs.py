@@ -7,12 +7,12 @@ without one to a scratch folder that lasts until the Spark application ends.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dropmart.operators.keys import highest_key
-from dropmart.operators.members import COURIER, HUB
+from dropmart.operators.members import COURIER, HUB, Dimension
 from dropmart.operators.staging import valid_only
 from dropmart.plans import landing
 from dropmart.plans.warehouse import open_warehouse
@@ -44,19 +44,22 @@ def stream_ingest_deliveries(
 def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load dimensions and fact from the stream; list the facts and which need a new member."""
     warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
+    if warehouse.table("load_ledger").exists():
+        raise ValueError(f"{warehouse.root} has had batch loads; a replay would double its facts")
     events = _delivery_log(spark, data_dir, *DELIVERY_BUSINESS_COLUMNS)
     start = partial(loading.stream_star, warehouse=warehouse)
     replay(start, [events], f"{warehouse.root}/replayed/fact_delivery")
 
-    is_new = []
-    for name, dimension in (("new_hub", HUB), ("new_courier", COURIER)):
+    def is_new(dimension: Dimension) -> Column:
         highest_given = highest_key(read_table(spark, data_dir, dimension.table), dimension.key)
-        is_new.append((F.col(dimension.key) > highest_given).eqNullSafe(True).alias(name))
+        return (F.col(dimension.key) > highest_given).eqNullSafe(True)
+
     return warehouse.read("fact_delivery").select(
         F.col("fact_id").alias("raw_delivery_id"),
         "hub_key",
         "courier_key",
-        *is_new,
+        is_new(HUB).alias("new_hub"),
+        is_new(COURIER).alias("new_courier"),
         "date_key",
         "delay_minutes",
         "is_on_time",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dropmart.plain_sql import plain_sql
+from dropmart.plans import refresh
 from dropmart.plans.landing import DELIVERIES, ORDERS
 from dropmart.schemas import INPUT_TABLES
 from dropmart.session import session_settings
@@ -89,6 +90,15 @@ def test_state_counts_a_repeated_batch_once_and_keeps_the_newest(spark, events,
     assert tuples(state, "last_event_type", "hub_id", "events") == [("drop", None, 2)]
 
 
+def test_replays_and_batch_loads_refuse_to_double_each_others_facts(events, warehouse, empty_dir):
+    loading.stream_star(events.put(delivery(1)), warehouse).awaitTermination()
+    with pytest.raises(ValueError, match="ledger"):
+        refresh.load_increment(warehouse)
+    refresh.rebuild_star(warehouse)
+    with pytest.raises(ValueError, match="batch loads"):
+        jobs.stream_fact_load(warehouse.spark, empty_dir, warehouse.root)
+
+
 def test_a_running_stream_corrects_past_days(spark, events, tmp_path):
     live, root = live_tables.DAILY_HUB_KPIS, str(tmp_path)
     query = live.start(events.stream, root, every="100 milliseconds")

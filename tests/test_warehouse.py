@@ -142,6 +142,14 @@ def test_the_scheduled_job_adds_only_what_is_new_to_a_built_warehouse(spark, awk
     assert tuples(warehouse.reconcile_counts()) == [(first.fact_rows, first.fact_rows)]
 
 
+def test_an_increment_does_not_start_a_staging_table_that_lacks_earlier_events(warehouse):
+    land_events(warehouse, delivery(1))
+    refresh.load_increment(warehouse.without_new_staging())
+    land_events(warehouse, delivery(2))
+    refresh.load_increment(warehouse)
+    assert views.views_over_star(warehouse)["vw_delivery_metrics"].count() == 2
+
+
 def test_a_build_fails_if_facts_and_staging_disagree(spark, tmp_path):
     twice = [member("hub", 1, "H"), member("hub", 2, "h")]
     source = write_inputs(tmp_path / "in", raw_deliveries=[delivery(1, hub_id="H")], dim_hub=twice)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmart.operators.joins import lookup
-from dropmart.sources.folders import materialize
+from dropmart.sources.folders import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.store(edges.where("high != low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, scratch = scratch, Scratch(links.sparkSession)
+        edges = scratch.store(_small_star(_large_star(edges)))
+        previous.close()
     return edges.toDF("node", "root")
 
 

@@ -8,6 +8,12 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from dropmart.session import session_settings
+
+# Once a result is stored its shuffle files are of no use, but Spark would keep them until the next
+# garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
@@ -31,6 +37,16 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         return file.readAllBytes().decode()
 
 
+def rename_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written their format's own suffix; skip empty ones."""
+    file_system, pattern = _locate(spark, f"{folder}/*{old}")
+    for status in file_system.globStatus(pattern):
+        if status.getLen():
+            renamed = status.getPath().toString().removesuffix(old) + new
+            if not file_system.rename(status.getPath(), _locate(spark, renamed)[1]):
+                raise OSError(f"Could not name a written file {renamed}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors can reach and that lasts until the application ends."""
     folder = f"{_shared_root(spark)}/dropmart-{uuid.uuid4().hex}"
@@ -52,9 +68,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     can be read column by column and tells the optimizer its true size, so that it is broadcast
     if, and only if, it is small.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Scratch:
+    """Large intermediate tables that are deleted at the end of a ``with`` block.
+
+    Whatever must outlive the block goes through :meth:`result`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` until the block ends, and free the shuffle files at once."""
+        with session_settings(self._spark, _FREE_SHUFFLE_FILES):
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`store`, but the table lasts until the application ends."""
+        with session_settings(self._spark, _FREE_SHUFFLE_FILES):
+            return materialize(rows)
+
+    def close(self) -> None:
+        """Delete the folder that this object made, with the tables in it."""
+        file_system, path = _locate(self._spark, self._folder)
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -62,6 +109,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

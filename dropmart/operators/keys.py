@@ -1,16 +1,16 @@
 """Surrogate keys for new rows.
 
 Both methods derive a key from the rows' values alone, never from the task that holds them, so a
-retried task hands out the same keys. Neither sorts all rows in one place. Keys may have gaps.
+retried task hands out the same keys. Neither sorts all rows in one place.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropmart.operators.sequences import in_slices, with_position
 from dropmart.session import shuffle_partitions
-
-_WIDEST_SHIFTED_SPAN = 2**44
+from dropmart.sources.folders import materialize
 
 
 def highest_key(rows: DataFrame, name: str) -> Column:
@@ -19,26 +19,37 @@ def highest_key(rows: DataFrame, name: str) -> Column:
 
 
 def keys_in_order(
-    rows: DataFrame, name: str, position: str, span: tuple[int, int], after: int
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str | Column],
+    after: int = 0,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Add keys above ``after`` that rise with ``position``, a unique number within ``span``.
+    """Add consecutive keys above ``after`` that follow ``order``, in which no two rows tie.
 
-    The positions are simply shifted, which takes no shuffle. Only if they lie so far apart that
-    this would use up the key range are the rows numbered instead.
+    The rows are range-partitioned and numbered within their ranges. Storing them fixes the ranges
+    against task retries, and each range is then shifted by the sizes of those before it.
     """
-    first, last = span
-    if last - first <= _WIDEST_SHIFTED_SPAN:
-        return rows.withColumn(name, F.col(position) - first + after + 1)
-    sequence = in_slices(rows.withColumn("_all", F.lit(True)), "_all", [position])
-    numbered = with_position(sequence, "_all", [position], name)
-    return numbered.select(*rows.columns, (F.col(name) + after).alias(name))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = store(
+        ranged.withColumns(
+            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
+    )
+    extents = placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
+    shifts = [0] * (max((number for number, _, _ in extents), default=0) + 1)
+    for number, first_place, size in sorted(extents):
+        shifts[number] = after + 1 - first_place
+        after += size
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+    return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 
 def assign_keys(rows: DataFrame, name: str, identity: str, after: Column) -> DataFrame:
     """Add unique keys above ``after`` to rows that all differ in ``identity``.
 
     The rows are hashed into n lanes, one per shuffle partition. Lane i numbers its own rows and
-    hands out the keys i, i + n, i + 2n and so on.
+    hands out the keys i, i + n, i + 2n and so on, which leaves gaps.
     """
     lanes = shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(identity), F.lit(lanes))

@@ -32,7 +32,7 @@ def test_assigned_keys_are_unique_above_the_start_and_independent_of_partitionin
 
 def test_many_far_apart_positions_get_consecutive_keys(spark):
     rows = spark.range(30_000).selectExpr("xxhash64(id) AS position")
-    keyed = keys_in_order(rows, "key", "position", (-(2**63), 2**63 - 1), after=5)
+    keyed = keys_in_order(rows, "key", ["position"], after=5)
     assert [key for _, key in tuples(keyed)] == list(range(6, 30_006))
 
 

@@ -47,17 +47,15 @@ def window_fingerprints(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 
     The added columns are ``stride``, ``blocks``, ``window_start`` and ``fingerprint``.
     """
-    stride, widest = min(shapes).stride, max(shapes).stride
-    summed = texts.withColumn(f"lanes_{stride}", _word_lanes(stride))
-    lanes = F.col(f"lanes_{stride}")
-    while stride < widest:
-        summed = summed.withColumn(f"lanes_{2 * stride}", _paired_lanes(f"lanes_{stride}"))
-        stride *= 2
-        lanes = F.when(F.col("stride") == stride, F.col(f"lanes_{stride}")).otherwise(lanes)
+    strides = sorted({shape.stride for shape in shapes})
+    summed = texts.withColumn("lanes_1", _word_lanes()).withColumn("lanes_2", _word_pair_lanes())
+    for power in range(2, strides[-1].bit_length()):
+        summed = summed.withColumn(f"lanes_{2**power}", _paired_lanes(f"lanes_{2 ** (power - 1)}"))
+    lanes = F.coalesce(*(F.when(F.col("stride") == s, F.col(f"lanes_{s}")) for s in strides))
 
     all_shapes = ", ".join(f"named_struct('stride', {s}, 'blocks', {b})" for s, b in shapes)
     places = range(max(shape.blocks for shape in shapes))
-    zeros = f"array_repeat(0L, {len(_LANES)})"
+    zeros = _lanes("0L")
     windows = (
         summed.selectExpr("*", f"inline(array({all_shapes}))")
         .select(*texts.columns, "stride", "blocks", lanes.alias("lanes"))
@@ -65,11 +63,14 @@ def window_fingerprints(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         .selectExpr(
             "*",
             f"(63 - (blocks * stride >> 1)) * {_EACH_BYTE}L AS bias",
-            *(f"if({n} < blocks, get(lanes, first + {n}), {zeros}) AS block_{n}" for n in places),
+            *(
+                f"coalesce(get(lanes, if({n} < blocks, first + {n}, -1)), {zeros}) AS block_{n}"
+                for n in places
+            ),
         )
     )
     # The bias carries a counter into its bit 6 exactly if it holds a majority.
-    totals = (" + ".join(f"get(block_{n}, {lane})" for n in places) for lane in _LANES)
+    totals = (" + ".join(f"block_{n}.lane_{lane}" for n in places) for lane in _LANES)
     majorities = (
         f"shiftleft(shiftright(bias + {total}, 6) & {_EACH_BYTE}L, {lane})"
         for lane, total in enumerate(totals)
@@ -108,20 +109,39 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
-def _word_lanes(stride: int) -> Column:
-    words = ", ".join(f"hashes[block * {stride} + {word}]" for word in range(stride))
-    lanes = (
-        " + ".join(f"(shiftright(words[{word}], {lane}) & {_EACH_BYTE}L)" for word in range(stride))
-        for lane in _LANES
-    )
-    blocks = f"transform({_numbers_below(f'int(size(hashes) / {stride})')}, block -> array({words}))"
-    return F.expr(f"transform({blocks}, words -> array({', '.join(lanes)}))")
+def _lanes(value: str) -> str:
+    """A struct with ``value``, a template in ``{lane}``, for each lane.
+
+    No field can be null. With checks for that, the generated code of a window would be too long
+    for the JVM to compile.
+    """
+    fields = (f"'lane_{lane}', coalesce({value.format(lane=lane)}, 0L)" for lane in _LANES)
+    return f"named_struct({', '.join(fields)})"
+
+
+def _bits(word: str) -> str:
+    return f"(shiftright({word}, {{lane}}) & {_EACH_BYTE}L)"
+
+
+def _word_lanes() -> Column:
+    return F.expr(f"transform(hashes, word -> {_lanes(_bits('word'))})")
+
+
+def _word_pair_lanes() -> Column:
+    return _in_pairs("hashes", _lanes(f"{_bits('one')} + {_bits('other')}"))
 
 
 def _paired_lanes(finer: str) -> Column:
-    pairs = _numbers_below(f"size({finer}) >> 1")
-    added = f"zip_with({finer}[2 * pair], {finer}[2 * pair + 1], (one, other) -> one + other)"
-    return F.expr(f"transform({pairs}, pair -> {added})")
+    return _in_pairs(finer, _lanes("one.lane_{lane} + other.lane_{lane}"))
+
+
+def _in_pairs(array: str, combined: str) -> Column:
+    """Combine elements 0 and 1, 2 and 3 and so on, which go by the names ``one`` and ``other``."""
+    ones, others = (
+        f"slice(filter({array}, (element, at) -> at & 1 = {parity}), 1, size({array}) >> 1)"
+        for parity in (0, 1)
+    )
+    return F.expr(f"zip_with({ones}, {others}, (one, other) -> {combined})")
 
 
 def _numbers_below(count: str) -> str:

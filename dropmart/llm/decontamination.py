@@ -163,7 +163,10 @@ def _candidates(
 
 
 def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataFrame:
-    """The sum of the lesser weights of the two sides' shingles over that of the greater ones."""
+    """The sum of the lesser weights of the two sides' shingles over that of the greater ones.
+
+    A passage that the end of its text cuts short counts as if unknown words followed.
+    """
     items = wordings.select("item", _shingles(F.col("hashes"), width).alias("item_shingles"))
     in_items = items.select("item", F.explode("item_shingles").alias("shingle"))
     in_items = in_items.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
@@ -171,12 +174,11 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
     totals = in_items.join(weights, "shingle").groupBy("item")
     totals = totals.agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_total"))
 
-    pair = [*DOCUMENT_KEY, "item", "start", "size"]
+    pair = [*DOCUMENT_KEY, "item", "start", "missing"]
     in_passages = (
-        passages.withColumns(
-            {"shingles": _shingles(F.col("passage"), width), "size": F.size("passage")}
-        )
+        passages.withColumn("shingles", _shingles(F.col("passage"), width))
         .join(items, "item")
+        .withColumn("missing", F.size("item_shingles") - F.size("shingles"))
         .where(F.arrays_overlap("shingles", "item_shingles"))
         .select(*pair, F.explode("shingles").alias("shingle"))
         .groupBy(*pair, "shingle")
@@ -190,7 +192,7 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
         .groupBy(*pair)
         .agg(common.alias("common"), F.sum(weight * F.col("count")).alias("total"))
         .join(totals, "item")
-        .withColumn("similarity", F.expr("round(common / (total + item_total - common), 9)"))
+        .selectExpr("*", "round(common / (total + missing + item_total - common), 9) AS similarity")
     )
 
 

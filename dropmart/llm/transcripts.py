@@ -34,10 +34,10 @@ _MARKER = (
     r"^[ \t]*(?:[\[(]\d\d?:\d\d(?::\d\d)?[\])] *)?(?:#{1,4} *)?"
     rf"(?:(?:\[|<\|?|\*\*)?({_NAME})(?:\]:?|\|?>|:\*\*|\*\*:|:(?!\S))|(?:>>?|[-–—])(?!\S)) ?"
 )
-_NO_MARKER, _BULLET, _FIRST_NAME, _OTHER_NAME = range(len(ROLES), len(ROLES) + 4)
+_NO_MARKER, _BULLET, _FIRST_NAME, _SECOND_NAME, _LABEL = range(len(ROLES), len(ROLES) + 5)
 
 # How many values each feature has: marker, blank line before, length and last character.
-FEATURE_SIZES = (len(ROLES) + 4, 2, 6, 4)
+FEATURE_SIZES = (_LABEL + 1, 2, 6, 4)
 
 # The built-in beliefs weigh as much as this many labelled lines in each state.
 _PRIOR_LINES = 20
@@ -58,9 +58,9 @@ class TranscriptModel:
         transitions[:, ::2] = next_role[np.arange(N_STATES + 1) // 2]
         transitions[np.arange(N_STATES), np.arange(N_STATES) | 1] = 50
         markers, gaps, lengths, endings = (np.ones((N_STATES, size)) for size in FEATURE_SIZES)
-        markers[::2, _NO_MARKER:] = [[4, 2, 1, 1], [4, 10, 24, 2], [4, 10, 2, 24]]
+        markers[::2, _NO_MARKER:] = [[4, 2, 1, 1, 1], [4, 10, 24, 2, 1], [4, 10, 2, 24, 1]]
         markers[::2, :_NO_MARKER] = 0.1 + 60 * np.eye(len(ROLES))
-        markers[1::2] = [0.2, 0.2, 0.2, 95, 3, 0.2, 1]
+        markers[1::2] = [0.2, 0.2, 0.2, 95, 3, 0.2, 1, 2]
         gaps[1::2, 0] = 4
         emissions = tuple(map(_normalised, (markers, gaps, lengths, endings)))
         return cls(_normalised(transitions), emissions)
@@ -171,17 +171,22 @@ def _with_features(rows: DataFrame) -> DataFrame:
         text = F.rtrim(F.col("lines")[line.number])
         last = F.right(text, F.lit(1))
         return F.array(
-            marker.when(line["name"] == line.first_name, _FIRST_NAME).otherwise(_OTHER_NAME),
+            marker.when(line["name"] == F.get(line.speakers, 0), _FIRST_NAME)
+            .when(line["name"] == F.get(line.speakers, 1), _SECOND_NAME)
+            .otherwise(_LABEL),
             F.when(line.number > F.get("spoken", place - 1).number + 1, 1).otherwise(0),
             F.width_bucket(F.log2(F.length(text)), F.lit(4), F.lit(8), 4).cast("int"),
             F.when(last == "?", 0).when(last.isin(".", "!"), 1).when(last == ":", 2).otherwise(3),
         )
 
-    # People's names say nothing by themselves, but whoever speaks first is mostly the user.
-    not_personal = ["", *(name for names in ROLE_NAMES.values() for name in names)]
-    personal = F.filter(F.col("spoken.name"), lambda name: ~name.isin(not_personal))
-    first_names = F.array_repeat(F.get(personal, 0), F.size("spoken"))
-    named = F.zip_with("spoken", first_names, lambda line, name: line.withField("first_name", name))
+    # People's names say nothing by themselves, but whoever speaks first is mostly the user. A third
+    # name, or any where the user goes by role, is more likely a label such as "Note:".
+    names = F.col("spoken.name")
+    not_personal = ["", *(name for aliases in ROLE_NAMES.values() for name in aliases)]
+    by_role = F.exists(names, lambda name: name.isin(*ROLE_NAMES["user"])).eqNullSafe(True)
+    personal = F.when(~by_role, F.filter(names, lambda name: ~name.isin(not_personal)))
+    speakers = F.array_repeat(F.slice(F.array_distinct(personal), 1, 2), F.size("spoken"))
+    named = F.zip_with("spoken", speakers, lambda line, two: line.withField("speakers", two))
     return (
         rows.withColumn("lines", F.split(F.coalesce("transcript", F.lit("")), r"\r\n?|\n"))
         .withColumn("spoken", F.array_compact(F.transform("lines", describe)))

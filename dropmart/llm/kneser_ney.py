@@ -12,6 +12,7 @@ two kinds of n-gram out of the join: most of those that the model lacks, and the
 would be hot keys and whose terms it holds itself.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
@@ -56,8 +57,7 @@ class KneserNeyModel(NamedTuple):
 def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     """A model of the ``text`` column for each value of ``fold``, a small number from 0.
 
-    Tokens are the words, with A to Z in lower case, and an end token. Only the discounts are common
-    to the folds.
+    Tokens are the words, with A to Z in lower case, and an end token.
     """
     hashes = [f"{kind}_{n}" for n in range(1, order + 1) for kind in ("key", "context")]
     tokens = texts.select("text", "fold").mapInArrow(
@@ -142,7 +142,7 @@ def _adjusted_counts(longest: DataFrame, n: int, order: int) -> DataFrame:
     adjusted = F.sum("uses") if n == order else F.count_distinct(f"key_{n + 1}")
     suffix = F.col(f"key_{n - 1}") if n > 1 else F.lit(0).cast("bigint")
     return longest.groupBy(
-        F.col(f"key_{n}").alias("key"), F.col(f"context_{n}").alias("context")
+        "fold", F.col(f"key_{n}").alias("key"), F.col(f"context_{n}").alias("context")
     ).agg(
         F.lit(n).alias("n"),
         F.max(suffix).alias("suffix"),
@@ -152,12 +152,13 @@ def _adjusted_counts(longest: DataFrame, n: int, order: int) -> DataFrame:
 
 
 def _discount(grams: DataFrame, order: int) -> Column:
-    counted = grams.where("adjusted <= 4").groupBy("n", "adjusted").count().collect()
-    table = [
-        discounts({adjusted: count for n, adjusted, count in counted if n == wanted})
-        for wanted in range(1, order + 1)
-    ]
-    return F.lit(table)[F.col("n") - 1][F.least("adjusted", F.lit(3)).cast("int") - 1]
+    rare = grams.groupBy("fold", "n", F.least("adjusted", F.lit(5))).count().collect()
+    counted = defaultdict(dict)
+    for fold, n, adjusted, count in rare:
+        counted[fold, n][adjusted] = count
+    folds = range(max((fold for fold, _ in counted), default=0) + 1)
+    table = F.lit([[discounts(counted[fold, n + 1]) for n in range(order)] for fold in folds])
+    return table[F.col("fold")][F.col("n") - 1][F.least("adjusted", F.lit(3)) - 1]
 
 
 def _terms(grams: DataFrame, contexts: DataFrame, order: int, scratch: Scratch) -> DataFrame:

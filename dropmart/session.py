@@ -15,8 +15,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Keeps one thread from taking another's temporary settings for the ones to restore.
-_SETTINGS_LOCK = threading.RLock()
+# Per session and setting: its original value, then those of the open blocks of all threads.
+_LAYERS: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_LAYERS_LOCK = threading.Lock()
 
 
 def get_session(
@@ -44,19 +45,22 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and give the caller's values back after it."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    """Apply SQL settings inside a ``with`` block and give the caller's values back after it.
+
+    The blocks of several threads may overlap and end in any order.
+    """
+    block = object()
+    with _LAYERS_LOCK:
+        for name, value in settings.items():
+            original = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            _LAYERS.setdefault((spark, name), {None: original})[block] = value
+    try:
+        yield
+    finally:
+        with _LAYERS_LOCK:
+            for name in settings:
+                _drop_layer(spark, name, block)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -65,3 +69,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(in_job_group(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _drop_layer(spark: SparkSession, name: str, block: object) -> None:
+    layers = _LAYERS[spark, name]
+    del layers[block]
+    *others, value = layers.values()
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
+    if not others:
+        del _LAYERS[spark, name]

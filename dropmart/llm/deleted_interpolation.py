@@ -74,9 +74,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> Scored
             partial(_deleted_cells, order=order, corpus=_Corpus(texts, words + texts, 0)),
             "cell long, tokens long, types double",
         )
-        histogram = scratch.store(
-            cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
-        )
+        histogram = scratch.store(cells.groupBy("cell").sum("tokens", "types").toDF(*cells.columns))
         types = histogram.agg(F.sum("types")).first()[0] or 0
         corpus = _Corpus(texts, words + texts, round(types))
         weights = _learn_weights(histogram.select("cell", "tokens").toArrow(), order, corpus)
@@ -156,9 +154,8 @@ def _deleted_cells(
         counted = tokens.group_by("cell", use_threads=False).aggregate(
             [([], "count_all"), ("types", "sum")]
         )
-        yield from counted.select(["cell", "count_all", "types_sum"]).rename_columns(
-            ["cell", "tokens", "types"]
-        ).to_batches()
+        counted = counted.select(["cell", "count_all", "types_sum"])
+        yield from counted.rename_columns(["cell", "tokens", "types"]).to_batches()
 
 
 def _learn_weights(histogram: pa.Table, order: int, corpus: _Corpus) -> np.ndarray:

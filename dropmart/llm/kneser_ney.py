@@ -8,8 +8,8 @@
 The logarithm of this recursion telescopes into one *term* for each known n-gram and context that a
 token ends or follows. So a text's log-probability is the sum over a join of its n-grams with the
 sharded table, and no result has to find its way back to a position. A summary of fixed size keeps
-two kinds of n-gram out of the join: most of those that the model lacks, and the frequent ones, which
-would be hot keys and whose terms it holds itself.
+two kinds of n-gram out of the join: most of those that the model lacks, and the frequent ones,
+which would be hot keys and whose terms it holds itself.
 """
 
 from collections import defaultdict
@@ -125,8 +125,8 @@ def _fold_grams(batch: pa.RecordBatch, order: int) -> tuple[list[Grams], np.ndar
     words = find_words(batch["text"], lower=True)
     tokens, bounds = with_end_tokens(word_hashes(words), words.bounds)
     folds = np.repeat(batch["fold"].to_numpy().astype(np.uint64), np.diff(bounds))
-    grams = grams_by_order(tokens, bounds, order)
-    return [Grams(keys ^ folds << 56, contexts ^ folds << 56) for keys, contexts in grams], folds, bounds
+    grams, marks = grams_by_order(tokens, bounds, order), folds << 56
+    return [Grams(keys ^ marks, contexts ^ marks) for keys, contexts in grams], folds, bounds
 
 
 def _token_rows(

@@ -104,9 +104,10 @@ def _planned(docs: DataFrame, mix: Mix, cargo: Column) -> DataFrame:
         F.shiftright(F.shiftright(key, 32) * ranges, 31).alias("range"),
     )
     with Scratch(docs.sparkSession) as scratch:
-        range_sizes = scratch.store(rows.groupBy("origin", "range").agg(F.sum("size").alias("size")))
+        by_range = rows.groupBy("origin", "range")
+        range_sizes = scratch.store(by_range.agg(F.sum("size").alias("size")))
         sources = range_sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-        weighted = scratch.store(mix.weighting(sources.withColumn("source", F.col("origin.source"))))
+        weighted = scratch.store(mix.weighting(sources.select("*", "origin.source")))
         starts = range_sizes.withColumn("range_start", _words_before(["origin"], "range"))
         starts = scratch.result(starts.drop("size").join(_targets(weighted, mix), "origin"))
     before = F.col("range_start") + _words_before(["origin", "range"], "key")

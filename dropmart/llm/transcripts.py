@@ -42,6 +42,8 @@ FEATURE_SIZES = (_LABEL + 1, 2, 6, 4)
 # The built-in beliefs weigh as much as this many labelled lines in each state.
 _PRIOR_LINES = 20
 
+_CONTROL_TOKEN = r"<\|(im_start|im_end)\|>"
+
 
 @dataclass(frozen=True)
 class TranscriptModel:
@@ -144,14 +146,15 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel | None = No
 
     rows = rows.withColumn("openings", openings).withColumn("turns", F.transform("openings", turn))
     row = F.col("row").withField("turns", F.col("turns"))
-    return rows.select(row.withField("rendered", render_turns("turns")).alias("row")).select("row.*")
+    row = row.withField("rendered", render_turns("turns"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def render_turns(turns: str | Column) -> Column:
     """An array of ``role`` and ``text`` as ChatML. Control tokens inside a text are defused."""
 
     def rendered(turn: Column) -> Column:
-        text = F.regexp_replace(F.coalesce(turn.text, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
+        text = F.regexp_replace(F.coalesce(turn.text, F.lit("")), _CONTROL_TOKEN, "<$1>")
         return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn.role, text)
 
     return F.concat_ws("", F.transform(turns, rendered))

@@ -32,7 +32,7 @@ def compare_all_pairs(rows, similarity):
 
 
 def edited_copies(random):
-    """Families in which each text is an edited copy of an earlier one, so that links form chains."""
+    """Families in which each text is an edited copy of an earlier one, so links form chains."""
     boilerplate, texts = words(random, 15), []
     for _ in range(12):
         family = [boilerplate + words(random, random.randint(5, 120))]

@@ -28,7 +28,8 @@ def test_size_bounds_lose_no_match(spark):
     expected = []
     for number, text in enumerate(texts):
         best, name = max((dice(text, wording), f"L{n}") for n, wording in enumerate(wordings))
-        expected.append((number, name, pytest.approx(best)) if best >= 0.8 else (number, None, None))
+        match = (name, pytest.approx(best)) if best >= 0.8 else (None, None)
+        expected.append((number, *match))
     found = scan_licenses(documents(spark, enumerate(map(" ".join, texts))), templates)
     assert tuples(found, "doc_id", "license", "dice") == expected
 
@@ -46,7 +47,7 @@ def test_licences_are_found_in_files_headers_and_lines(spark):
     mozilla = textwrap.fill(TEMPLATES[-1].text, 40, initial_indent="// ", subsequent_indent="// ")
     # The copyright holders are made up for this test.
     rows = [
-        (1, f"MIT License\r\n\r\nCopyright (c) 2020 Some One\r\n\r\n{mit.replace(':', ':' + 2 * chr(10))}"),
+        (1, "MIT License\r\n\r\nCopyright (c) 2020 Some One\r\n\r\n" + mit.replace(":", ":\n\n")),
         (2, f"{mozilla}\n//\n{body}"),
         (3, f"{body}\nreleased under the MIT licence\n{body}\nLicensed under CC BY-NC 4.0."),
         (4, f"{body}\nCopyright 2021 Example Ltd. All Rights Reserved."),

@@ -52,7 +52,7 @@ def test_the_mixed_texts_have_exactly_the_target_words(spark):
     targets, taken = dict(tuples(plan, "source", "target")), Counter()
     for row in mixed.collect():
         taken[row.source] += len(split(row.text))
-        assert any(row.doc_id == given[0] and (given[1] or "").startswith(row.text) for given in rows)
+        assert any(row.doc_id == n and (text or "").startswith(row.text) for n, text, *_ in rows)
         assert row.n_chars == len(row.text) and row[5:-1] == CLASHING and 0 <= row.epoch < 3
     assert sum(targets.values()) == pytest.approx(sum(len(split(row[1])) for row in rows) / 4)
     assert taken == Counter({source: round(target) for source, target in targets.items()})

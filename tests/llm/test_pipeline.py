@@ -53,4 +53,5 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_tables(spark, tmp_path), str(tmp_path / "out"))
     assert mixed.isEmpty()
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == set(dict(corpus_pipeline.STAGES))
+    written = {folder.name for folder in (tmp_path / "out").iterdir()}
+    assert written == {name for name, _ in corpus_pipeline.STAGES}

@@ -29,7 +29,7 @@ def planted_corpus():
 def words_left_by_sliding_windows(rows):
     """Drop every word that lies in a window of the least length which has occurred before."""
     seen, left = set(), {}
-    for document in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
+    for document in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0])):
         tokens, repeated = split(document[1]), set()
         for start in range(len(tokens) - MIN_WORDS + 1):
             window = tuple(tokens[start : start + MIN_WORDS])

@@ -22,7 +22,8 @@ def page_rows():
     layout = f"<html><nav>{prose(random, 150)}</nav><p>{{}}</p></html>"
     rows = [(n, f"https://example.org/{n}", layout.format(prose(random, 30))) for n in range(200)]
     payloads = [None, "", "x" * 99, "é" * 50, "\r\n\r\nWARC/1.1\r\n\x00" * 9, prose(random, 50_000)]
-    rows += [(-1 - n, "https://example.org/é \r\nX: 1", html) for n, html in enumerate(payloads * 2)]
+    hostile_url = "https://example.org/é \r\nX: 1"
+    rows += [(-1 - n, hostile_url, html) for n, html in enumerate(payloads * 2)]
     return [*rows, rows[0], (None, None, rows[1][2]), (300, "", rows[1][2]), (300, "", rows[1][2])]
 
 

@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a new folder, named after it, in ``out_dir``."""
+    """Apply the stages to ``documents``. Each writes a new folder of its name in ``out_dir``."""
     folder = output_folder(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -12,7 +12,7 @@ from dropmart.functions.dates import day_of, day_of_week
 from dropmart.functions.events import is_type
 from dropmart.functions.ids import match_key
 from dropmart.functions.measures import total_cost
-from dropmart.functions.times import minutes_between
+from dropmart.functions.times import minutes_between, to_local
 from dropmart.sources.folders import materialize
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
@@ -22,14 +22,16 @@ _MAD_TO_SIGMA = 1.4826
 _MEDIAN_ACCURACY = 200
 
 _WEEKS_AROUND = 5
-_MIN_WORKING_DAYS = 14
-_MIN_DROPS = 3
 
-# For each measure: the least spread assumed, and the names of a low and of a high day.
+# What is normal for all hubs weighs as much as this many days, or drops, of a hub's own.
+_POOLED_WEIGHT = 3
+
+# For each measure: the least spread assumed, the number of values behind its median, and the names
+# of a low and of a high day.
 _MEASURES = {
-    "volume": (1.0, "volume_drop", "volume_surge"),
-    "delay": (1.0, "unusually_early", "unusually_late"),
-    "cost": (0.05, "unusually_cheap", "unusually_costly"),
+    "volume": (1.0, None, "volume_drop", "volume_surge"),
+    "delay": (1.0, "delays", "unusually_early", "unusually_late"),
+    "cost": (0.05, "bills", "unusually_cheap", "unusually_costly"),
 }
 
 
@@ -37,8 +39,11 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
     """Every day of every hub with its figures, the usual ones, and a score for each difference.
 
     A score is a signed number of standard deviations, and one beyond ``threshold`` makes the day an
-    anomaly. Days without drops are included, so outages show. Scores are null where there is too
-    little to go by. Hub ids match ignoring case and accents.
+    anomaly. A hub with little history is judged mostly by what is normal for all hubs. A score is
+    null only if the day has no such figure. Days without drops are included, so outages show, but
+    they have no part in the spreads. A drop dated after its arrival comes from a wrong clock; such
+    a date beyond the observed period is listed as ``future_date`` and affects no score. Hub ids
+    match ignoring case and accents.
     """
     hub = Window.partitionBy("hub_id")
     like_days = (
@@ -46,42 +51,57 @@ def hub_day_anomalies(deliveries: DataFrame, threshold: float = 4.0) -> DataFram
         .orderBy("full_date")
         .rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND)
     )
-    days = _with_idle_days(_hub_days(deliveries)).withColumns(
+    worked = materialize(_hub_days(deliveries))
+    last_day = F.lit(worked.where("is_witnessed").agg(F.max("full_date")).first()[0]).cast("date")
+    is_observed = (F.col("full_date") <= last_day).eqNullSafe(True)
+    observed = worked.where(is_observed)
+
+    def normal(rows: DataFrame, value: Column, evidence: Column) -> Column:
+        """The hub's median, drawn toward that of all hubs the more, the less evidence it has."""
+        pooled = rows.agg(F.percentile_approx(value, 0.5)).scalar()
+        trust = evidence.over(hub) / (evidence.over(hub) + _POOLED_WEIGHT)
+        return trust * F.median(value).over(hub) + (1 - trust) * pooled
+
+    days = _with_idle_days(observed, last_day).withColumns(
         {
             "usual_drops": F.percentile("drops", 0.5).over(like_days),
-            "usual_delay": F.median("median_delay").over(hub),
+            "usual_delay": normal(observed, F.col("median_delay"), F.sum("delays")),
             "usual_cost": F.median("median_cost").over(hub),
-            "is_established": F.count_if(F.col("drops") > 0).over(hub) >= _MIN_WORKING_DAYS,
         }
     )
     # Each gap is scaled so that its chance variation is the same on quiet and on busy days.
-    days = days.withColumns(
-        {
-            "volume_gap": F.expr("2 * (sqrt(drops + 0.375) - sqrt(usual_drops + 0.375))"),
-            "delay_gap": _weighted(F.expr("median_delay - usual_delay"), "delays"),
-            "cost_gap": _weighted(F.expr("ln(median_cost / usual_cost)"), "bills"),
-        }
-    )
+    gaps = {
+        "volume_gap": F.expr("2 * (sqrt(drops + 0.375) - sqrt(usual_drops + 0.375))"),
+        "delay_gap": F.expr("(median_delay - usual_delay) * sqrt(delays)"),
+        "cost_gap": F.expr("ln(median_cost / usual_cost) * sqrt(bills)"),
+    }
+    days = materialize(days.withColumns(gaps))
     scores, findings = {}, []
-    for measure, (least_spread, low, high) in _MEASURES.items():
+    for measure, (least_spread, observations, low, high) in _MEASURES.items():
         gap, score = F.col(f"{measure}_gap"), F.col(f"{measure}_score")
-        spread = F.greatest(F.median(F.abs(gap)).over(hub) * _MAD_TO_SIGMA, F.lit(least_spread))
-        scores[f"{measure}_score"] = F.when(F.col("is_established"), gap / spread)
+        deviation = F.when(F.col("drops") > 0, F.abs(gap))
+        spread = normal(days, deviation, F.count(deviation)) * _MAD_TO_SIGMA
+        ratio = gap / F.greatest(spread, F.lit(least_spread))
+        scores[f"{measure}_score"] = _damped(ratio, observations) if observations else ratio
         findings.append(F.when(score < -threshold, low).when(score > threshold, high))
     reasons = F.nullif(F.concat_ws(",", *findings), F.lit(""))
-    return days.withColumns(scores).select(
+    misdated = worked.where(~is_observed).withColumn("reasons", F.lit("future_date"))
+    scored = days.withColumns(scores).withColumn("reasons", reasons)
+    return scored.unionByName(misdated, allowMissingColumns=True).select(
         "hub_id",
         "full_date",
         *("drops", "usual_drops", "volume_score"),
         *("median_delay", "usual_delay", "delay_score"),
         *("median_cost", "usual_cost", "cost_score"),
-        reasons.isNotNull().alias("is_anomaly"),
-        reasons.alias("reasons"),
+        F.isnotnull("reasons").alias("is_anomaly"),
+        "reasons",
     )
 
 
-def _weighted(gap: Column, observations: str) -> Column:
-    return F.when(F.col(observations) >= _MIN_DROPS, gap * F.sqrt(observations))
+def _damped(ratio: Column, observations: str) -> Column:
+    """The median of few drops has heavy tails; map it, like Student's t, to a normal score."""
+    freedom = F.pow(observations, 2)
+    return F.signum(ratio) * F.sqrt(freedom * F.log1p(ratio * ratio / freedom))
 
 
 def _hub_days(deliveries: DataFrame) -> DataFrame:
@@ -89,11 +109,13 @@ def _hub_days(deliveries: DataFrame) -> DataFrame:
     drops = deliveries.where(is_type("drop") & F.col("hub_id").isNotNull()).select(
         "hub_id",
         day_of("event_ts_utc").alias("full_date"),
+        (to_local("event_ts_utc") <= F.col("ingest_ts_ist")).alias("is_witnessed"),
         minutes_between("promised_drop_utc", "actual_drop_utc").alias("delay"),
         F.when(total_cost() > 0, total_cost().cast("double")).alias("cost"),
     )
     days = drops.groupBy(match_key("hub_id").alias("_match"), "full_date").agg(
         F.min("hub_id").alias("hub_id"),
+        F.bool_or("is_witnessed").alias("is_witnessed"),
         F.count("*").alias("drops"),
         F.count("delay").alias("delays"),
         F.count("cost").alias("bills"),
@@ -103,14 +125,12 @@ def _hub_days(deliveries: DataFrame) -> DataFrame:
     return days.withColumn("hub_id", F.min("hub_id").over(Window.partitionBy("_match")))
 
 
-def _with_idle_days(worked: DataFrame) -> DataFrame:
-    """Add the days without drops, from each hub's first day to the last day of any hub."""
-    worked = materialize(worked)
+def _with_idle_days(worked: DataFrame, last_day: Column) -> DataFrame:
+    """Add the days without drops, from each hub's first day to the end of the observed period."""
     return (
         worked.groupBy("hub_id")
         .agg(F.min("full_date").alias("first_day"))
-        .withColumn("last_day", worked.agg(F.max("full_date")).scalar())
-        .select("hub_id", F.explode(F.sequence("first_day", "last_day")).alias("full_date"))
+        .select("hub_id", F.explode(F.sequence("first_day", last_day)).alias("full_date"))
         .join(worked, ["hub_id", "full_date"], "left")
         .fillna({"drops": 0})
     )

@@ -16,9 +16,6 @@ from dropmart.sources.folders import materialize
 
 _HALF_LIFE_DAYS = 21
 
-# A day this long ago weighs under a thousandth of yesterday.
-_MEMORY = 10 * _HALF_LIFE_DAYS * DAY
-
 # A hub first seen yesterday is rated over a week; most likely it is a misspelling.
 _SHORTEST_HISTORY = 7 * DAY
 
@@ -34,18 +31,19 @@ def daily_volumes(deliveries: DataFrame) -> DataFrame:
 
 def forecast_volumes(history: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast_volume`` from ``start`` on for every hub in ``history``, which ends before it."""
-    opened = history.groupBy("hub_id").agg(F.min("full_date").alias("opened"))
-    since = F.greatest(F.least("opened", F.lit(start - _SHORTEST_HISTORY)), F.lit(start - _MEMORY))
     age = F.datediff(F.lit(start), "full_date")
+    volumes = history.groupBy("hub_id", day_of_week("full_date").alias("weekday")).agg(
+        F.sum(_faded(age) * F.col("volume")).alias("volume")
+    )
+    opened = F.least(F.min("full_date"), F.lit(start - _SHORTEST_HISTORY))
+    hubs = history.groupBy("hub_id").agg(opened.alias("opened"))
+    # The weights of a weekday's days, idle ones included, are a geometric series from the last.
+    weeks = F.floor(F.datediff("full_date", "opened") / 7) + 1
     weekdays = (
-        _each_day(opened, since, F.lit(start - DAY))
-        .join(history, ["hub_id", "full_date"], "left")
-        .withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
-        .groupBy("hub_id", "weekday")
-        .agg(
-            F.expr("sum(weight * zeroifnull(volume))").alias("volume"),
-            F.sum("weight").alias("exposure"),
-        )
+        _each_day(hubs, F.lit(start - 7 * DAY), F.lit(start - DAY))
+        .withColumn("exposure", _faded(age) * (1 - _faded(7 * weeks)) / (1 - _faded(F.lit(7))))
+        .join(volumes, ["hub_id", "weekday"], "left")
+        .fillna({"volume": 0.0})
     )
     rhythm = weekdays.groupBy("weekday").agg(F.expr("sum(volume) / sum(exposure)").alias("usual"))
     levels = (
@@ -69,6 +67,10 @@ def backtest_forecast(deliveries: DataFrame, start: date, days: int) -> DataFram
     )
 
 
+def _faded(days: Column) -> Column:
+    return F.pow(0.5, days / _HALF_LIFE_DAYS)
+
+
 def _each_day(hubs: DataFrame, first: Column, last: Column) -> DataFrame:
     days = hubs.withColumn("full_date", F.explode(F.sequence(first, last)))
     return days.withColumn("weekday", day_of_week("full_date"))

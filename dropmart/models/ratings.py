@@ -2,24 +2,19 @@
 
 The rate of a drop is modelled as the overall mean plus a hub effect plus a courier effect, fitted
 by ridge regression. Given the hub effects, each courier's effect has a closed form, so couriers can
-be eliminated, which leaves one equation per hub. Those are solved by conjugate gradients. As in
-MLlib's solvers, only the coefficient vector, one number per hub, is held outside Spark; couriers
-and their drops stay distributed, and no pairs of hubs are formed.
+be eliminated, which leaves one equation per hub. Those are solved by conjugate gradients. The
+solver's vectors are columns of a table, only their inner products leave Spark, and no pairs of hubs
+are formed.
 """
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmart.functions.events import is_type
 from dropmart.functions.measures import has_drop_times, is_on_time
-from dropmart.sources.folders import materialize
-
-# Hubs are buildings. More ids than this mean that the column holds something else.
-_MAX_HUBS = 1_000_000
+from dropmart.sources.folders import Scratch, materialize
 
 # Solving stops when no hub's equation is off by more than this many percentage points.
 _TOLERANCE = 1e-10
@@ -38,10 +33,7 @@ def adjusted_on_time_rates(deliveries: DataFrame, damping: float = 10.0) -> Data
         .groupBy("hub_id", "courier_id")
         .agg(F.count("*").alias("drops"), (F.sum(is_on_time()) * 100.0).alias("points"))
     )
-    mean, hub_count = cells.selectExpr("sum(points) / sum(drops)", "count(DISTINCT hub_id)").first()
-    if hub_count > _MAX_HUBS:
-        raise ValueError(f"Found {hub_count} different hub ids; at most {_MAX_HUBS} can be rated")
-    mean = mean or 0.0
+    mean = cells.selectExpr("sum(points) / sum(drops)").first()[0] or 0.0
     cells = cells.withColumn("surplus", F.col("points") - F.col("drops") * mean)
     solved = cells.join(_hub_effects(cells, damping), "hub_id")
 
@@ -62,48 +54,56 @@ def _hub_effects(cells: DataFrame, damping: float) -> DataFrame:
     # A courier has one cell per hub at most, which bounds these windows.
     courier = Window.partitionBy("courier_id")
     share = F.col("drops") / (F.sum("drops").over(courier) + damping)
-    shares = cells.withColumn("share", share).persist()
 
     def left_for_hub(amount: Column) -> Column:
         """A cell's amount after its courier's effect has taken up its part."""
-        return amount - F.col("share") * F.sum(amount).over(courier)
+        return amount - share * F.sum(amount).over(courier)
 
-    def per_hub(rows: DataFrame, **amounts: Column) -> pa.Table:
+    def per_hub(rows: DataFrame, **amounts: Column) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in amounts]
-        return rows.withColumns(amounts).groupBy("hub_id").agg(*sums).toArrow().sort_by("hub_id")
-
-    try:
-        system = per_hub(
-            shares, target=left_for_hub(F.col("surplus")), diagonal=F.expr("drops * (1 - share)")
-        )
-
-        def as_table(effects: np.ndarray) -> DataFrame:
-            table = pa.table({"hub_id": system["hub_id"], "effect": effects})
-            return cells.sparkSession.createDataFrame(table)
+        return rows.withColumns(amounts).groupBy("hub_id").agg(*sums)
 
-        def multiply(effects: np.ndarray) -> np.ndarray:
-            rows = shares.join(as_table(effects), "hub_id")
-            product = per_hub(rows, product=left_for_hub(F.expr("drops * effect")))["product"]
-            return product.to_numpy() + damping * effects
+    def multiply(hubs: DataFrame) -> DataFrame:
+        rows = cells.join(hubs.select("hub_id", "direction"), "hub_id")
+        products = per_hub(rows, image=left_for_hub(F.expr("drops * direction")))
+        damped = F.col("image") + damping * F.col("direction")
+        return hubs.join(products, "hub_id").withColumn("image", damped)
 
-        target, diagonal = system["target"].to_numpy(), system["diagonal"].to_numpy() + damping
-        return as_table(_conjugate_gradients(multiply, target, diagonal))
-    finally:
-        shares.unpersist()
+    system = per_hub(
+        cells, residual=left_for_hub(F.col("surplus")), diagonal=F.col("drops") * (1 - share)
+    )
+    system = system.withColumn("diagonal", F.col("diagonal") + damping)
+    return _conjugate_gradients(system, multiply).select("hub_id", "effect")
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve ``multiply(x) = target``, a positive definite system with the given diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = scaled = residual / diagonal
-    for _ in range(_MAX_STEPS):
-        if np.abs(scaled).max(initial=0.0) <= _TOLERANCE:
-            return solution
-        energy, image = residual @ scaled, multiply(direction)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        scaled = residual / diagonal
-        direction = scaled + direction * (residual @ scaled) / energy
+    system: DataFrame, multiply: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the ``effect`` that solves a positive definite system with one row per unknown.
+
+    ``system`` has the matrix's ``diagonal`` and, as ``residual``, the right-hand side. ``multiply``
+    adds the ``image`` of ``direction`` under the matrix.
+    """
+    residual, direction, image = map(F.col, ("residual", "direction", "image"))
+    scaled = residual / F.col("diagonal")
+    state = system.withColumns({"effect": F.lit(0.0), "direction": scaled})
+    with Scratch(system.sparkSession) as scratch:
+        for _ in range(_MAX_STEPS):
+            state = scratch.store(multiply(state))
+            error, energy, curvature, mixed, image_energy = state.agg(
+                F.zeroifnull(F.max(F.abs(scaled))),
+                *map(F.sum, (scaled * residual, direction * image, scaled * image)),
+                F.sum(image * image / F.col("diagonal")),
+            ).first()
+            if error <= _TOLERANCE:
+                return scratch.result(state)
+            step = energy / curvature
+            # The next residual's energy follows from these sums, which saves a pass in each step.
+            turn = (energy - 2 * step * mixed + step**2 * image_energy) / energy
+            state = (
+                state.withColumn("effect", F.col("effect") + step * direction)
+                .withColumn("residual", residual - step * image)
+                .withColumn("direction", scaled + turn * direction)
+                .drop("image")
+            )
     raise ArithmeticError(f"The hub effects did not settle within {_MAX_STEPS} steps")

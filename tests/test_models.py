@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -14,7 +14,7 @@ from dropmart.models.anomalies import hub_day_anomalies
 from dropmart.models.effects import model_table
 from dropmart.sources.inputs import read_valid
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import at, delivery, table, tuples, values, write_inputs
+from tests.rows import at, delivery, frame, table, tuples, values, write_inputs
 
 TIMED_DROPS = """
     SELECT *, (actual_drop_utc > promised_drop_utc)::INT AS is_late
@@ -229,3 +229,28 @@ def test_anomalies_are_rare(spark, request, inputs):
     flags = values(jobs.hub_day_anomalies(spark, request.getfixturevalue(inputs)), "is_anomaly")
     assert np.mean(flags) < 0.02
     assert any(flags) or inputs == "awkward_dir"
+
+
+def test_a_drop_dated_far_ahead_changes_no_score(spark, sample_dir):
+    deliveries = read_valid(spark, sample_dir, "raw_deliveries")
+    wrong = delivery(1, time=at(days=400), hub_id="HUB-VELMURA", ingest_ts_ist=at())
+    days = hub_day_anomalies(deliveries.unionByName(table(spark, "raw_deliveries", [wrong])))
+    is_wrong = F.col("full_date") == at(days=400).date()
+    assert tuples(days.where(is_wrong), "drops", "reasons") == [(1, "future_date")]
+    assert_same_rows(days.where(~is_wrong).collect(), hub_day_anomalies(deliveries).collect())
+
+
+def test_even_a_hub_with_one_drop_is_scored(spark):
+    times = {"promised_drop_utc": at(), "actual_drop_utc": at(5)}
+    events = table(spark, "raw_deliveries", [delivery(1, hub_id="H", base_cost=9, **times)])
+    scores = tuples(hub_day_anomalies(events), "volume_score", "delay_score", "cost_score")
+    assert scores == [(0, 0, 0)]
+
+
+def test_the_forecast_weighs_all_days_however_old(spark):
+    start = date(2025, 2, 15)
+    history = [("steady", start - timedelta(days=age), 10) for age in range(1, 301)]
+    history += [("closed", start - timedelta(days=400), 300)]
+    rows = frame(spark, "hub_id string, full_date date, volume bigint", history)
+    closed, steady = tuples(forecast.forecast_volumes(rows, start, 1), "forecast_volume")
+    assert 0 < closed[0] < 0.001 and steady[0] == pytest.approx(10, rel=0.001)

@@ -6,15 +6,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from dropmart.catalog import JOBS
+from dropmart.plans.stored import export_warehouse, report_warehouse
 from dropmart.session import get_session
 from dropmart.sources.csv_files import write_csv
 
+_COMMANDS = JOBS | {job.__name__: job for job in (report_warehouse, export_warehouse)}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show its first rows or save all of them."""
     options = vars(_parser().parse_args(argv))
     job, csv_folder, shown = options.pop("job"), options.pop("csv"), options.pop("show")
-    result = JOBS[job](get_session(), **options)
+    result = _COMMANDS[job](get_session(), **options)
     if csv_folder:
         write_csv(result, csv_folder)
     else:
@@ -24,10 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dropmart", description="A delivery-performance warehouse.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--csv", metavar="FOLDER", help="save the result in this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         _add_job_options(command, job)
@@ -39,6 +41,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         default = parameter.default
         if name == "out_dir":
             command.add_argument("--out-dir", metavar="FOLDER", help="where to keep the tables")
+        elif name.endswith("_dir"):
+            command.add_argument(name, help="a folder")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             command.add_argument(f"--{name}", type=parse, default=default, help=f"[{default}]")

@@ -17,13 +17,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def taken_keys(stored: DataFrame, batch: DataFrame, key: Mapping[str, Column]) -> DataFrame:
-    """The keys of ``batch`` that ``stored`` holds already; ``key`` names the key's expressions.
+    """The keys of ``batch`` among the ``stored`` keys; ``key`` names the key's expressions.
 
     With the batch on the right of a semi join, Spark broadcasts its keys when it is small, and
-    the stored rows, which only ever grow, are filtered where they lie instead of being shuffled.
+    the stored keys are filtered where they lie instead of being shuffled.
     """
     parts = [part.alias(name) for name, part in key.items()]
-    return stored.select(parts).join(batch.select(parts), list(key), "left_semi")
+    return stored.join(batch.select(parts), list(key), "left_semi")
 
 
 def first_arrivals(

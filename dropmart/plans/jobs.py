@@ -1,7 +1,8 @@
 """Entry points that land messages and build or publish the warehouse.
 
-Each reads the input folder ``data_dir`` and stores its tables under ``out_dir``. Without one, they
-go to a scratch folder that lasts until the Spark application ends.
+Each works on the warehouse in ``out_dir``, whose raw logs are those of the input folder
+``data_dir`` and whatever has been landed since. Without an ``out_dir``, the tables go to a scratch
+folder that lasts until the Spark application ends.
 """
 
 from datetime import date
@@ -19,18 +20,20 @@ from dropmart.plans import (
     couriers,
     database_sync,
     landing,
+    member_merging,
     refresh,
     restatement,
     star,
+    stored,
     views,
 )
 from dropmart.plans.warehouse import Warehouse, open_warehouse
+from dropmart.quality.consistency import reassess_validity
 from dropmart.reports import logs
-from dropmart.reports.star import facts_by_hub, with_business_ids
+from dropmart.reports.star import fact_changes_by_day, facts_by_hub, with_business_ids
 from dropmart.session import concurrently
 from dropmart.sources.database import Database
-from dropmart.sources.folders import output_folder
-from dropmart.sources.inputs import read_table, read_tables, read_valid
+from dropmart.sources.inputs import read_table, read_tables
 
 
 def ingest_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,15 +58,15 @@ def land_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def stage_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per order with the attributes of its latest valid event."""
-    table = open_warehouse(spark, data_dir, out_dir).table("stg_orders")
-    return table.replace(staging.stage_orders(read_table(spark, data_dir, "raw_orders")))
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    return warehouse.table("stg_orders").replace(staging.stage_orders(warehouse.read("raw_orders")))
 
 
 def stage_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid delivery events and list their twelve business columns."""
-    table = open_warehouse(spark, data_dir, out_dir).table("stg_deliveries")
-    staged = staging.stage_deliveries(read_table(spark, data_dir, "raw_deliveries"))
-    return table.replace(staged).drop("raw_delivery_id")
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    staged = staging.stage_deliveries(warehouse.read("raw_deliveries"))
+    return warehouse.table("stg_deliveries").replace(staged).drop("raw_delivery_id")
 
 
 def stage_if_absent(
@@ -78,8 +81,8 @@ def stage_if_absent(
     The events ingested before ``cutoff`` create it, all events are offered without effect, and
     then all events replace it. One row describes the stored table after each of these requests.
     """
-    table = open_warehouse(spark, data_dir, out_dir).table("stg_deliveries")
-    raw = read_table(spark, data_dir, "raw_deliveries")
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    table, raw = warehouse.table("stg_deliveries"), warehouse.read("raw_deliveries")
     early = raw.where(F.col("ingest_ts_ist") < time_literal(cutoff))
     snapshots = [
         table.create_if_absent(staging.stage_deliveries(early)),
@@ -178,7 +181,49 @@ def feeds_to_daily_report(
     _land_both_feeds(warehouse, data_dir)
     refresh.rebuild_warehouse(warehouse)
     views.publish(views.views_over_star(warehouse))
-    return views.export_view(spark, "vw_kpi_daily", _new_export_folder(warehouse.root))
+    return views.export_views(spark, ["vw_kpi_daily"], f"{warehouse.root}/exports")["vw_kpi_daily"]
+
+
+def report_stored_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load a warehouse, add the delivery feed to it, and report its KPIs from the stored tables."""
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    refresh.load_increment(warehouse)
+    landing.land(warehouse, landing.DELIVERIES, read_table(spark, data_dir, "delivery_feed"))
+    refresh.load_increment(warehouse)
+    return stored.report_warehouse(spark, warehouse.root, report="kpi_summary")
+
+
+def export_stored_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land and load both feeds, then export the stored warehouse's views and count their rows."""
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    _land_both_feeds(warehouse, data_dir)
+    refresh.load_increment(warehouse)
+    return stored.export_warehouse(spark, warehouse.root, f"{warehouse.root}/exports")
+
+
+def apply_validity_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Judge every event of a loaded warehouse anew, and count the facts that leave and enter."""
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    refresh.load_increment(warehouse)
+    before, log = warehouse.read("fact_delivery"), warehouse.table("raw_deliveries")
+    log.replace(reassess_validity(log.read()))
+    refresh.load_increment(warehouse)
+    return fact_changes_by_day(before, warehouse.read("fact_delivery"))
+
+
+def merge_duplicate_members(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge hubs and couriers whose ids differ by stray spaces, and list what became of each."""
+    warehouse = open_warehouse(spark, data_dir, out_dir).without_new_staging()
+    refresh.load_increment(warehouse)
+    return member_merging.merge_duplicates(warehouse)
 
 
 def sync_database_tables(
@@ -218,23 +263,24 @@ def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
         **views.views_over_log(deliveries, *dimensions),
     }
     views.publish(published)
-    return views.view_coverage(spark, list(published))
+    return views.view_coverage({name: spark.table(name) for name in published})
 
 
 def export_views_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the four reporting views as CSV and read the daily hub report back from its files."""
-    inputs = read_tables(spark, data_dir, "raw_deliveries", HUB.table, COURIER.table)
-    published = views.views_over_log(*inputs)
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    tables = map(warehouse.read, ("raw_deliveries", HUB.table, COURIER.table))
+    published = views.views_over_log(*tables)
     views.publish(published)
-    folder = _new_export_folder(output_folder(spark, out_dir))
-    return views.export_views(spark, list(published), folder)["vw_kpi_daily_by_hub"]
+    exports = views.export_views(spark, list(published), f"{warehouse.root}/exports")
+    return exports["vw_kpi_daily_by_hub"]
 
 
 def archive_raw_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw delivery log in one folder per event day and list the stored days."""
-    table = archive.archive_table(spark, output_folder(spark, out_dir))
-    stored = archive.write_archive(table, read_table(spark, data_dir, "raw_deliveries"))
-    return archive.archived_days(stored)
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    table = archive.archive_table(spark, warehouse.root)
+    return archive.archived_days(archive.write_archive(table, warehouse.read("raw_deliveries")))
 
 
 def restate_late_days(
@@ -245,11 +291,12 @@ def restate_late_days(
     cutoff: date = date(2025, 2, 1),
 ) -> DataFrame:
     """Publish the daily report as of ``cutoff``, apply later arrivals, list the corrected days."""
-    report = restatement.daily_report_table(spark, output_folder(spark, out_dir))
-    deliveries = read_valid(spark, data_dir, "raw_deliveries")
-    early = F.col("ingest_ts_ist") < time_literal(cutoff)
-    restatement.apply_events(report, deliveries.where(early), f"before-{cutoff}")
-    return restatement.apply_events(report, deliveries.where(~early), f"since-{cutoff}")
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    report = restatement.daily_report_table(spark, warehouse.root)
+    deliveries = staging.valid_only(warehouse.read("raw_deliveries"))
+    early = deliveries.where(F.col("ingest_ts_ist") < time_literal(cutoff))
+    report.create_if_absent(restatement.daily_report(early))
+    return restatement.restate(report, deliveries)
 
 
 def _load_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -271,7 +318,3 @@ def _land_both_feeds(warehouse: Warehouse, data_dir: str) -> None:
         lambda: landing.land(warehouse, landing.ORDERS, orders),
         lambda: landing.land(warehouse, landing.DELIVERIES, deliveries),
     )
-
-
-def _new_export_folder(root: str) -> str:
-    return f"{root}/exports/{utc_now():%Y%m%dT%H%M%S.%f}"

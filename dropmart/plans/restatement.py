@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from dropmart.functions.dates import day_of
 from dropmart.functions.measures import is_on_time
 from dropmart.functions.numbers import percent
+from dropmart.sources.folders import materialize
 from dropmart.sources.tables import Table
 
 _FIGURES = ("total", "on_time", "rate")
@@ -18,27 +19,32 @@ def daily_report_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/daily_on_time", schema, key=["full_date"])
 
 
-def apply_events(report: Table, deliveries: DataFrame, label: str) -> DataFrame:
-    """Count newly landed valid events into the report, once per ``label``.
-
-    Only the days of these events are written, and earlier events are not read again. Returns the
-    figures before and after for each day that had been published already.
-    """
-    gains = (
+def daily_report(deliveries: DataFrame) -> DataFrame:
+    """The report's rows for these valid events."""
+    return (
         deliveries.where("promised_drop_utc IS NOT NULL")
         .groupBy(day_of("promised_drop_utc").alias("full_date"))
-        .agg(F.count("*").alias("more_total"), F.sum(is_on_time()).alias("more_on_time"))
-    )
-    published = report.read()
-    corrected = gains.join(published, "full_date", "left").select(
-        "full_date",
-        (F.zeroifnull("total") + F.col("more_total")).alias("total"),
-        (F.zeroifnull("on_time") + F.col("more_on_time")).alias("on_time"),
+        .agg(F.count("*").alias("total"), F.sum(is_on_time()).alias("on_time"))
+        .withColumn("rate", percent("on_time", "total"))
     )
-    stored = report.append(corrected.withColumn("rate", percent("on_time", "total")), label)
+
+
+def restate(report: Table, deliveries: DataFrame) -> DataFrame:
+    """Make the report agree with all valid events, writing only the days that differ.
+
+    The totals are absolute, taken from the events' two drop times, so no rerun can lose or double
+    an event, and withdrawn events leave the report too. Returns the figures before and after for
+    each published day that has gained events.
+    """
+    published, current = report.read(), materialize(daily_report(deliveries))
+    changed = current.subtract(published)
+    if not published.join(current, "full_date", "left_anti").isEmpty():
+        report.replace(current)
+    elif not changed.isEmpty():
+        report.append(changed)
 
     before = published.withColumnsRenamed({name: f"{name}_before" for name in _FIGURES})
-    after = stored.withColumnsRenamed({name: f"{name}_after" for name in _FIGURES})
+    after = current.withColumnsRenamed({name: f"{name}_after" for name in _FIGURES})
     return (
         before.join(after, "full_date")
         .where("total_after > total_before")

@@ -9,23 +9,30 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dropmart.operators.calendar import calendar_days
 from dropmart.operators.facts import delivery_facts
 from dropmart.operators.members import COURIER, HUB, Dimension, as_new_members, unseen_ids
-from dropmart.operators.staging import stage_deliveries
+from dropmart.operators.staging import stage_deliveries, valid_only
 from dropmart.plans.warehouse import Warehouse
 from dropmart.session import concurrently
+from dropmart.sources.folders import materialize
 
 
 @dataclass(frozen=True)
 class Load:
-    """Raw delivery ``events`` that replace staging and fact if ``is_full``, or else extend them."""
+    """Raw delivery ``events`` that extend staging and fact, or replace them if ``is_full``.
+
+    A revision has all events that are to be in the star. Unlike a full load, it keeps the facts of
+    those that are there already.
+    """
 
     label: str
     events: DataFrame
     loaded_at: datetime
     is_full: bool = False
+    is_revision: bool = False
 
 
 def add_members(
@@ -56,16 +63,18 @@ def add_days(
 
 
 def load_dimensions(warehouse: Warehouse, load: Load) -> DataFrame:
-    """The first half of a load: store staging, members and days. Returns the staged rows."""
-    staged = stage_deliveries(load.events)
-    stored, *_ = concurrently(
+    """The first half of a load: store staging, members and days. Returns what needs facts."""
+    staged = _store_staging(warehouse, stage_deliveries(load.events), load)
+    if load.is_revision:
+        facts = warehouse.read("fact_delivery")
+        staged = materialize(staged.join(facts, F.expr("raw_delivery_id = fact_id"), "left_anti"))
+    concurrently(
         warehouse.spark,
-        lambda: _store_staging(warehouse, staged, load),
         lambda: add_members(warehouse, HUB, staged, load.loaded_at, load.label),
         lambda: add_members(warehouse, COURIER, staged, load.loaded_at, load.label),
         lambda: add_days(warehouse, staged, load.label),
     )
-    return stored
+    return staged
 
 
 def load_star(warehouse: Warehouse, load: Load) -> None:
@@ -73,6 +82,9 @@ def load_star(warehouse: Warehouse, load: Load) -> None:
     staged = load_dimensions(warehouse, load)
     hubs, couriers = warehouse.read(HUB.table), warehouse.read(COURIER.table)
     facts = delivery_facts(staged, hubs, couriers, load.loaded_at)
+    if load.is_revision:
+        valid = valid_only(load.events).selectExpr("raw_delivery_id AS fact_id")
+        facts = facts.unionByName(warehouse.read("fact_delivery").join(valid, "fact_id", "semi"))
     # Sorted files let a query on a range of days skip row groups, at the price of no shuffle.
     _store(warehouse, "fact_delivery", facts.sortWithinPartitions("date_key"), load)
 
@@ -80,11 +92,19 @@ def load_star(warehouse: Warehouse, load: Load) -> None:
 def _store_staging(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:
     """Staging holds all loaded events or does not exist, so a later increment never starts it."""
     staging, facts = warehouse.table("stg_deliveries"), warehouse.table("fact_delivery")
-    if warehouse.keeps_staging and (load.is_full or staging.exists() or not facts.exists()):
+    commits, is_whole = staging.current_commits(), load.is_full or load.is_revision
+    if not warehouse.keeps_staging or not (is_whole or commits or not facts.exists()):
+        return staged
+    if is_whole or not commits or commits[0].label:
         return _store(warehouse, "stg_deliveries", staged, load)
+    # A staging job, whose snapshots have no label, may have staged these events ahead of the load.
+    first_id = staged.agg(F.min("raw_delivery_id")).first()[0]
+    ahead = staging.read_commits(commits[0]).where(F.col("raw_delivery_id") >= F.lit(first_id))
+    staging.append(staged.join(ahead, "raw_delivery_id", "left_anti"), load.label)
     return staged
 
 
 def _store(warehouse: Warehouse, name: str, rows: DataFrame, load: Load) -> DataFrame:
     table = warehouse.table(name)
-    return table.replace(rows, load.label) if load.is_full else table.append(rows, load.label)
+    write = table.replace if load.is_full or load.is_revision else table.append
+    return write(rows, load.label)

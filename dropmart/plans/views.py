@@ -10,22 +10,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropmart.functions.times import utc_now
 from dropmart.operators.staging import delivery_metrics, valid_only
 from dropmart.plans.warehouse import STAR_TABLES, Warehouse
-from dropmart.reports import kpis, star
+from dropmart.reports import kpis, logs, star
 from dropmart.session import concurrently
 from dropmart.sources.csv_files import read_csv, write_csv
+from dropmart.sources.folders import write_note
 
 Views = Mapping[str, DataFrame]
 
 
 def views_over_star(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The metrics view and the three KPI views over the tables as they are stored now."""
+    """All five views over the tables as they are stored now."""
     hubs, couriers, days, facts = map(warehouse.read, STAR_TABLES)
-    staging = warehouse.table("stg_deliveries")
-    staged = staging.read() if staging.exists() else valid_only(warehouse.read("raw_deliveries"))
     return {
-        "vw_delivery_metrics": delivery_metrics(staged),
+        "vw_recent_raw": logs.recent_raw(*map(warehouse.read, ("raw_orders", "raw_deliveries"))),
+        "vw_delivery_metrics": delivery_metrics(warehouse.staged_deliveries()),
         "vw_kpi_daily": star.kpi_daily(facts, days),
         "vw_kpi_daily_by_hub": star.kpi_daily_by_hub(facts, days, hubs),
         "vw_kpi_by_courier": star.kpi_by_courier(facts, couriers),
@@ -59,16 +60,22 @@ def export_view(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 def export_views(spark: SparkSession, names: list[str], folder: str) -> dict[str, DataFrame]:
-    """Export several published views side by side."""
-    exports = concurrently(spark, *(partial(export_view, spark, name, folder) for name in names))
+    """Export published views side by side into a new subfolder of ``folder``.
+
+    Once all are written, the file ``LATEST`` names that subfolder. So a new export takes the place
+    of the last one in a single step, and no reader ever finds half of it.
+    """
+    version = f"{utc_now():%Y%m%dT%H%M%S.%f}"
+    steps = (partial(export_view, spark, name, f"{folder}/{version}") for name in names)
+    exports = concurrently(spark, *steps)
+    write_note(spark, f"{folder}/LATEST", version)
     return dict(zip(names, exports))
 
 
-def view_coverage(spark: SparkSession, names: list[str]) -> DataFrame:
-    """For each published view, its ``row_count`` and the number of raw ``events`` behind them."""
+def view_coverage(views: Views) -> DataFrame:
+    """For each view, its ``row_count`` and the number of raw ``events`` behind them."""
 
-    def coverage(name: str) -> DataFrame:
-        rows = spark.table(name)
+    def coverage(name: str, rows: DataFrame) -> DataFrame:
         events = F.sum("total_deliveries") if "total_deliveries" in rows.columns else F.count("*")
         return rows.select(
             F.lit(name).alias("view_name"),
@@ -76,4 +83,4 @@ def view_coverage(spark: SparkSession, names: list[str]) -> DataFrame:
             F.zeroifnull(events).alias("events"),
         )
 
-    return reduce(DataFrame.unionByName, map(coverage, names))
+    return reduce(DataFrame.unionByName, map(coverage, views, views.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dropmart import schemas
 from dropmart.sources.folders import matching_paths, output_folder
-from dropmart.sources.inputs import input_path
+from dropmart.sources.inputs import input_path, remember_source, starting_rows
 from dropmart.sources.tables import Table
 
 _TABLE_SCHEMAS = {
@@ -37,7 +37,8 @@ class Warehouse:
 
     Attributes:
         source: An input folder whose raw logs and dimensions are the starting content of the
-            tables of the same name. They are read where they lie and never changed.
+            tables of the same name. They are read where they lie and never changed. By default it
+            is the folder with which :func:`open_warehouse` last opened this warehouse.
         keeps_staging: Whether loads store their staged delivery events. The star does not need
             them, and writing them takes about as long as writing the fact.
     """
@@ -50,14 +51,23 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the warehouse's tables, which need not exist yet."""
         history = None
-        if self.source and name in schemas.INPUT_TABLES:
-            history = next(iter(matching_paths(self.spark, input_path(self.source, name))), None)
+        if name in schemas.INPUT_TABLES:
+            history = starting_rows(self.spark, self.root, name, self.source)
         return Table(self.spark, f"{self.root}/{name}", _TABLE_SCHEMAS[name], history=history)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table."""
         return self.table(name).read()
 
+    def staged_deliveries(self) -> DataFrame:
+        """The staged events; for a warehouse that keeps no staging, those that have a fact."""
+        staging = self.table("stg_deliveries")
+        if staging.exists():
+            return staging.read()
+        loaded = self.read("fact_delivery").selectExpr("fact_id AS raw_delivery_id")
+        events = self.read("raw_deliveries").join(loaded, "raw_delivery_id", "left_semi")
+        return events.select(staging.schema.names)
+
     def without_new_staging(self) -> "Warehouse":
         """The same warehouse, for loads that keep staging current if it exists but start none."""
         return replace(self, keeps_staging=self.table("stg_deliveries").exists())
@@ -72,7 +82,7 @@ class Warehouse:
 
     def reconcile_counts(self) -> DataFrame:
         """One row with ``staging_rows`` and ``fact_rows``, which are equal after every load."""
-        staged, facts = self.read("stg_deliveries"), self.read("fact_delivery")
+        staged, facts = self.staged_deliveries(), self.read("fact_delivery")
         return staged.agg(F.count("*").alias("staging_rows")).withColumn(
             "fact_rows", facts.agg(F.count("*")).scalar()
         )
@@ -82,4 +92,6 @@ def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> W
     """The warehouse in ``out_dir``, or in a scratch folder, that starts from ``data_dir``."""
     if not matching_paths(spark, input_path(data_dir, "*")):
         raise FileNotFoundError(f"No input tables in {data_dir}")
-    return Warehouse(spark, output_folder(spark, out_dir), data_dir)
+    root = output_folder(spark, out_dir)
+    remember_source(spark, root, data_dir)
+    return Warehouse(spark, root, data_dir)

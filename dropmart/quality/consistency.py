@@ -1,8 +1,12 @@
 """Rows that break the schemas, contradict themselves or refer to nothing."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropmart.functions.columns import flag
 from dropmart.functions.measures import has_cost
 from dropmart.functions.times import to_local
 from dropmart.operators.joins import lookup
@@ -29,9 +33,7 @@ def flag_delivery_events(raw_deliveries: DataFrame) -> DataFrame:
     Their notes name the failed checks. Rows that were not valid keep their flag and notes, so
     flagging twice changes nothing more.
     """
-    checks = {
-        "negative_amount": F.least("distance_km", *COSTS) < 0,
-        "no_drop_time": F.expr("status = 'delivered' AND actual_drop_utc IS NULL"),
+    checks = _impossible_values() | {
         "no_currency": has_cost() & F.col("currency").isNull(),
         "future_event": to_local("event_ts_utc") > F.col("ingest_ts_ist"),
     }
@@ -45,6 +47,12 @@ def flag_delivery_events(raw_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def reassess_validity(raw_deliveries: DataFrame) -> DataFrame:
+    """The log with every flag set anew: 0 for an impossible value, and 1 whatever it was before."""
+    impossible = reduce(operator.or_, _impossible_values().values())
+    return raw_deliveries.withColumn("is_valid", 1 - flag(impossible))
+
+
 def orphan_deliveries(raw_deliveries: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Valid delivery attempts whose order has only invalid events, or none at all."""
     attempts = (
@@ -64,3 +72,10 @@ def orphan_deliveries(raw_deliveries: DataFrame, raw_orders: DataFrame) -> DataF
             "first_event_ts",
         )
     )
+
+
+def _impossible_values() -> dict[str, Column]:
+    return {
+        "negative_amount": F.least("distance_km", *COSTS) < 0,
+        "no_drop_time": F.expr("status = 'delivered' AND actual_drop_utc IS NULL"),
+    }

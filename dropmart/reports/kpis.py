@@ -4,6 +4,8 @@ Ids match ignoring case and accents. Events are first totalled by their exact sp
 plain hash aggregation; spellings are merged and dimensions joined only on those few totals.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,19 @@ def top_couriers(deliveries: DataFrame, k: int = 10) -> DataFrame:
     return _league_table(deliveries, "courier_id", "total_jobs").limit(k)
 
 
+def kpi_summary(deliveries: DataFrame) -> DataFrame:
+    """The overall, hub and courier KPIs in one table. Events without an id form a group too."""
+    levels = {"overall": totals_by(deliveries, member_id=F.lit(None).cast("string"))}
+    for kind in ("hub", "courier"):
+        named = deliveries.withColumnRenamed(f"{kind}_id", "member_id")
+        levels[kind] = totals_by_member(named, "member_id")
+    reports = (
+        level.select(F.lit(name).alias("report"), "member_id", *kpis())
+        for name, level in levels.items()
+    )
+    return reduce(DataFrame.unionByName, reports).drop("on_time_deliveries")
+
+
 def kpi_daily(deliveries: DataFrame) -> DataFrame:
     """KPIs for each promised UTC day inside the calendar."""
     daily = totals_by(deliveries, full_date=day_of("promised_drop_utc"))

@@ -68,3 +68,21 @@ def facts_by_hub(facts: DataFrame, hubs: DataFrame) -> DataFrame:
     }
     by_key = facts.groupBy("hub_key").agg(*(value.alias(name) for name, value in figures.items()))
     return by_key.join(hubs, "hub_key", "left").select("hub_id", *figures)
+
+
+def fact_changes_by_day(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How two states of the fact table differ on each promised day, and on none."""
+    was, now = F.isnotnull("was_loaded"), F.isnotnull("is_on_time")
+    earlier = before.selectExpr("fact_id", "date_key AS earlier_key", "true AS was_loaded")
+    return (
+        after.join(earlier, "fact_id", "full")
+        .groupBy(F.coalesce("date_key", "earlier_key").alias("date_key"))
+        .agg(
+            F.count_if(was).alias("facts_before"),
+            F.count_if(~now).alias("withdrawn"),
+            F.count_if(~was).alias("admitted"),
+            F.count_if(now).alias("facts_after"),
+            F.count_if(F.col("is_on_time") == 1).alias("on_time_after"),
+            F.zeroifnull(F.sum("total_cost")).cast("decimal(25,2)").alias("cost_after"),
+        )
+    )

@@ -160,6 +160,7 @@ _LOAD_MARK = StructType(_optional(raw_id=BIGINT, ingest_ts=TIME))
 
 LOAD_LEDGER = StructType(
     _required(label=TEXT, is_full=BOOLEAN, loaded_at=TIME, after=_LOAD_MARK, through=_LOAD_MARK)
+    + _optional(is_revision=BOOLEAN, log_version=TEXT, first_commit=INT, next_commit=INT)
 )
 
 INPUT_TABLES = {

@@ -115,7 +115,7 @@ broken_values AS (
 landed_orders AS (
     SELECT DISTINCT
         message_no,
-        message_no - (SELECT min(message_no) FROM order_feed) + 1
+        dense_rank() OVER (ORDER BY message_no)
             + (SELECT coalesce(max(raw_order_id), 0) FROM raw_orders) AS raw_order_id,
         src_system,
         event_type,
@@ -138,8 +138,6 @@ landed_orders AS (
 fitting_deliveries AS (
     SELECT
         message_no,
-        message_no - (SELECT min(message_no) FROM delivery_feed) + 1
-            + (SELECT coalesce(max(raw_delivery_id), 0) FROM raw_deliveries) AS raw_delivery_id,
         src_system,
         event_type,
         date_trunc('millisecond', event_ts_utc + INTERVAL 500 MICROSECOND) AS event_ts_utc,
@@ -165,7 +163,7 @@ fitting_deliveries AS (
     WHERE message_no NOT IN (SELECT message_no FROM broken_values WHERE feed = 'deliveries')
 ),
 
-landed_deliveries AS (
+first_deliveries AS (
     SELECT DISTINCT ON (
         lower(strip_accents(delivery_id)), event_ts_utc, lower(strip_accents(event_type))
     ) *
@@ -175,4 +173,26 @@ landed_deliveries AS (
         AND lower(strip_accents(held.delivery_id)) = lower(strip_accents(sent.delivery_id))
         AND lower(strip_accents(held.event_type)) = lower(strip_accents(sent.event_type))
     ORDER BY message_no
+),
+
+landed_deliveries AS (
+    SELECT
+        message_no,
+        row_number() OVER (ORDER BY message_no)
+            + (SELECT coalesce(max(raw_delivery_id), 0) FROM raw_deliveries) AS raw_delivery_id,
+        * EXCLUDE message_no
+    FROM first_deliveries
+),
+
+loaded_deliveries AS (
+    SELECT *,
+        lower(strip_accents(hub_id)) AS hub_match,
+        lower(strip_accents(courier_id)) AS courier_match,
+        promised_drop_utc::DATE AS full_date,
+        coalesce(actual_drop_utc, promised_drop_utc)::DATE AS drop_date,
+        date_sub('minute', promised_drop_utc, actual_drop_utc) AS delay_minutes,
+        coalesce(actual_drop_utc <= promised_drop_utc, false)::INT AS is_on_time,
+        coalesce(base_cost, 0) + coalesce(fuel_surcharge, 0) + coalesce(other_cost, 0) AS total_cost
+    FROM (SELECT * FROM raw_deliveries UNION ALL BY NAME SELECT * FROM landed_deliveries)
+    WHERE is_valid = 1
 )

@@ -7,6 +7,7 @@ from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropmart.session import session_settings
 
@@ -18,7 +19,23 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    if not found:
+        return []
+    # Joining them in the JVM spares a round trip from Python for every path.
+    return spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
+
+
+def file_versions(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of a file, or of a folder's data files."""
+    files = spark.read.format("binaryFile").load(location)
+    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+
+def files_digest(spark: SparkSession, location: str) -> str:
+    """A short hash of the :func:`file_versions`."""
+    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modified"))))
+    return file_versions(spark, location).agg(digest).first()[0]
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

@@ -1,9 +1,15 @@
-"""The input folder, which holds each table as ``<name>.parquet``, a file or a folder of files."""
+"""The input folder, which holds each table as ``<name>.parquet``, a file or a folder of files.
+
+The folder of a warehouse can stand in for it. Its tables are then those that it started from, with
+everything that has been landed or loaded since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dropmart.operators.staging import valid_only
 from dropmart.schemas import INPUT_TABLES
+from dropmart.sources.folders import matching_paths, read_note, write_note
+from dropmart.sources.tables import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -11,9 +17,28 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def remember_source(spark: SparkSession, warehouse_dir: str, data_dir: str) -> None:
+    """Record in a warehouse which input folder it starts from."""
+    write_note(spark, f"{warehouse_dir}/_source", matching_paths(spark, data_dir)[0])
+
+
+def starting_rows(
+    spark: SparkSession, warehouse_dir: str, name: str, source: str | None = None
+) -> str | None:
+    """Where the first rows of a warehouse's table lie: in ``source``, or in the recorded folder."""
+    source = source or read_note(spark, f"{warehouse_dir}/_source")
+    return next(iter(matching_paths(spark, input_path(source, name))), None) if source else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    schema, path = INPUT_TABLES[name], input_path(data_dir, name)
+    if not matching_paths(spark, path):
+        history = starting_rows(spark, data_dir, name)
+        stored = Table(spark, f"{data_dir}/{name}", schema, history=history)
+        if history or stored.exists():
+            return stored.read()
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

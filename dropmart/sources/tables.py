@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dropmart.sources.folders import matching_paths, read_note, write_note
+from dropmart.sources.folders import files_digest, matching_paths, read_note, write_note
 
 _LABEL = r"[\w.-]*"
 _FINISHED_COMMIT = re.compile(
@@ -61,6 +61,11 @@ class Table:
             for name in map(_FINISHED_COMMIT.fullmatch, markers)
         )
 
+    def current_commits(self) -> list[Commit]:
+        """The commits that hold the table's present rows: the last full one and all after it."""
+        commits = self.commits()
+        return commits[_start_of_current(commits) :]
+
     def superseded_commits(self) -> list[Commit]:
         """Commits that were replaced; a retention job may remove them once nothing reads them.
 
@@ -71,6 +76,17 @@ class Table:
         replaced = commits[: _start_of_current(commits)]
         return [commit for commit in replaced if commit not in newest_labelled]
 
+    def version(self) -> str:
+        """A word that stays the same while the table is only appended to.
+
+        It changes when the table is replaced, or when a file of its history is added or rewritten.
+        """
+        current = self.current_commits()
+        if current and current[0].is_full:
+            return str(current[0].number)
+        history = self._history(current)
+        return files_digest(self.spark, history) if history else "0"
+
     def exists(self) -> bool:
         """Whether anything has been written, even no rows."""
         return bool(self.commits())
@@ -79,18 +95,32 @@ class Table:
         """Whether the write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def read(self, *, with_history: bool = True) -> DataFrame:
-        """The rows that the table holds now; none if it does not exist yet."""
-        commits = self.commits()
-        current = commits[_start_of_current(commits) :]
-        rows = self.read_commits(*current)
-        if not with_history or any(commit.is_full for commit in current):
+    def read(self, *, since: int = 0) -> DataFrame:
+        """The rows that the table holds now; none if it does not exist yet.
+
+        With ``since``, only commits from that number on are read. The history counts as number 0.
+        """
+        current = self.current_commits()
+        rows = self.read_commits(*(commit for commit in current if commit.number >= since))
+        if since or any(commit.is_full for commit in current):
             return rows
-        history = read_note(self.spark, f"{self.path}/_history") if commits else self.history
+        history = self._history(current)
         if not history:
             return rows
         return self.spark.read.schema(self.schema).parquet(history).unionByName(rows)
 
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        """The rows with these values of the first ``partition_by`` column; no other is listed."""
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        return self.read_commits(
+            *(
+                commit._replace(path=folder)
+                for commit in self.current_commits()
+                for folder in matching_paths(self.spark, f"{commit.path}/*=*")
+                if folder.rpartition("/")[2] in wanted
+            )
+        )
+
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows of some commits only."""
         if not commits:
@@ -119,6 +149,9 @@ class Table:
         """Rewrite many small commits as a single one with evenly sized files."""
         return self.replace(self.read().hint("rebalance", *self.partition_by))
 
+    def _history(self, commits: list[Commit]) -> str | None:
+        return read_note(self.spark, f"{self.path}/_history") if commits else self.history
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")

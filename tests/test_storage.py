@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dropmart.session import session_settings
 from dropmart.sources import folders
 from dropmart.sources.csv_files import read_csv, write_csv
 from dropmart.sources.tables import Table
@@ -106,7 +107,7 @@ def test_history_comes_first_until_the_table_is_replaced(new_table, rows, tmp_pa
     table.append(rows(("new", 1)))
     assert tuples(table.read()) == [("new", 1), ("old", 0)]
     assert tuples(new_table().read()) == [("new", 1), ("old", 0)]
-    assert tuples(table.read(with_history=False)) == [("new", 1)]
+    assert tuples(table.read(since=1)) == [("new", 1)]
     table.compact()
     assert tuples(table.read()) == [("new", 1), ("old", 0)]
 
@@ -147,3 +148,21 @@ def test_csv_files_have_a_header_and_tell_null_from_empty_text(spark, tmp_path):
 def test_an_export_never_overwrites_a_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         write_csv(spark.range(1).select(F.col("id")), str(tmp_path))
+
+
+def test_scratch_tables_go_with_their_block_and_results_stay(spark, rows):
+    with folders.Scratch(spark) as scratch:
+        passing = scratch.store(rows(("a", 1)))
+        lasting = scratch.result(passing)
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert tuples(lasting) == [("a", 1)]
+
+
+def test_overlapping_settings_may_end_in_any_order(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = (session_settings(spark, {name: value}) for value in ("1", "2"))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None

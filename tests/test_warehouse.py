@@ -52,6 +52,7 @@ def test_views_over_the_star_equal_those_over_the_log(spark, awkward_dir, tmp_pa
     refresh.rebuild_star(warehouse)
     inputs = read_tables(spark, awkward_dir, "raw_deliveries", "dim_hub", "dim_courier")
     over_log = views.views_over_log(*inputs)
+    over_log["vw_recent_raw"] = report_jobs.recent_raw(spark, awkward_dir)
     for name, rows in views.views_over_star(warehouse).items():
         assert tuples(rows) == tuples(over_log[name])
 
@@ -225,24 +226,34 @@ def test_archived_days_can_be_read_without_the_others(spark, awkward_dir, tmp_pa
 
 
 def test_a_restatement_writes_only_the_days_that_gain_events(spark, tmp_path):
-    def apply(label, *days_and_delays):
+    def restate(*days_and_delays):
         events = [
             delivery(1, promised_drop_utc=at(days=day), actual_drop_utc=at(delay, days=day))
             for day, delay in days_and_delays
         ]
-        return restatement.apply_events(report, table(spark, "raw_deliveries", events), label)
+        return restatement.restate(report, table(spark, "raw_deliveries", events))
 
     report = restatement.daily_report_table(spark, str(tmp_path))
-    apply("first", (0, 0), (1, 0))
-    changes = apply("second", (1, 5), (1, 0), (2, 0))
+    first, late = [(0, 0), (1, 0)], [(1, 5), (1, 0), (2, 0)]
+    restate(*first)
+    changes = restate(*first, *late)
     assert tuples(changes) == [(date(2025, 1, 11), 1, 3, 1, 2, 100, Decimal("66.67"))]
     assert report.read_commits(report.commits()[-1]).count() == 2
-    assert tuples(apply("second", (1, 5), (1, 0), (2, 0))) == []
+    assert tuples(restate(*first, *late)) == [] and len(report.commits()) == 2
+    restate(*late)
+    assert tuples(report.read(), "total") == [(1,), (2,)]
 
 
 def test_a_restated_report_equals_one_made_at_once(spark, sample_dir, tmp_path):
-    jobs.restate_late_days(spark, sample_dir, str(tmp_path))
-    at_once = restatement.daily_report_table(spark, str(tmp_path / "at_once"))
-    restatement.apply_events(at_once, read_valid(spark, sample_dir, "raw_deliveries"), "all")
-    restated = restatement.daily_report_table(spark, str(tmp_path))
-    assert tuples(restated.read()) == tuples(at_once.read())
+    folder = str(tmp_path)
+    restated = restatement.daily_report_table(spark, folder)
+
+    def check(**options):
+        jobs.restate_late_days(spark, sample_dir, folder, **options)
+        at_once = restatement.daily_report(read_valid(spark, folder, "raw_deliveries"))
+        assert tuples(restated.read()) == tuples(at_once)
+        return sum(total for (total,) in tuples(at_once, "total"))
+
+    before = check()
+    land_events(Warehouse(spark, folder), delivery(1, promised_drop_utc=at()))
+    assert check() == check(cutoff=date(2025, 2, 2)) == before + 1

@@ -15,6 +15,9 @@ from dropmart.streaming.sinks import start_stream
 # An assignment counts as the order's dispatch if it follows within this time.
 DISPATCH_WITHIN = timedelta(minutes=60)
 
+# Each side of the join is cut into this many shares. A checkpoint is tied to the number.
+_SHARES = 3
+
 _COLUMNS = """raw_order_id bigint, raw_delivery_id bigint, order_id string, delivery_id string,
     wait_seconds bigint"""
 
@@ -30,7 +33,9 @@ def stream_dispatches(
     """Join the streams of valid order and delivery events into ``table``.
 
     The join key holds the hour beside the order id. An order that is sent again and again thus
-    spreads over the state, and each event is compared only with those near it in time.
+    spreads over the state, and each event is compared only with those near it in time. For an order
+    that is hot within one hour, each share of its creations meets each share of its assignments
+    under a key of its own, so every pair still meets exactly once.
     """
     created = orders.where(is_type("create")).selectExpr(
         "raw_order_id", "order_id", "event_ts_utc AS created_at"
@@ -39,11 +44,13 @@ def stream_dispatches(
         "raw_delivery_id", "order_id", "delivery_id", "event_ts_utc AS assigned_at"
     )
     slot = time_slot("created_at", DISPATCH_WITHIN)
+    creations = created.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    assignments = assigned.withColumn("slot", time_slot("assigned_at", DISPATCH_WITHIN))
     matches = (
-        created.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        _salted(creations, "raw_order_id", "created_share", "assigned_share")
         .join(
-            assigned.withColumn("slot", time_slot("assigned_at", DISPATCH_WITHIN)),
-            ["order_id", "slot"],
+            _salted(assignments, "raw_delivery_id", "assigned_share", "created_share"),
+            ["order_id", "slot", "created_share", "assigned_share"],
         )
         .where(F.expr("assigned_at - created_at").between(timedelta(0), DISPATCH_WITHIN))
         .withColumn("wait_seconds", elapsed("created_at", "assigned_at", SECOND))
@@ -64,3 +71,9 @@ def dispatch_waits(table: Table) -> DataFrame:
         matches.select("raw_order_id").distinct(), "raw_order_id", "left_anti"
     )
     return matches.unionByName(waiting)
+
+
+def _salted(events: DataFrame, raw_id: str, own: str, other: str) -> DataFrame:
+    """Put each event in one share of its ``own`` side, and copy it for all of the ``other``."""
+    shared = events.withColumn(own, F.pmod(F.hash(raw_id), F.lit(_SHARES)))
+    return shared.withColumn(other, F.explode(F.lit(list(range(_SHARES)))))

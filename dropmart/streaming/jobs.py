@@ -1,8 +1,8 @@
 """Entry points that replay the tables in ``data_dir`` through a streaming job.
 
 The rows arrive in several batches, and each function returns the job's table as it stands at the
-end. Tables and checkpoints go under ``out_dir``, where a run that was stopped can be resumed, or
-without one to a scratch folder that lasts until the Spark application ends.
+end. Tables and checkpoints go under ``out_dir``, where a later run resumes with the rows that are
+new, or without one to a scratch folder that lasts until the Spark application ends.
 """
 
 from functools import partial
@@ -21,10 +21,11 @@ from dropmart.sources.folders import output_folder
 from dropmart.sources.inputs import input_path, read_table
 from dropmart.streaming import dispatch, live_tables, loading
 from dropmart.streaming.overdue import OverdueAlerts
-from dropmart.streaming.replay import Backlog, replay, replay_in_order
+from dropmart.streaming.replay import Backlog, replay
 
 _EVENT = ("event_type", "event_ts_utc")
 _DROP_TIMES = ("promised_drop_utc", "actual_drop_utc")
+_MESSAGE_IDENTITY = ("message_no", "received_utc")
 
 
 def stream_ingest_orders(
@@ -130,7 +131,7 @@ def _log(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Backlo
     """All rows of a raw log, with its id, its validity flag and the columns that a job needs."""
     whole = INPUT_TABLES[name]
     wanted = [whole[column] for column in (whole.names[0], "is_valid", *columns)]
-    return Backlog(spark, input_path(data_dir, name), StructType(wanted))
+    return Backlog(spark, input_path(data_dir, name), StructType(wanted), whole.names[:1])
 
 
 def _delivery_log(spark: SparkSession, data_dir: str, *columns: str) -> Backlog:
@@ -148,6 +149,6 @@ def _replay_feed(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, out_dir)
     start = partial(loading.stream_landing, warehouse=warehouse, feed=feed)
-    messages = Backlog(spark, input_path(data_dir, name), INPUT_TABLES[name])
-    replay_in_order(start, [messages], f"{warehouse.root}/replayed/{name}")
+    messages = Backlog(spark, input_path(data_dir, name), INPUT_TABLES[name], _MESSAGE_IDENTITY)
+    replay(start, [messages], f"{warehouse.root}/replayed/{name}")
     return landing.landed_rows(warehouse, feed)

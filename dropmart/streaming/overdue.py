@@ -17,7 +17,7 @@ from dropmart.functions.events import first_time_of
 from dropmart.functions.times import MINUTE, elapsed, time_literal
 from dropmart.session import one_row
 from dropmart.sources.tables import Table
-from dropmart.streaming.sinks import start_stream
+from dropmart.streaming.sinks import append_batch, start_stream
 
 GRACE = timedelta(minutes=30)
 
@@ -86,7 +86,7 @@ class OverdueAlerts:
         )
         # A timely drop has an alert to withdraw only if the deadline had passed before this batch.
         is_news = deadline < F.when(missed, new_clock).otherwise(old_clock)
-        self.alerts.append(watched.where(is_news).withColumn("alert_state", state), label)
+        append_batch(self.alerts, watched.where(is_news).withColumn("alert_state", state), label)
         self.pending.replace(watched.where(missed & (deadline >= new_clock)), label)
         self.clock.replace(one_row(changed.sparkSession, new_clock.alias("clock")), label)
 

@@ -1,20 +1,24 @@
-"""Feeding stored rows through a streaming job, to fill its tables from existing history."""
+"""Feeding stored rows through a streaming job, to fill its tables from existing history.
 
+A stream cannot split a file, does not notice one that is rewritten, and promises no order. So new
+rows are delivered to an inbox, in ranges of their sequence number, and the job reads the inbox.
+"""
+
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dropmart.session import concurrently, session_settings, shuffle_partitions
+from dropmart.session import concurrently
+from dropmart.sources.folders import file_versions
 from dropmart.sources.tables import Table
 
 _PARTS = 3
-_MAX_FILES_PER_BATCH = 10_000
-_MIN_ROWS_PER_STATE_STORE = 30_000
 
 # Takes one streaming DataFrame per backlog and starts a query that stops by itself.
 Start = Callable[..., StreamingQuery]
@@ -22,85 +26,69 @@ Start = Callable[..., StreamingQuery]
 
 @dataclass(frozen=True)
 class Backlog:
-    """Parquet data to replay. ``schema`` holds the wanted columns, a sequence number first."""
+    """Parquet data to replay, which may grow between replays.
+
+    Attributes:
+        schema: The wanted columns.
+        identity: The columns that tell a new row from a delivered one, a sequence number first.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    @cached_property
-    def extent(self) -> Row:
-        """The ``size`` in rows, and the ``low`` and ``high`` end of the sequence numbers."""
-        number = self.schema.names[0]
-        ends = f"zeroifnull(min({number})) AS low", f"zeroifnull(max({number})) AS high"
-        return self.read().selectExpr("count(*) AS size", *ends).first()
-
-    def in_ranges(self, parts: int) -> list[DataFrame]:
-        """All rows, cut into equally wide ranges of the sequence number."""
-        rows, number = self.read(), F.col(self.schema.names[0])
-        _, low, high = self.extent
-        width = (high - low) // parts + 1
-        firsts = [low + width * part for part in range(parts)]
-        return [rows.where(number.between(first, min(first + width - 1, high))) for first in firsts]
-
-    def file_by_file(self, files_per_batch: int) -> DataFrame:
-        """All rows as a stream, read where they lie."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
+    identity: Sequence[str]
 
 
 def replay(start: Start, backlogs: Sequence[Backlog], folder: str) -> None:
-    """Run a job that takes its rows in any order over the backlogs, in several batches.
+    """Run a job over the rows that it has not seen yet, in order, stopping after each range.
 
-    Their files are streamed in place. A stream cannot split a file, though, so backlogs that have
-    too few files go through :func:`replay_in_order`.
+    Only files that are new or have changed are read. The job resumes from its checkpoint every
+    time, so a replay can be called again after it broke off, or after more rows have arrived.
     """
-    per_batch = [len(backlog.read().inputFiles()) // _PARTS for backlog in backlogs]
-    if not all(per_batch):
-        replay_in_order(start, backlogs, folder)
+    arrivals = concurrently(backlogs[0].spark, *(partial(_Arrivals, b, folder) for b in backlogs))
+    if not any(arrival.paths for arrival in arrivals):
         return
-    streams = [
-        backlog.file_by_file(min(files, _MAX_FILES_PER_BATCH))
-        for backlog, files in zip(backlogs, per_batch)
-    ]
-    start(*streams).awaitTermination()
-
-
-def replay_in_order(start: Start, backlogs: Sequence[Backlog], folder: str) -> None:
-    """Copy the backlogs into ``folder`` range by range, running the job to a stop after each.
-
-    The job resumes from its checkpoint every time, so a replay that breaks off can be called again
-    and continues with the first range that is not done.
-    """
-    spark = backlogs[0].spark
-    inboxes = [Table(spark, f"{folder}/by_{b.schema.names[0]}", b.schema) for b in backlogs]
-    for number, arriving in enumerate(zip(*(backlog.in_ranges(_PARTS) for backlog in backlogs))):
-        label = f"part-{number + 1}-of-{_PARTS}"
-        copies = [partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, arriving)]
-        with session_settings(spark, _finer_splits(spark)):
-            concurrently(spark, *copies)
-        with session_settings(spark, _state_stores(backlogs)):
-            query = start(*map(_delivered_so_far, inboxes))
-        query.awaitTermination()
-
-
-def _finer_splits(spark: SparkSession) -> dict[str, str]:
-    """A range usually lies in its own share of the input's splits, which should fill all cores."""
-    return {"spark.sql.files.minPartitionNum": str(_PARTS * spark.sparkContext.defaultParallelism)}
-
-
-def _state_stores(backlogs: Sequence[Backlog]) -> dict[str, str]:
-    """Adaptive execution cannot merge state stores, so a small replay starts with few of them."""
-    useful = sum(backlog.extent.size for backlog in backlogs) // _MIN_ROWS_PER_STATE_STORE + 1
-    return {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(backlogs[0].spark)))}
-
-
-def _delivered_so_far(inbox: Table) -> DataFrame:
-    """The inbox as a stream, without whatever a copy that broke off may have left there."""
-    finished = [commit.path.rpartition("commit=")[2] for commit in inbox.commits()]
-    rows = inbox.spark.readStream.schema(inbox.schema).parquet(inbox.path)
-    return rows.where(F.col("commit").isin(finished)).drop("commit")
+    for part in range(_PARTS):
+        concurrently(backlogs[0].spark, *(partial(arrival.deliver, part) for arrival in arrivals))
+        start(*(arrival.stream() for arrival in arrivals)).awaitTermination()
+    for arrival in arrivals:
+        arrival.acknowledge()
+
+
+class _Arrivals:
+    """The files of a backlog that no finished replay has covered."""
+
+    def __init__(self, backlog: Backlog, folder: str) -> None:
+        spark, number = backlog.spark, backlog.identity[0]
+        self._identity = list(backlog.identity)
+        self._inbox = Table(spark, f"{folder}/by_{number}", backlog.schema)
+        listed = file_versions(spark, backlog.path)
+        self._covered = Table(spark, f"{self._inbox.path}_files", listed.schema)
+        self._files = listed.join(self._covered.read(), listed.columns, "left_anti")
+        versions = sorted(self._files.collect())
+        self.paths = [version.path for version in versions]
+        self._label = hashlib.sha256(repr(versions).encode()).hexdigest()[:16]
+        self._rows = spark.read.schema(backlog.schema).parquet(*self.paths)
+        ends = (F.zeroifnull(end(number)) for end in (F.min, F.max))
+        self._low, self._high = self._rows.agg(*ends).first()
+
+    def deliver(self, part: int) -> None:
+        """Copy one of the equally wide ranges, without the rows that the inbox has already."""
+        span = self._high - self._low + 1
+        first, after = (self._low - (-span * n // _PARTS) for n in (part, part + 1))
+        number = F.col(self._identity[0])
+        in_range = number.between(first, after - 1) if first < after else F.lit(False)
+        delivered = self._inbox.read().where(in_range)
+        new = self._rows.where(in_range).join(delivered, self._identity, "left_anti")
+        self._inbox.append(new, f"{self._label}-{part}")
+
+    def stream(self) -> DataFrame:
+        """The inbox as a stream, without whatever a copy that broke off may have left there."""
+        inbox = self._inbox
+        finished = [commit.path.rpartition("commit=")[2] for commit in inbox.commits()]
+        rows = inbox.spark.readStream.schema(inbox.schema).parquet(inbox.path)
+        return rows.where(F.col("commit").isin(finished)).drop("commit")
+
+    def acknowledge(self) -> None:
+        """Record that the job has had all rows of these files."""
+        self._covered.append(self._files, self._label)

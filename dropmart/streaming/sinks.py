@@ -1,6 +1,7 @@
 """Starting a stream whose micro-batches take effect exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,16 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Reading a keyed table merges its commits, so a stream compacts the table when it has this many.
+COMPACT_AFTER_COMMITS = 16
+
+
+def append_batch(table: Table, rows: DataFrame, label: str) -> None:
+    """Append a micro-batch once. Its commit outlasts compaction as the record of its label."""
+    table.append(rows, label)
+    if table.key and len(table.current_commits()) >= COMPACT_AFTER_COMMITS:
+        table.compact()
+
 
 def start_stream(
     rows: DataFrame,
@@ -38,7 +49,7 @@ def start_stream(
         every: An interval such as ``"1 minute"`` keeps the stream running. Without one, it works
             off what has arrived and stops.
     """
-    write, done = write or target.append, done or target.has
+    write, done = write or partial(append_batch, target), done or target.has
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

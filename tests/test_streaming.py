@@ -1,7 +1,10 @@
 """The streaming jobs batch by batch: late events, restarts and crashes."""
 
 from datetime import datetime
+from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,12 +13,12 @@ from dropmart.plans import refresh
 from dropmart.plans.landing import DELIVERIES, ORDERS
 from dropmart.schemas import INPUT_TABLES
 from dropmart.session import session_settings
-from dropmart.sources.inputs import input_path, read_table
-from dropmart.streaming import dispatch, jobs, live_tables, loading
+from dropmart.sources.inputs import input_path
+from dropmart.streaming import dispatch, jobs, live_tables, loading, sinks
 from dropmart.streaming.overdue import OverdueAlerts
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import crash_after_write, crash_before_write
-from tests.rows import at, delivery, message, order, table, tuples
+from tests.rows import at, delivery, message, order, table, tuples, write_inputs
 
 
 class Inbox:
@@ -180,14 +183,52 @@ def test_a_broken_off_replay_continues_where_it_stopped(spark, awkward_dir, tmp_
 @pytest.mark.parametrize(
     "job", [jobs.stream_overdue_deliveries, jobs.stream_dispatch_wait, jobs.stream_fact_load]
 )
-def test_logs_of_many_files_are_streamed_without_a_copy(spark, awkward_dir, tmp_path, job):
-    for name in ("raw_orders", "raw_deliveries", "dim_hub", "dim_courier"):
-        rows = read_table(spark, awkward_dir, name)
-        rows.repartition(4).write.parquet(input_path(str(tmp_path), name))
-    columns, expected = run_sql(awkward_dir, plain_sql(job))
-    found = job(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(found.select(columns).collect(), expected)
-    assert not (tmp_path / "out" / "replayed").exists()
+def test_a_replay_takes_in_the_files_that_arrived_since_the_last(spark, awkward_dir, tmp_path, job):
+    logs = "raw_orders", "raw_deliveries"
+    given = {name: pq.read_table(input_path(awkward_dir, name)) for name in INPUT_TABLES}
+    for files in (1, 2, 4):
+        for name, rows in given.items():
+            folder = Path(input_path(str(tmp_path), name))
+            folder.mkdir(exist_ok=True)
+            shares = 4 if name in logs else 1
+            for share in range(len(list(folder.iterdir())), min(files, shares)):
+                pq.write_table(rows[share::shares], folder / f"{share}.parquet")
+        columns, expected = run_sql(str(tmp_path), plain_sql(job))
+        found = job(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(found.select(columns).collect(), expected)
+
+
+def test_a_feed_file_that_is_rewritten_with_more_messages_loses_none(spark, tmp_path):
+    for count in (6, 12, 12):
+        messages = [message(number, order(number)) for number in range(count)]
+        source = write_inputs(tmp_path / "in", order_feed=messages)
+        landed = jobs.stream_ingest_orders(spark, source, str(tmp_path / "out"))
+        assert tuples(landed, "message_no", "raw_order_id") == [(n, n + 1) for n in range(count)]
+
+
+def test_a_long_stream_keeps_few_commits_and_repeats_no_batch(spark, events, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_COMMITS", 3)
+    live, root = live_tables.DELIVERY_STATE, str(tmp_path)
+    for number in range(5):
+        live.start(events.put(delivery(number, delivery_id="D")), root).awaitTermination()
+        assert len(live.under(spark, root).current_commits()) < 3
+    # Without Spark's record that the last batch ended, it is offered again.
+    for record in tmp_path.glob("*/_checkpoint/commits/*4*"):
+        record.unlink()
+    live.start(events.stream, root).awaitTermination()
+    assert tuples(live.under(spark, root).read(), "events") == [(5,)]
+    assert len(live.under(spark, root).current_commits()) == 1
+
+
+def test_a_hot_order_spreads_over_the_state_and_keeps_all_its_pairs(spark, events, tmp_path):
+    orders = Inbox(spark, tmp_path, "raw_orders").put(*(order(n, order_id="O") for n in range(30)))
+    assignments = events.put(*(delivery(n, "assign", at(n), order_id="O") for n in range(30)))
+    stored = dispatch.dispatch_table(spark, str(tmp_path))
+    dispatch.stream_dispatches(orders, assignments, stored).awaitTermination()
+    pairs = tuples(dispatch.dispatch_waits(stored), "raw_order_id", "raw_delivery_id")
+    assert pairs == list(product(range(30), repeat=2))
+    matches = stored.read().where("raw_delivery_id IS NOT NULL")
+    assert matches.selectExpr("input_file_name()").distinct().count() > 1
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, events, tmp_path):

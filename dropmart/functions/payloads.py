@@ -2,6 +2,9 @@
 
 Payloads are parsed to Spark's ``variant`` type, which keeps the JSON type of every value. The
 readers below give null for a value of the wrong type instead of coercing it.
+
+Spark's parser sets two limits. A number with an exponent or with over 38 digits is read as a
+double, and text that is nested 1,000 deep or more does not count as JSON.
 """
 
 from pyspark.sql import Column

@@ -10,6 +10,9 @@ from tests.comparing import assert_same_rows, run_sql
 
 INPUTS = ["sample_dir", "awkward_dir", "empty_dir"]
 
+# Their values are arbitrary, so a statement may leave them out. It has every other column.
+SURROGATE_KEYS = {"hub_key", "courier_key", "fact_id", "raw_order_id", "raw_delivery_id"}
+
 
 @pytest.fixture(scope="module", params=[name for name, job in JOBS.items() if has_plain_sql(job)])
 def runs(spark, request):
@@ -18,7 +21,10 @@ def runs(spark, request):
 
     def found_and_expected(data_dir):
         columns, expected = run_sql(data_dir, plain_sql(job))
-        return job(spark.newSession(), data_dir).select(columns).collect(), expected
+        result = job(spark.newSession(), data_dir)
+        result = result.drop(*(SURROGATE_KEYS - set(columns)))
+        assert result.columns == columns
+        return result.collect(), expected
 
     with ThreadPoolExecutor() as pool:
         yield {

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from dropmart.quality import jobs
+from dropmart.functions.payloads import is_json
+from dropmart.quality import jobs, payloads
 from dropmart.schemas import COSTS, ORDER_ATTRIBUTES
 from dropmart.sources.inputs import read_table
+from tests.rows import frame, order, table, tuples
 
 DELIVERY_MEMBERS = ("delivery_id", "order_id", "courier_id", "hub_id", "status", "currency", *COSTS)
 ITEM_TYPES = {"sku": str, "qty": Decimal, "price": Decimal}
@@ -46,3 +48,18 @@ def test_order_payloads(spark, data_dir):
         expected[event.raw_order_id] = (len(items), columns | {"items": items})
     packed = jobs.pack_order_payloads(spark, data_dir).collect()
     assert {raw_id: (count, parse(text)) for raw_id, count, text in packed} == expected
+
+
+def test_numbers_are_exact_up_to_38_plain_digits_and_doubles_beyond(spark):
+    sent = ["9" * 38, "0." + "7" * 37, "1" * 43, "1.00499999999999999999e0", "1e400"]
+    items = ", ".join(f'{{"price": {number}}}' for number in sent)
+    events = table(spark, "raw_orders", [order(1, payload_json=f'{{"items": [{items}]}}')])
+    packed = parse(payloads.pack_order_payloads(events).first().packed_json)
+    prices = [item["price"] for item in packed["items"]]
+    assert prices[:2] == [Decimal(number) for number in sent[:2]]
+    assert list(map(float, prices[2:])) == list(map(float, sent[2:]))
+
+
+def test_json_counts_as_well_formed_up_to_the_nesting_that_spark_parses(spark):
+    nested = frame(spark, "depth int, text string", [(n, "[" * n + "]" * n) for n in (999, 1_200)])
+    assert tuples(nested.select("depth", is_json("text"))) == [(999, True), (1_200, False)]

@@ -1,8 +1,9 @@
 """64-bit SimHash fingerprints (Charikar, 2002) of word windows, in built-in functions only.
 
 Bit b of a fingerprint is set if most of the window's word hashes have it set. The 64 counters are
-kept as the bytes of eight *lanes*, so that eight additions update them all. Lanes are summed once
-for each block of ``stride`` words, and a window is a few consecutive blocks.
+packed into a few 64-bit *lanes*, so that a few additions update them all. Lanes are summed once for
+each block of ``stride`` words, with four bits to a counter. A window is a few consecutive blocks,
+whose counters are widened to bytes and added in generated code.
 """
 
 import operator
@@ -14,11 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LANES = range(8)
-_EACH_BYTE = 0x0101010101010101
+from dropmart.session import session_settings
 
-# With at most 6 blocks of 16 words, a counter and its bias stay below 128.
-_MAX_STRIDE, _MAX_BLOCKS = 16, 6
+_LANES = range(4)
+_EACH_NIBBLE, _EACH_BYTE = 0x1111111111111111, 0x0101010101010101
+
+# A block's counters must stay below 16, and a window's code short enough for the JVM to compile.
+_MAX_STRIDE, _MAX_BLOCKS = 8, 6
+
+# Lanes use the sign bit like any other, so their sums must not be checked for overflow.
+_WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 _HAMMING_BLOCKS, _BLOCK_BITS = 4, 16
 
@@ -33,7 +39,7 @@ class Shape(NamedTuple):
 def shape_for(n_words: Column) -> Column:
     """The largest :class:`Shape` of which one window fits in this many words, wherever they lie.
 
-    Its windows have about three quarters of the words, and 96 at most.
+    Its windows have about three quarters of the words, and 48 at most.
     """
     stride = F.lit(1)
     for wider in (2**power for power in range(1, _MAX_STRIDE.bit_length())):
@@ -48,40 +54,23 @@ def window_fingerprints(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     The added columns are ``stride``, ``blocks``, ``window_start`` and ``fingerprint``.
     """
     strides = sorted({shape.stride for shape in shapes})
-    summed = texts.withColumn("lanes_1", _word_lanes()).withColumn("lanes_2", _word_pair_lanes())
-    for power in range(2, strides[-1].bit_length()):
-        summed = summed.withColumn(f"lanes_{2**power}", _paired_lanes(f"lanes_{2 ** (power - 1)}"))
-    lanes = F.coalesce(*(F.when(F.col("stride") == s, F.col(f"lanes_{s}")) for s in strides))
-
     all_shapes = ", ".join(f"named_struct('stride', {s}, 'blocks', {b})" for s, b in shapes)
-    places = range(max(shape.blocks for shape in shapes))
-    zeros = _lanes("0L")
-    windows = (
-        summed.selectExpr("*", f"inline(array({all_shapes}))")
-        .select(*texts.columns, "stride", "blocks", lanes.alias("lanes"))
-        .selectExpr("*", f"explode({_numbers_below('size(lanes) - blocks + 1')}) AS first")
-        .selectExpr(
-            "*",
-            f"(63 - (blocks * stride >> 1)) * {_EACH_BYTE}L AS bias",
-            *(
-                f"coalesce(get(lanes, if({n} < blocks, first + {n}, -1)), {zeros}) AS block_{n}"
-                for n in places
-            ),
-        )
-    )
-    # The bias carries a counter into its bit 6 exactly if it holds a majority.
-    totals = (" + ".join(f"block_{n}.lane_{lane}" for n in places) for lane in _LANES)
-    majorities = (
-        f"shiftleft(shiftright(bias + {total}, 6) & {_EACH_BYTE}L, {lane})"
-        for lane, total in enumerate(totals)
-    )
-    return windows.selectExpr(
-        *texts.columns,
-        "stride",
-        "blocks",
-        "first * stride AS window_start",
-        f"coalesce({' | '.join(majorities)}, 0L) AS fingerprint",
+    own_lanes = (
+        F.coalesce(*(F.when(F.col("stride") == s, F.col(f"lane_{lane}_{s}")) for s in strides))
+        for lane in _LANES
     )
+    with session_settings(texts.sparkSession, _WRAPPING_ARITHMETIC):
+        summed = texts
+        for finer, stride in zip([None, *strides], strides):
+            summed = summed.selectExpr("*", *(_block_sums(lane, stride, finer) for lane in _LANES))
+        windows = (
+            summed.selectExpr("*", f"inline(array({all_shapes}))")
+            .withColumns({f"lane_{lane}": own for lane, own in enumerate(own_lanes)})
+            .selectExpr("*", f"explode({_starts('size(lane_0)', 'blocks', 1)}) AS first")
+        )
+        return _with_fingerprint(windows, max(shape.blocks for shape in shapes)).selectExpr(
+            *texts.columns, "stride", "blocks", "first * stride AS window_start", "fingerprint"
+        )
 
 
 def block_keys() -> Column:
@@ -109,40 +98,36 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
-def _lanes(value: str) -> str:
-    """A struct with ``value``, a template in ``{lane}``, for each lane.
-
-    No field can be null. With checks for that, the generated code of a window would be too long
-    for the JVM to compile.
-    """
-    fields = (f"'lane_{lane}', coalesce({value.format(lane=lane)}, 0L)" for lane in _LANES)
-    return f"named_struct({', '.join(fields)})"
+def _block_sums(lane: int, stride: int, finer: int | None) -> str:
+    """One lane of each block, from the words or from the blocks of a ``finer`` stride."""
+    source, count = (f"lane_{lane}_{finer}", stride // finer) if finer else ("hashes", stride)
+    parts = [f"{source}[at + {step}]" if step else f"{source}[at]" for step in range(count)]
+    if not finer:
+        parts = [f"(shiftright({part}, {lane}) & {_EACH_NIBBLE}L)" for part in parts]
+    starts = _starts(f"size({source})", count, count)
+    return f"transform({starts}, at -> {' + '.join(parts)}) AS lane_{lane}_{stride}"
 
 
-def _bits(word: str) -> str:
-    return f"(shiftright({word}, {{lane}}) & {_EACH_BYTE}L)"
-
-
-def _word_lanes() -> Column:
-    return F.expr(f"transform(hashes, word -> {_lanes(_bits('word'))})")
-
-
-def _word_pair_lanes() -> Column:
-    return _in_pairs("hashes", _lanes(f"{_bits('one')} + {_bits('other')}"))
-
-
-def _paired_lanes(finer: str) -> Column:
-    return _in_pairs(finer, _lanes("one.lane_{lane} + other.lane_{lane}"))
-
-
-def _in_pairs(array: str, combined: str) -> Column:
-    """Combine elements 0 and 1, 2 and 3 and so on, which go by the names ``one`` and ``other``."""
-    ones, others = (
-        f"slice(filter({array}, (element, at) -> at & 1 = {parity}), 1, size({array}) >> 1)"
-        for parity in (0, 1)
+def _with_fingerprint(windows: DataFrame, most_blocks: int) -> DataFrame:
+    """The bias carries a counter into its bit 6 exactly if it holds a majority."""
+    places = range(most_blocks)
+    blocks = (
+        f"coalesce(lane_{lane}[at_{n}], 0L) AS block_{n}_{lane}"
+        for n in places
+        for lane in _LANES
+    )
+    majorities = []
+    for bit in range(8):
+        half, lane = divmod(bit, len(_LANES))
+        widened = (f"(block_{n}_{lane} >> {4 * half} & {15 * _EACH_BYTE}L)" for n in places)
+        majorities.append(f"((bias + {' + '.join(widened)}) >> 6 & {_EACH_BYTE}L) << {bit}")
+    return (
+        windows.selectExpr("*", *(f"if({n} < blocks, first + {n}, -1) AS at_{n}" for n in places))
+        .selectExpr("*", f"(63 - (blocks * stride >> 1)) * {_EACH_BYTE}L AS bias", *blocks)
+        .withColumn("fingerprint", F.expr(" | ".join(f"({bits})" for bits in majorities)))
     )
-    return F.expr(f"zip_with({ones}, {others}, (one, other) -> {combined})")
 
 
-def _numbers_below(count: str) -> str:
-    return f"if(({count}) > 0, sequence(0, ({count}) - 1), array())"
+def _starts(size: str, width: int | str, step: int) -> str:
+    """Every ``step``-th place from which ``width`` elements are left."""
+    return f"if({size} >= {width}, sequence(0, {size} - {width}, {step}), array())"

@@ -33,8 +33,9 @@ def test_fingerprints_are_the_bitwise_majorities_of_their_windows(spark):
     random = Random(1)
     texts = [[random.randrange(-(2**63), 2**63) for _ in range(size)] for size in (0, 11, 12, 150)]
     texts.append([-1] * 100)
-    shapes = [Shape(2, 6), Shape(4, 3), Shape(16, 6)]
-    rows = window_fingerprints(frame(spark, "n int, hashes array<bigint>", enumerate(texts)), shapes)
+    shapes = [Shape(2, 6), Shape(4, 3), Shape(8, 6)]
+    hashed = frame(spark, "n int, hashes array<bigint>", enumerate(texts))
+    rows = window_fingerprints(hashed, shapes)
     assert tuples(rows.drop("hashes")) == [
         (number, stride, blocks, start, simhash(hashes[start : start + stride * blocks]))
         for number, hashes in enumerate(texts)
@@ -47,7 +48,7 @@ def test_fingerprints_are_the_bitwise_majorities_of_their_windows(spark):
 def test_an_item_holds_a_whole_window_wherever_it_lies(spark):
     lengths = spark.range(1, 300).select(F.col("id").cast("int"))
     for length, (stride, blocks) in lengths.select("id", shape_for(F.col("id"))).collect():
-        assert min(0.6 * length, 96) <= stride * blocks <= length - stride + 1
+        assert min(0.6 * length, 48) <= stride * blocks <= length - stride + 1
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
@@ -83,9 +84,8 @@ def test_items_of_every_length_are_found_at_every_offset(spark):
 
     listed = [(number, " ".join(item)) for number, item in enumerate(items)]
     listed += [listed[0], (20, None), (21, ""), (None, "?!"), (22, "None of these")]
-    docs, benchmark = (
-        with_clashing_columns(table) for table in (documents(spark, rows), frame(spark, ITEMS, listed))
-    )
+    docs = with_clashing_columns(documents(spark, rows))
+    benchmark = with_clashing_columns(frame(spark, ITEMS, listed))
     leaks = find_leaks(docs, benchmark, Matching(index_entries=3_000))
     assert tuples(leaks.drop("text_hash")) == expected
 

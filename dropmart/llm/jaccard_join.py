@@ -15,6 +15,7 @@ yet in their component. Each skipped pair is connected already, so the component
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +50,51 @@ class Similarity:
         return 100 * overlap.cast("bigint") >= self.percent * (size + other_size - overlap)
 
 
+class Links(NamedTuple):
+    """A join's result by *classes*, the documents with one and the same set.
+
+    Attributes:
+        members: ``doc_id`` and ``class_id``, the smallest id of its class, for each input row.
+        pairs: ``class_id``, a greater ``other_id`` and their ``similarity``, for each link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between different sets, with the same sets as :func:`similarity_components`.
+
+    A group of n near copies has up to n² / 2 links. Where groups may be large and their members
+    are all that matters, use :func:`similarity_components`, which never lists them.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        profiles = _profiles(docs, similarity, scratch)
+        sets = scratch.store(_linkable_sets(profiles))
+        postings = scratch.store(_postings(sets))
+        unconnected = sets.selectExpr("digest", "digest AS root")
+        candidates = _pairs_across(postings, unconnected, similarity, scratch)
+        pairs = _verified(candidates.union(_pivot_pairs(postings, similarity)), sets, similarity)
+
+        classes = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+        for side in ("one", "other"):
+            pairs = pairs.join(classes.toDF(f"{side}_digest", side), f"{side}_digest")
+        pairs = pairs.selectExpr(
+            "least(one, other) AS class_id", "greatest(one, other) AS other_id", "similarity"
+        )
+        members = lookup(profiles.select("doc_id", "digest"), classes, ["digest"], "left")
+        members = members.selectExpr("doc_id", "coalesce(first, doc_id) AS class_id")
+        return Links(scratch.result(members), scratch.result(pairs))
+
+
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each input row, the group of near copies that it belongs to.
 
     A text's set holds its distinct shingles, with A to Z in lower case; a text with too few words
     is one shingle. Null, empty and blank texts have the empty set and link with nothing. Repeated
     rows link with each other. Shingles are compared by 64-bit hash and sets by 128-bit digest.
+    A similarity equal to the threshold links. Long texts count whole, other columns are ignored,
+    and an empty table gives no rows.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links
     lead to, null only if all are null), ``component_size`` (in rows), ``is_first`` (true for one
@@ -62,9 +102,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with Scratch(docs.sparkSession) as scratch:
         profiles = _profiles(docs, similarity, scratch)
-        linkable = profiles.where(F.size("shared") > 0).drop(*DOCUMENT_KEY)
-        sets = scratch.store(first_per_key(linkable, ["digest"], "size"))
-        roots = _components(sets, similarity, scratch)
+        roots = _components(scratch.store(_linkable_sets(profiles)), similarity, scratch)
 
         rows = lookup(profiles.select(*DOCUMENT_KEY, "size", "digest"), roots, ["digest"], "left")
         rank = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
@@ -166,14 +204,18 @@ def _profile_blocks(
         yield pa.record_batch(profile)
 
 
+def _linkable_sets(profiles: DataFrame) -> DataFrame:
+    linkable = profiles.where(F.size("shared") > 0).drop(*DOCUMENT_KEY)
+    return first_per_key(linkable, ["digest"], "size")
+
+
 def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``digest`` and ``root`` of each set that links lead from to a set with a smaller digest."""
     postings = scratch.store(_postings(sets))
-    with_pivots = postings.where(_may_link("own", "pivot", similarity))
-    links = _verified(with_pivots.select("own.digest", "pivot.digest"), sets, similarity)
-    roots = connected_components(links).toDF("digest", "root")
+    links = _verified(_pivot_pairs(postings, similarity), sets, similarity)
+    roots = connected_components(links.drop("similarity")).toDF("digest", "root")
     bridges = _verified(_pairs_across(postings, roots, similarity, scratch), sets, similarity)
-    return connected_components(roots.union(bridges)).toDF("digest", "root")
+    return connected_components(roots.union(bridges.drop("similarity"))).toDF("digest", "root")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -200,6 +242,11 @@ def _may_link(one: str, other: str, similarity: Similarity) -> Column:
     return similarity.reached(overlap, F.col(f"{one}.size"), F.col(f"{other}.size"))
 
 
+def _pivot_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    candidates = postings.where(_may_link("own", "pivot", similarity))
+    return candidates.select("own.digest", "pivot.digest")
+
+
 def _pairs_across(
     postings: DataFrame, roots: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -240,4 +287,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
         pairs = pairs.where(F.arrays_overlap(f"one.prefix_{order}", f"other.prefix_{order}"))
     overlap = F.size(F.array_intersect("one.shared", "other.shared"))
     linked = pairs.where(similarity.reached(overlap, F.col("one.size"), F.col("other.size")))
-    return linked.select("one_digest", "other_digest")
+    share = overlap / (F.col("one.size") + F.col("other.size") - overlap)
+    return linked.select("one_digest", "other_digest", share.alias("similarity"))

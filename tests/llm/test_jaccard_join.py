@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from dropmart.llm import jaccard_join
-from dropmart.llm.jaccard_join import Similarity, similarity_components
+from dropmart.llm.jaccard_join import Similarity, similarity_components, similarity_join
 from tests.llm.corpus import documents, in_order, odd_rows, split, with_clashing_columns, words
 from tests.rows import tuples
 
@@ -64,6 +64,19 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, corpus, similar
     assert tuples(found, *columns) == compare_all_pairs(rows, similarity)
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    rows = [*dense_sets(Random(4)), (300, "a b"), (301, "B A"), (302, None), (303, "")]
+    sets = {number: frozenset(shingles(text, 1)) for number, text in rows}
+    classes = {own: number for number, own in reversed(sets.items()) if own}
+    members, pairs = similarity_join(documents(spark, rows), Similarity(1, 70))
+    assert tuples(members) == [(number, classes.get(own, number)) for number, own in sets.items()]
+    assert tuples(pairs) == sorted(
+        (*sorted((classes[a], classes[b])), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if 100 * len(a & b) >= 70 * len(a | b)
+    )
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     base = words(Random(1), 400)
     rows = [(n, " ".join([*base[:n], f"edit{n}", *base[n + 1 :]])) for n in range(400)]

@@ -53,7 +53,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     Words are runs of letters and digits, in lower case, so punctuation and spacing do not matter.
     Null and empty texts match nothing, on either side, and repeated rows count once. The columns
     are the document's key, ``item_id``, ``start`` (in words, from 0) and ``similarity``; of equally
-    good passages the first is given.
+    good passages the first is given. Long texts are searched whole, null ids are carried along,
+    other columns are ignored, and an empty table on either side gives no rows.
     """
     hashes = _word_hashes("text").alias("hashes")
     usable = F.size("hashes") >= max(matching.min_item_words, matching.shingle_words)

@@ -56,7 +56,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> Scored
 
     Tokens are the words, with A to Z in lower case, and one end token. A null or empty text is just
     the end token. Each input row is counted and scored, also if it is repeated or has a null id.
-    Without training rows the unknown word is certain, so all scores are 0.
+    Without training rows the unknown word is certain, so all scores are 0. Long texts count whole,
+    other columns are ignored, and an empty table gives no rows.
 
     The columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams, as a yardstick),

@@ -35,7 +35,8 @@ def scan_licenses(
 
     Case, punctuation, comment marks and copyright statements are ignored. Each passage counts for
     its best template only. A tie goes to the longer template, and then to the first identifier. A
-    null or empty text declares nothing, and repeated rows each get the result.
+    null or empty text declares nothing, and repeated rows each get the result. Long texts are
+    searched whole, other columns are ignored, and an empty table gives no rows.
 
     The columns are ``doc_id``, ``license`` and ``dice`` of the best match (null if there is none),
     and ``licenses``, all that were found, sorted.

@@ -67,7 +67,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     The columns are ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of the source),
     ``taken`` and ``source``. A source's taken words add up to its rounded target. Null is a source
     like any other, a null or empty text has size 0, and each of several repeated rows counts. The
-    result does not depend on the order or partitioning of the input.
+    result does not depend on the order or partitioning of the input. Long texts count whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     planned = _planned(docs.select("doc_id", "text", "source"), mix, F.col("row.source"))
     return planned.select(

@@ -117,7 +117,8 @@ def judge_documents(
     To :func:`text_statistics` this adds ``base_failed`` (too short to judge, or mostly repeats),
     ``votes``, ``quality`` (the posterior) and ``kept``. A null or empty text has no words and so
     fails. Rules abstain on texts that are too short. Every input row counts and is returned, also
-    if it is repeated or has a null id.
+    if it is repeated or has a null id. A posterior equal to ``min_probability`` is kept. Long texts
+    count whole, other columns are ignored, and an empty table gives no rows.
     """
     statistics = materialize(text_statistics(docs))
     too_short = F.col("n_words") < MIN_WORDS

@@ -125,7 +125,8 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel | None = No
     Each row's ``transcript`` is parsed by itself, so repeated rows stay and nothing is shuffled. A
     turn's text has lost its marker and its surrounding blank lines. A null, empty or blank
     transcript has no turns and renders as the empty text. Of equally probable paths, that with the
-    lower states wins. Input columns with the two new names are replaced.
+    lower states wins. Input columns with the two new names are replaced, and all others stay. Long
+    transcripts are decoded whole, and an empty table gives no rows.
     """
     rows = _with_features(transcripts.select("transcript", F.struct("*").alias("row")))
     rows = rows.withColumn("states", _viterbi(model or TranscriptModel.untrained())("features"))

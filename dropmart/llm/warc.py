@@ -82,8 +82,8 @@ def write_archives(
     The payload is the HTML in UTF-8, empty for null. A page whose payload is stored for a smaller
     id becomes a revisit record. Pages with a null id are always responses and never referred to.
     Repeated rows give repeated records. A null URL is written as ``about:blank``, and characters
-    that a URI cannot hold are percent-encoded. An empty table gives no archive. ``date`` is the
-    capture time of all records, by default now.
+    that a URI cannot hold are percent-encoded. Long pages are stored whole, other columns are
+    ignored, and an empty table gives no archive. ``date`` is the capture time, by default now.
     """
     stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(

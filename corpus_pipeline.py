@@ -3,7 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_DIR
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-returns the rows of ``docs`` that go on, with all their columns. An empty table stays empty.
+returns the rows of ``docs`` that go on, with all their columns. An empty table stays empty, and
+long texts are processed whole. A null id, language or source is a value like any other. Rows
+without words go in the first and the last stage and pass the others. Of repeated rows, the second
+stage keeps one, and the others treat all alike.
 """
 
 import sys

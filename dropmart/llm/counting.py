@@ -32,6 +32,9 @@ from dropmart.sources.folders import Scratch
 
 _WORDS_PER_SHARD = 1_000_000
 
+# Most counts are small, so an answer has a byte for each. This byte points to a list of the rest.
+_LARGE = 255
+
 
 class Block(NamedTuple):
     """Some documents, the hashes of all their words, and the bounds of each one's words."""
@@ -74,7 +77,7 @@ def read_counted(
         runs = run_bounds(numbers, batch["block"].to_numpy())
         for start, end in zip(runs, runs[1:]):
             if numbers[start] >= 0:
-                answers[numbers[start]].append(from_binary(batch["counts"][start:end], np.int64)[0])
+                answers[numbers[start]].append(_unpacked(batch[start:end]))
             else:
                 counts = [np.concatenate([np.zeros(0, np.int64), *parts]) for parts in answers]
                 yield _decoded(batch, start), counts
@@ -139,9 +142,22 @@ def _answers(blocks: DataFrame, tally: Tally, shards: int) -> DataFrame:
         by_key = np.argsort(keys)
         runs = run_bounds(keys[by_key])
         counts[by_key] = np.repeat(sums(counts[by_key], runs), np.diff(runs))
-        return questions.select(["block", "shard"]).append_column(
-            "counts", to_binary(counts, bounds)
+        is_large = counts >= _LARGE
+        large_bounds = offsets_of(sums(is_large, bounds))
+        return (
+            questions.select(["block", "shard"])
+            .append_column("small", to_binary(np.minimum(counts, _LARGE).astype(np.uint8), bounds))
+            .append_column("large", to_binary(counts[is_large], large_bounds))
         )
 
-    questions = blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary")
+    return (
+        blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
+        .groupBy("shard")
+        .applyInArrow(answer, "block long, shard long, small binary, large binary")
+    )
+
+
+def _unpacked(answers: pa.RecordBatch) -> np.ndarray:
+    counts = from_binary(answers["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(answers["large"], np.int64)[0]
+    return counts

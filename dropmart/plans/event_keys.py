@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from dropmart.functions.dates import day_of
+from dropmart.session import session_settings
 from dropmart.sources.tables import Table
 
 _DAY = "event_day"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def keys_on_days(log: Table, key: Mapping[str, Column], days: Sequence[date]) -> DataFrame:
@@ -32,8 +34,11 @@ def keys_on_days(log: Table, key: Mapping[str, Column], days: Sequence[date]) ->
     index = Table(log.spark, f"{log.path}_keys", all_keys.schema, partition_by=[_DAY])
     last_label = [".", *(commit.label for commit in index.current_commits())][-1]
     indexed_version, indexed_until = last_label.split(".")
-    if indexed_version != version:
-        index.replace(all_keys, label)
-    elif last_label != label:
-        index.append(keys_since(int(indexed_until)), label)
-    return index.read_partitions(days).drop(_DAY)
+    # Spark would list each day's folder in a task of its own.
+    listing_tasks = str(log.spark.sparkContext.defaultParallelism)
+    with session_settings(log.spark, {_LISTING_TASKS: listing_tasks}):
+        if indexed_version != version:
+            index.replace(all_keys, label)
+        elif last_label != label:
+            index.append(keys_since(int(indexed_until)), label)
+        return index.read_partitions(days).drop(_DAY)

@@ -73,8 +73,16 @@ def kpi_summary(deliveries: DataFrame) -> DataFrame:
 
 def kpi_daily(deliveries: DataFrame) -> DataFrame:
     """KPIs for each promised UTC day inside the calendar."""
-    daily = totals_by(deliveries, full_date=day_of("promised_drop_utc"))
-    return _inside_calendar(daily, deliveries).select("full_date", *kpis()).orderBy("full_date")
+    drop_day = day_of(F.coalesce("actual_drop_utc", "promised_drop_utc")).alias("drop_day")
+    events = deliveries.select(
+        day_of("promised_drop_utc").alias("full_date"), drop_day, *event_measures()
+    )
+    daily = events.groupBy("full_date").agg(F.max("drop_day").alias("drop_day"), *totals())
+    # The calendar's end comes from the one row per day, which spares a second scan of the events.
+    all_days = Window.partitionBy(F.lit(0))
+    end = F.greatest(F.min("full_date").over(all_days), F.max("drop_day").over(all_days))
+    inside = daily.withColumn("end_dt", end).where("full_date <= end_dt")
+    return inside.select("full_date", *kpis()).orderBy("full_date")
 
 
 def kpi_daily_by_hub(deliveries: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from dropmart.operators.members import COURIER, HUB, Dimension
 from dropmart.plans.refresh import ReconciliationError
 from dropmart.plans.warehouse import Warehouse
 from dropmart.sources.folders import materialize
-from dropmart.sources.inputs import read_table
 
 _KINDS = {"hub": HUB, "courier": COURIER}
 
@@ -55,8 +54,9 @@ def merge_duplicates(warehouse: Warehouse) -> DataFrame:
 
 
 def _with_survivors(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    given = read_table(warehouse.spark, warehouse.source, dimension.table)
-    members = warehouse.read(dimension.table).join(
+    table = warehouse.table(dimension.table)
+    given = table.spark.read.parquet(table.history) if table.history else table.read_commits()
+    members = table.read().join(
         given.select(dimension.key, F.lit(True).alias("is_given")), dimension.key, "left"
     )
     members = _with_fact_count(members, warehouse.read("fact_delivery"), dimension, "facts_before")

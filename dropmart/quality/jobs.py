@@ -17,8 +17,8 @@ def flag_delivery_events(
 ) -> DataFrame:
     """Store the delivery log with inconsistent events marked invalid, and list each row's flag.
 
-    The result becomes the raw log of the warehouse in ``out_dir``, whose next build then omits
-    those events.
+    The result becomes the raw log of the warehouse in ``out_dir``, whose next load then withdraws
+    the facts of those events.
     """
     log = open_warehouse(spark, data_dir, out_dir).table("raw_deliveries")
     flagged = consistency.flag_delivery_events(log.read())

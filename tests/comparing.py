@@ -43,7 +43,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 

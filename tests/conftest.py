@@ -17,8 +17,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
-            # Tests that count the rows read need the metrics of skipped stages too.
-            "spark.ui.retainedStages": "1000000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

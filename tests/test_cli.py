@@ -26,3 +26,9 @@ def test_a_job_keeps_its_tables_in_the_output_folder(spark, sample_dir, tmp_path
     main(["stage_if_absent", sample_dir, "--out-dir", str(tmp_path), "--cutoff", "2024-11-01"])
     assert "base_cost_sum" in capsys.readouterr().out
     assert Warehouse(spark, str(tmp_path)).read("stg_deliveries").count() > 0
+
+
+def test_a_warehouse_is_reported_from_its_folder_alone(spark, empty_dir, tmp_path, capsys):
+    main(["load_fact_delivery", empty_dir, "--out-dir", str(tmp_path)])
+    main(["report_warehouse", str(tmp_path), "--report", "reconcile_counts"])
+    assert "staging_rows" in capsys.readouterr().out

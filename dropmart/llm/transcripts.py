@@ -103,7 +103,8 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     lines = (
         _with_features(labelled.select("transcript", "openings"))
         .withColumn("states", F.transform("spoken", state))
-        .select("states", F.posexplode("features").alias("place", "values"))
+        # For an inner explode Spark adds a filter that parses the transcript anew for each line.
+        .select("states", F.posexplode_outer("features").alias("place", "values"))
     )
     before = F.expr(f"if(place = 0, {N_STATES}, get(states, place - 1))")
     counts = lines.groupBy(before, F.expr("states[place]"), "values").count().dropna().collect()

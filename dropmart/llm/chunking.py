@@ -1,10 +1,11 @@
 """Content-defined chunks of texts, cut by a gear rolling hash.
 
 The hash takes in each byte as ``h = (h << 1) + GEAR[byte]``, so it forgets a byte after 32 more. It
-skips white space, and is read at the end of each word. A text is cut where the hash is lower than
-at the ``radius`` word ends on either side. Unlike a bit mask with least and greatest sizes, this
-rule has no state: an insertion moves only the cuts right next to it. Chunks have more than
-``radius`` words, and about twice as many on average.
+skips white space, and is read at the end of each word. A text is cut where the hash is no higher
+than at the ``radius`` word ends on either side. Unlike a bit mask with least and greatest sizes,
+this rule has no state: an insertion moves only the cuts right next to it. Chunks have more than
+``radius`` words, and about twice as many on average. Only where a shorter phrase is said over and
+over do the hashes tie, and then each saying is a chunk.
 """
 
 from collections.abc import Iterator
@@ -39,14 +40,18 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 def chunk_documents(docs: DataFrame, radius: int) -> DataFrame:
     """Per row, its key and its chunks' ``digests``, ``starts`` and ``ends``, counted in words.
 
-    A digest is a 64-bit hash of the chunk's words. A text without words has no chunks.
+    A digest is a 64-bit hash of the chunk's words. A text without words has no chunks. Of equal
+    chunks in a row, all between the first and the last share one entry, so a phrase that is said a
+    million times takes three.
     """
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
             words = find_words(batch["text"])
-            cuts = np.union1d(_content_cuts(words, radius), words.bounds)
-            digests = sums(extend(word_hashes(words), places(cuts).view(np.uint64)), cuts)
+            hashes = word_hashes(words)
+            cuts = _chunk_bounds(_content_cuts(words, radius), hashes, words.bounds, radius)
+            digests = sums(extend(hashes, places(cuts).view(np.uint64)), cuts)
+            cuts, digests = _merge_echoes(cuts, digests, words.bounds)
             bounds = np.searchsorted(cuts, words.bounds)
             first_words = words.bounds[owners(bounds)]
             yield pa.record_batch(
@@ -84,6 +89,40 @@ def _content_cuts(words: Words, radius: int) -> np.ndarray:
     padded[slots] = gear_at_word_ends(words)
     is_lowest = np.ones(len(padded), bool)
     for step in range(1, radius + 1):
-        is_lowest[step:] &= padded[step:] < padded[:-step]
+        is_lowest[step:] &= padded[step:] <= padded[:-step]
         is_lowest[:-step] &= padded[:-step] <= padded[step:]
     return np.flatnonzero(is_lowest[slots]) + 1
+
+
+def _chunk_bounds(
+    cuts: np.ndarray, hashes: np.ndarray, text_bounds: np.ndarray, radius: int
+) -> np.ndarray:
+    """The texts' bounds and the cuts, with tied cuts continued back to their phrase's first saying.
+
+    Ties begin only once the hash has forgotten what came before, which differs from text to text.
+    """
+    is_cut = np.zeros(len(hashes) + 1, bool)
+    is_cut[cuts] = is_cut[text_bounds] = True
+    for period in range(1, radius + 1):
+        tied = cuts[:-1][np.diff(cuts) == period]
+        is_break = np.zeros_like(is_cut)
+        is_break[1:-period] = hashes[:-period] != hashes[period:]
+        is_break[text_bounds] = True
+        breaks = np.flatnonzero(is_break)
+        stretches, firsts = np.unique(np.searchsorted(breaks, tied, "right"), return_index=True)
+        for start, first in zip(breaks[stretches - 1], tied[firsts]):
+            is_cut[start + 1 : first] = False
+            is_cut[start + (first - start) % period : first : period] = True
+    return np.flatnonzero(is_cut)
+
+
+def _merge_echoes(
+    cuts: np.ndarray, digests: np.ndarray, text_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In each text's runs of equal chunks, let the second reach up to the last."""
+    is_echo = np.zeros(len(cuts), bool)
+    is_echo[1:-1] = digests[1:] == digests[:-1]
+    is_echo[np.searchsorted(cuts, text_bounds)] = False
+    stays = np.ones(len(cuts), bool)
+    stays[1:-1] = ~(is_echo[:-2] & is_echo[1:-1] & is_echo[2:])
+    return cuts[stays], digests[stays[:-1]]

@@ -30,6 +30,7 @@ def deduplicate_passages(
     Passages are equal if their words are, whatever the white space. A text that loses nothing,
     such as a null or empty one, is returned as it is. Repeated rows are one document, so neither
     loses words to the other. Null ids come last, and texts that share an id go by their hashes.
+    A long stretch of one phrase said over and over repeats itself, and stays once at most.
     Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
 
     The columns are ``doc_id``, ``text``, ``removed_words`` and ``removed``, the cut spans as

@@ -67,3 +67,23 @@ def test_an_insertion_changes_only_the_chunks_next_to_it(spark):
     assert [*starts, 2_000] == [0, *ends]
     assert min(end - start for start, end in zip(starts, ends[:-1])) > RADIUS
     assert len(digests) > 200 and 0 < len(set(digests) - set(shifted)) <= 4
+
+
+def test_a_short_phrase_said_over_and_over_is_cut_like_any_passage(spark):
+    random, texts = Random(3), []
+    for phrase in ["a", "spam", "buy now", "one two three", "north east south west"]:
+        for length in (72, 72, 600, 36):
+            stretch = (phrase.split() * length)[:length]
+            texts.append(" ".join([*words(random, 20), *stretch, *words(random, 20)]))
+    rows = list(enumerate([*texts, "echo " * 90, "echo " * 80]))
+    cleaned = tuples(deduplicate_passages(documents(spark, rows)).drop("removed"))
+    found = [(doc_id, split(text), removed) for doc_id, text, removed in cleaned]
+    assert found == words_left_by_sliding_windows(rows)
+
+
+def test_equal_chunks_in_a_row_take_few_entries_and_stay_within_their_text(spark):
+    rows = [(1, "echo " * 100_000), (2, "same"), (3, "same"), (4, "same"), (5, "same"), (6, None)]
+    chunked = chunk_documents(documents(spark, rows * 8), RADIUS)
+    (_, starts, ends), *others = tuples(chunked.select("doc_id", "starts", "ends").distinct())
+    assert [*starts, 100_000] == [0, *ends] and len(starts) < 8
+    assert others == [*((n, [0], [1]) for n in range(2, 6)), (6, [], [])]

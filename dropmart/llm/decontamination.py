@@ -1,18 +1,22 @@
 """Finding documents that contain a benchmark item, word for word or slightly changed.
 
-Documents are cut into overlapping windows sized to the items, and each window gets a SimHash. An
-item is fingerprinted at every offset, so wherever it lies in a document, one of its windows
-coincides with one of the document's. A multi-index over Hamming blocks finds every pair within the
-radius. Each such pair aligns the item with the document, and the whole item is then compared with
-the equally long passage by the exact weighted Jaccard similarity of their shingles.
+An item is compared with an equally long passage by the exact weighted Jaccard similarity of their
+shingles. To reach a similarity of t, the passage must hold at least the share t of the item's
+weight. So every shingle of every document is looked up in an index of the items, and the passages
+in which the hits weigh that much are compared. No match is lost.
 
-Only built-in functions are used, and the documents are never shuffled: the index comes to them.
+On request, SimHash picks the passages instead. Documents are then cut into overlapping windows
+sized to the items, and an item is fingerprinted at every offset, so wherever it lies in a document,
+one of its windows coincides with one of the document's. A multi-index over Hamming blocks finds
+every pair within the radius.
+
+Only built-in functions are used, and either index is broadcast to the documents.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmart.llm.documents import DOCUMENT_KEY, keyed, spread, without
@@ -24,13 +28,17 @@ from dropmart.sources.folders import Scratch
 # Long texts are fingerprinted in overlapping segments. This is a multiple of every stride.
 _SEGMENT_WORDS = 8_192
 
+# Bounds on similarity are lowered by this much, so that rounding cannot lose a match.
+_TOLERANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as an item.
 
     Attributes:
-        radius: The Hamming distance up to which a pair of windows is verified.
+        radius: If given, only passages with a window whose SimHash is within this Hamming distance
+            of the item's are compared. That finds all verbatim items but misses some edited ones.
         shingle_words: The length of the shingles that are compared. A shingle weighs its number of
             occurrences, divided by the number of items that have it, so that wording which many
             items share counts for little.
@@ -40,7 +48,7 @@ class Matching:
             applied in parts, with one pass over the documents for each.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 3
     min_similarity: float = 0.6
     min_item_words: int = 8
@@ -62,7 +70,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
         named = scratch.store(items.select("item_id", hashes).where(usable).distinct())
         named = named.withColumn("item", F.xxhash64("hashes"))
         wordings = named.select("item", "hashes").distinct()
-        passages = _candidates(spread(keyed(docs)), wordings, matching, scratch)
+        candidates = _heavy_passages if matching.radius is None else _near_passages
+        passages = candidates(spread(keyed(docs)), wordings, matching, scratch)
         best = (
             _similarities(passages, wordings, matching.shingle_words)
             .where(F.col("similarity") >= matching.min_similarity)
@@ -101,6 +110,80 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _shingle_index(wordings: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's shingles with their ``weight``, and the weight of hits ``needed`` for a match.
+
+    Wording that many items share would hit them all. So an item's lightest shared shingles, up to
+    half the weight that a match takes, are not looked up but credited to every passage.
+    """
+    in_items, weights = _item_shingles(wordings, matching.shingle_words)
+    item = Window.partitionBy("item")
+    mass = F.col("weight") * F.col("in_item")
+    least = F.sum(mass).over(item) * (matching.min_similarity - _TOLERANCE)
+    is_light = F.sum(mass).over(item.orderBy("weight", "shingle")) <= least / 2
+    credit = F.sum(F.when(F.col("credited"), mass).otherwise(0)).over(item)
+    return (
+        lookup(in_items, weights, ["shingle"])
+        .withColumn("credited", is_light & (F.col("weight") < 1))
+        .withColumn("needed", least - credit)
+        .withColumn("n_shingles", F.sum("in_item").over(item).cast("int"))
+        .where("NOT credited")
+        .select("shingle", "item", "n_shingles", "needed", "weight")
+    )
+
+
+def _hits(texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """Each entry of the index with each document and ``place`` that has its shingle."""
+    shingles = _shingles(F.col("hashes"), matching.shingle_words)
+    probes = texts.withColumn("hashes", _word_hashes("text"))
+    probes = probes.select(*DOCUMENT_KEY, F.posexplode(shingles).alias("place", "shingle"))
+    index = _shingle_index(wordings, matching)
+    index = keys_in_order(index, "entry", ["item", "shingle"], -1, scratch.store)
+    found = []
+    for first in range(0, max(index.count(), 1), matching.index_entries):
+        part = index.where(F.col("entry").between(first, first + matching.index_entries - 1))
+        hits = probes.join(F.broadcast(part), "shingle").drop("shingle", "entry")
+        found.append(scratch.store(hits.distinct()))
+    return reduce(DataFrame.union, found)
+
+
+def _heavy_passages(
+    texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch
+) -> DataFrame:
+    """Each item-sized ``passage`` whose hits weigh enough for it to match the item."""
+    place, weight = F.col("place"), F.col("weight")
+    # As a passage slides along the text, each hit enters it at one start and leaves at another.
+    enters = F.struct(F.greatest(place - F.col("n_shingles") + 1, F.lit(0)).alias("start"), weight)
+    leaves = F.struct((place + 1).alias("start"), (-weight).alias("weight"))
+    sliding = Window.partitionBy(*DOCUMENT_KEY, "item").orderBy("start")
+    stretches = scratch.store(
+        _hits(texts, wordings, matching, scratch)
+        .select(*DOCUMENT_KEY, "item", "n_shingles", "needed", F.inline(F.array(enters, leaves)))
+        .withColumns({"held": F.sum(weight).over(sliding), "end": F.lead("start").over(sliding)})
+        .where("held >= needed AND start < end")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("item", "n_shingles", "start", "end")).alias("stretches"))
+    )
+
+    def passages(stretch: Column) -> Column:
+        n_words = stretch.n_shingles + matching.shingle_words - 1
+        return F.transform(
+            F.sequence(stretch.start, stretch.end - 1),
+            lambda start: F.struct(
+                stretch.item.alias("item"),
+                start.alias("start"),
+                F.slice("hashes", start + 1, n_words).alias("passage"),
+            ),
+        )
+
+    return scratch.store(
+        lookup(texts, stretches, DOCUMENT_KEY)
+        .withColumn("hashes", _word_hashes("text"))
+        .select(*DOCUMENT_KEY, F.inline(F.flatten(F.transform("stretches", passages))))
+        .distinct()
+    )
+
+
 def _item_windows(wordings: DataFrame, shapes: list[Shape]) -> DataFrame:
     """The windows of each item's own shape at every offset, with one row per Hamming block."""
     shifted = wordings.selectExpr("*", "explode(sequence(0, shape.stride - 1)) AS shift").select(
@@ -123,7 +206,7 @@ def _item_windows(wordings: DataFrame, shapes: list[Shape]) -> DataFrame:
     )
 
 
-def _candidates(
+def _near_passages(
     texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch
 ) -> DataFrame:
     """Each item-sized ``passage`` that has a window within the radius of the item's window."""
@@ -169,9 +252,7 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
     A passage that the end of its text cuts short counts as if unknown words followed.
     """
     items = wordings.select("item", _shingles(F.col("hashes"), width).alias("item_shingles"))
-    in_items = items.select("item", F.explode("item_shingles").alias("shingle"))
-    in_items = in_items.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
-    weights = in_items.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    in_items, weights = _item_shingles(wordings, width)
     totals = in_items.join(weights, "shingle").groupBy("item")
     totals = totals.agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_total"))
 
@@ -197,6 +278,14 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
     )
 
 
+def _item_shingles(wordings: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """How often each shingle is ``in_item``, and each shingle's ``weight``."""
+    shingles = _shingles(F.col("hashes"), width)
+    in_items = wordings.select("item", F.explode(shingles).alias("shingle"))
+    in_items = in_items.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
+    return in_items, in_items.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+
+
 def _shingles(hashes: Column, width: int) -> Column:
     openers = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
     return F.transform(

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -64,7 +65,8 @@ def test_the_blocks_meet_every_fingerprint_within_the_radius(spark, radius):
         assert {key ^ flip for key in one for flip in block_flips(radius)} & set(other)
 
 
-def test_items_of_every_length_are_found_at_every_offset(spark):
+@pytest.mark.parametrize("radius", [None, 7])
+def test_items_of_every_length_are_found_at_every_offset(spark, radius):
     random = Random(2)
     template = words(random, 10)
     items = [words(random, length) for length in (8, 14, 15, 30, 31, 59, 130)]
@@ -86,7 +88,35 @@ def test_items_of_every_length_are_found_at_every_offset(spark):
     listed += [listed[0], (20, None), (21, ""), (None, "?!"), (22, "None of these")]
     docs = with_clashing_columns(documents(spark, rows))
     benchmark = with_clashing_columns(frame(spark, ITEMS, listed))
-    leaks = find_leaks(docs, benchmark, Matching(index_entries=3_000))
+    leaks = find_leaks(docs, benchmark, Matching(radius, index_entries=3_000))
+    assert tuples(leaks.drop("text_hash")) == expected
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(min_similarity=0.3, index_entries=150)])
+def test_edited_items_are_found_as_by_comparing_every_passage(spark, matching):
+    random, texts = Random(4), []
+    template = words(random, 10)
+    items = [words(random, length) for length in (8, 14, 15, 18, 22, 26, 30, 45)]
+    items += [template + words(random, length) for length in (0, 3, 12)] + [words(random, 4) * 5]
+    for item in items * 12:
+        edited = list(item)
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(2, len(edited) - 2)
+            edited[place : place + 1] = random.choice([["edited"], [], ["added", edited[place]]])
+        texts.append([*words(random, random.randrange(9)), *edited, *words(random, len(texts) % 5)])
+
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        if weighted_jaccard(text, item, []):
+            padded = text + [None] * len(item)
+            passages = (padded[start : start + len(item)] for start in range(len(text)))
+            scores = [round(weighted_jaccard(passage, item, items), 9) for passage in passages]
+            if (best := max(scores)) >= matching.min_similarity:
+                expected.append((doc_id, item_id, scores.index(best), pytest.approx(best)))
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))), matching)
+    assert len(expected) > 60
     assert tuples(leaks.drop("text_hash")) == expected
 
 

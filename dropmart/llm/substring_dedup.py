@@ -4,11 +4,22 @@ Chunks are deduplicated by digest: the first occurrence, by ``doc_id`` and posit
 later occurrences marks a repeated passage, but stops short of its ends, because the chunks there
 take in other words. So each run is widened for as long as the words agree with those around the
 first occurrences, and is cut out if it then has ``min_words``. Short common phrases stay.
+
+A first occurrence may be a mere quote from a passage that later texts share in full. So around each
+run, the windows of ``min_words`` that no first occurrence accounts for are deduplicated by digest
+too, which compares the later occurrences with each other.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropmart.llm.arrays import extend, find_words, in_blocks, owners, to_lists, word_hashes
 from dropmart.llm.chunking import chunk_documents
 from dropmart.llm.documents import DOCUMENT_KEY, WORD, boxed, keyed, spread, with_text, words_of
 from dropmart.operators.joins import lookup
@@ -21,6 +32,8 @@ RADIUS = 3
 # length is a phrase and not the middle of a passage.
 _LEAST_RUN_SHARE = 0.16
 
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 def deduplicate_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, radius: int = RADIUS
@@ -57,18 +70,24 @@ def _cleaned(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
         later = _later_chunks(scratch.store(chunk_documents(docs, radius)), scratch)
         pieces = scratch.store(_pieces_of_runs(later, _LEAST_RUN_SHARE * min_words))
         surroundings = scratch.store(_surroundings(docs, pieces, min_words))
-        runs = scratch.result(
+        runs = scratch.store(
             lookup(pieces, surroundings, ["source", "source_span"])
             .groupBy(*DOCUMENT_KEY, "run")
             .agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("pieces"))
             .groupBy(*DOCUMENT_KEY)
             .agg(F.collect_list("pieces").alias("runs"))
         )
+        widened = scratch.store(_widened(docs, runs, min_words))
+        windows = _later_chunks(widened, scratch).select(*DOCUMENT_KEY, "start", "end")
+        repeats = scratch.result(
+            windows.union(widened.select(*DOCUMENT_KEY, F.inline("passages")))
+            .groupBy(*DOCUMENT_KEY)
+            .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        )
     removed = F.col("removed")
     return (
-        lookup(spread(boxed(docs)), runs, DOCUMENT_KEY, "left")
-        .withColumn("words", F.when(F.isnotnull("runs"), words_of("row.text")))
-        .withColumn("removed", _passages(F.col("runs"), F.col("words"), min_words))
+        lookup(spread(boxed(docs)), repeats, DOCUMENT_KEY, "left")
+        .withColumn("removed", F.coalesce(removed, F.array().cast(_SPANS)))
         .select(
             "doc_id",
             "row",
@@ -97,21 +116,22 @@ def _later_chunks(chunked: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _pieces_of_runs(later: DataFrame, least_words: float) -> DataFrame:
-    """The parts of each long enough run that each come from one place of one ``source``."""
+    """The unbroken parts of each long enough run, each from one place of one ``source``."""
     in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
     size = F.col("end") - F.col("start")
-    # The number of earlier words that are not repeats is the same throughout a run.
-    chunks = later.withColumn("run", F.col("end") - F.sum(size).over(in_text))
+    origin = F.struct("source", "shift")
+    chunks = (
+        later.selectExpr("*", "first.document AS source", "first.start - start AS shift")
+        # The number of earlier words that are not repeats is the same throughout a run.
+        .withColumn("run", F.col("end") - F.sum(size).over(in_text))
+        .withColumn("jumps", origin != F.lag(origin).over(in_text))
+        .withColumn("piece", F.count_if("jumps").over(in_text))
+    )
     run_words = F.sum(size).over(Window.partitionBy(*DOCUMENT_KEY, "run"))
     return (
         chunks.withColumn("run_words", run_words)
         .where(F.col("run_words") >= least_words)
-        .groupBy(
-            *DOCUMENT_KEY,
-            "run",
-            F.col("first.document").alias("source"),
-            (F.col("first.start") - F.col("start")).alias("shift"),
-        )
+        .groupBy(*DOCUMENT_KEY, "run", "source", "shift", "piece")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("source_span", _span(F.expr("start + shift"), F.expr("end + shift")))
     )
@@ -137,8 +157,9 @@ def _surroundings(docs: DataFrame, pieces: DataFrame, margin: int) -> DataFrame:
     ).distinct()
 
 
-def _passages(runs: Column, words: Column, min_words: int) -> Column:
-    """The widened runs that are long enough, in order and with overlaps merged."""
+def _widened(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """Per document with runs: as ``passages`` those that widen far enough, and its open windows."""
+    words = F.col("words")
 
     def agreeing(context: Column, first: Column, step: int) -> Column:
         same = F.transform(
@@ -146,10 +167,59 @@ def _passages(runs: Column, words: Column, min_words: int) -> Column:
         )
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
-    def widened(run: Column) -> Column:
-        starts = F.transform(run, lambda p: p.start - agreeing(p.before, p.start - 1, -1))
-        ends = F.transform(run, lambda p: p.end + agreeing(p.after, p.end, 1))
-        return _span(F.array_min(starts), F.array_max(ends))
+    def match(piece: Column) -> Column:
+        start = piece.start - agreeing(piece.before, piece.start - 1, -1)
+        return _span(start, piece.end + agreeing(piece.after, piece.end, 1))
+
+    spans = F.transform("matches", lambda run: _span(F.array_min(run.start), F.array_max(run.end)))
+    return (
+        lookup(spread(keyed(docs)), runs, DOCUMENT_KEY)
+        .withColumn("words", words_of("text"))
+        .withColumn("matches", F.transform("runs", lambda run: F.transform(run, match)))
+        .select(
+            *DOCUMENT_KEY,
+            F.filter(spans, lambda span: span.end - span.start >= min_words).alias("passages"),
+            "text",
+            F.flatten("matches").alias("matches"),
+        )
+        .mapInArrow(
+            partial(_open_windows, width=min_words),
+            f"doc_id long, text_hash long, passages {_SPANS}, "
+            "digests array<long>, starts array<long>, ends array<long>",
+        )
+    )
+
+
+def _open_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The windows that overlap one of a text's ``matches`` and lie within none, as chunks."""
+    for batch in in_blocks(batches):
+        words = find_words(batch["text"])
+        hashes = word_hashes(words)
+        texts = pc.list_parent_indices(batch["matches"]).to_numpy()
+        first, last = words.bounds[texts], words.bounds[texts + 1] - width
+        start, end = (first + part.to_numpy() for part in batch["matches"].flatten().flatten())
+        overlap = np.maximum(start - width + 1, first), np.minimum(end, last + 1)
+        within = start, end - width + 1
+        starts = np.flatnonzero(_covered(*overlap, len(hashes)) & ~_covered(*within, len(hashes)))
+        digests = reduce(extend, (hashes[starts + step] for step in range(width)))
+        bounds = np.searchsorted(starts, words.bounds)
+        starts -= words.bounds[owners(bounds)]
+        yield (
+            batch.drop_columns(["text", "matches"])
+            .append_column("digests", to_lists(digests, bounds))
+            .append_column("starts", to_lists(starts, bounds))
+            .append_column("ends", to_lists(starts + width, bounds))
+        )
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it is in one of the ranges."""
+    opened, closed = (np.bincount(at[starts < ends], minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def _merged(spans: Column) -> Column:
+    """The spans in order and with overlaps merged."""
 
     def merge(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
@@ -158,9 +228,7 @@ def _passages(runs: Column, words: Column, min_words: int) -> Column:
             span.start <= last.end, F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined)
         ).otherwise(F.array_append(merged, span))
 
-    none = F.array().cast("array<struct<start: int, end: int>>")
-    spans = F.filter(F.transform(runs, widened), lambda span: span.end - span.start >= min_words)
-    return F.aggregate(F.sort_array(F.coalesce(spans, none)), none, merge)
+    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), merge)
 
 
 def _text_without(text: Column, spans: Column) -> Column:

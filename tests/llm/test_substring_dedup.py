@@ -59,6 +59,19 @@ def test_untouched_texts_and_the_layout_around_a_cut_stay(cleaned):
     assert (row.text, row.removed) == ("Head  line\nTail\tline", [(2, 92)])
 
 
+def test_an_earlier_quote_hides_no_part_of_a_repeated_passage(spark):
+    random, texts = Random(4), []
+    for length, quoted in [(49, 45), (51, 45), (55, 45), (60, 49), (70, 64)] * 12:
+        passage = words(random, length)
+        for part in (passage[3 : 3 + quoted], passage, passage):
+            before, after = (words(random, random.choice([0, 20])) for _ in range(2))
+            texts.append(" ".join([*before, *part, *after]))
+    rows = sorted([*enumerate(texts), *enumerate(texts[:30])])
+    cleaned = tuples(deduplicate_passages(documents(spark, rows)).drop("removed"))
+    found = [(doc_id, split(text), removed) for doc_id, text, removed in cleaned]
+    assert found == words_left_by_sliding_windows(rows)
+
+
 def test_an_insertion_changes_only_the_chunks_next_to_it(spark):
     text = words(Random(2), 2_000)
     rows = [(1, " ".join(text)), (2, " ".join([*text[:700], "inserted", *text[700:]]))]

@@ -1,20 +1,25 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only.
 
-A licence may be a whole file, a header or one line of a page, so each text is compared as a whole,
-by paragraph and by line. Sets of sizes a and b cannot reach a coefficient of t unless
-``t / (2 - t) <= a / b <= (2 - t) / t``. Each template is listed under the sizes that this allows,
-and a join on the size brings a passage only the templates that it could match.
+A licence may be a whole file, a header or one sentence of a page. So each text is cut into
+*clauses* at punctuation and line ends, and is compared as a whole, by paragraph, by line and by
+every run of consecutive clauses that is not too long for a template.
+
+Sets of sizes a and b cannot reach a coefficient of t unless they share ``t / (2 - t)`` of each, so
+``t / (2 - t) <= a / b <= (2 - t) / t``. Only texts that hold that share of some template are cut
+up. Each template is listed under the sizes that the bounds allow, and a join on the size brings a
+passage only the templates that it could match.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmart.llm.documents import DOCUMENT_KEY, keyed, spread
 from dropmart.llm.license_templates import TEMPLATES, Template
 from dropmart.operators.joins import lookup
 from dropmart.session import one_row
+from dropmart.sources.folders import materialize
 
 # Sizes are joined in classes that are about a tenth wide.
 _CLASSES_PER_E_FOLD = 10
@@ -26,6 +31,8 @@ _REWRITES = {
     "https://": "http://",
 }
 _WORD_OR_VERSION = r"\p{L}+|\d+(?:\.\d+)?"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+_CLAUSE_END = r"(?<!\d)\.|\.(?!\d)|[!?,;:|()\[\]<>\"·•–—]| - "
 
 
 def scan_licenses(
@@ -34,18 +41,21 @@ def scan_licenses(
     """For each input row, the licences that its text declares.
 
     Case, punctuation, comment marks and copyright statements are ignored. Each passage counts for
-    its best template only. A tie goes to the longer template, and then to the first identifier. A
-    null or empty text declares nothing, and repeated rows each get the result. Long texts are
-    searched whole, other columns are ignored, and an empty table gives no rows.
+    its best template only, and not at all if better matches cover it. A tie goes to the longer
+    template, and then to the first identifier. A null or empty text declares nothing, and repeated
+    rows each get the result. Long texts are searched whole, other columns are ignored, and an empty
+    table gives no rows.
 
     The columns are ``doc_id``, ``license`` and ``dice`` of the best match (null if there is none),
     and ``licenses``, all that were found, sorted.
     """
+    wordings, ratio = _wordings(docs, templates), min_dice / (2 - min_dice)
+    texts = spread(keyed(docs))
+    promising = lookup(texts, materialize(_promising(texts, wordings, ratio)), DOCUMENT_KEY)
+    longest = wordings.agg(F.max(_most_words(ratio))).first()[0] or 0
     passages = (
-        spread(keyed(docs))
-        .withColumn("paragraphs", _words_by_paragraph_and_line(F.col("text")))
-        .select(*DOCUMENT_KEY, F.posexplode(_passages(F.col("paragraphs"))).alias("place", "words"))
-        .select(*DOCUMENT_KEY, "place", _bigrams(F.col("words")).alias("bigrams"))
+        _passages(materialize(_clauses(promising)), longest)
+        .select(*DOCUMENT_KEY, "first", "last", _bigrams(F.col("words")).alias("bigrams"))
         .withColumn("size_class", _size_class(F.size("bigrams")))
     )
     size, template_size = F.size("bigrams"), F.size("template_bigrams")
@@ -54,10 +64,13 @@ def scan_licenses(
     within_bounds = 2 * F.least(size, template_size) / sizes >= min_dice
     match = F.struct((-dice).alias("negated_dice"), -template_size, "license")
     found = (
-        passages.join(F.broadcast(_template_index(docs, templates, min_dice)), "size_class")
+        passages.join(F.broadcast(_template_index(wordings, ratio)), "size_class")
         .where(F.when(within_bounds, dice >= min_dice))
-        .groupBy(*DOCUMENT_KEY, "place")
+        .groupBy(*DOCUMENT_KEY, "first", "last")
         .agg(F.min(match).alias("match"))
+        .withColumn("place", F.explode(F.sequence("first", "last")))
+        .groupBy(*DOCUMENT_KEY, "place")
+        .agg(F.min("match").alias("match"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.min("match").alias("best"), F.collect_set("match.license").alias("licenses"))
     )
@@ -69,39 +82,119 @@ def scan_licenses(
     )
 
 
-def _template_index(docs: DataFrame, templates: Sequence[Template], min_dice: float) -> DataFrame:
-    """A dozen rows per template, whatever the size of the corpus."""
+def _wordings(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     listed = F.lit([list(template) for template in templates]).cast("array<array<string>>")
     rows = one_row(docs.sparkSession, F.explode(listed).alias("template"))
-    words = F.flatten(F.flatten(_words_by_paragraph_and_line(F.col("template")[1])))
-    size, ratio = F.size("template_bigrams"), min_dice / (2 - min_dice)
+    return rows.withColumn("words", _words(_normalised(F.col("template")[1]))).select(
+        F.col("template")[0].alias("license"),
+        F.size("words").alias("template_words"),
+        _bigrams(F.col("words")).alias("template_bigrams"),
+    )
+
+
+def _template_index(wordings: DataFrame, ratio: float) -> DataFrame:
+    """A dozen rows per template, whatever the size of the corpus."""
+    size = F.size("template_bigrams")
     classes = F.sequence(_size_class(F.floor(size * ratio)), _size_class(F.ceil(size / ratio)))
+    return wordings.withColumn("size_class", F.explode(F.when(size > 0, classes)))
+
+
+def _most_words(ratio: float) -> Column:
+    return F.ceil(F.col("template_words") / ratio)
+
+
+def _promising(texts: DataFrame, wordings: DataFrame, ratio: float) -> DataFrame:
+    """The texts that hold enough of some templates: the ``shared`` bigrams and ``most_words``."""
+    index = wordings.select(
+        F.xxhash64("template_bigrams").alias("template"),
+        (F.size("template_bigrams") * ratio).alias("needed"),
+        _most_words(ratio).alias("most_words"),
+        F.explode("template_bigrams").alias("bigram"),
+    )
     return (
-        rows.select(F.col("template")[0].alias("license"), words.alias("words"))
-        .select("license", _bigrams(F.col("words")).alias("template_bigrams"))
-        .withColumn("size_class", F.explode(F.when(size > 0, classes)))
+        texts.withColumn("words", _words(_normalised(F.col("text"))))
+        .select(*DOCUMENT_KEY, F.explode(_bigrams(F.col("words"))).alias("bigram"))
+        .join(F.broadcast(index), "bigram")
+        .groupBy(*DOCUMENT_KEY, "template", "needed", "most_words")
+        .agg(F.collect_set("bigram").alias("shared"))
+        .where(F.size("shared") >= F.round("needed", 6))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"),
+            F.max("most_words").alias("most_words"),
+        )
+    )
+
+
+def _clauses(texts: DataFrame) -> DataFrame:
+    """The clauses that have words, each with the ``most_words`` of a run that it opens.
+
+    A clause that starts no shared bigram opens no run, as the run would match better without it.
+    """
+    paragraphs = F.split(_normalised(F.col("text")), _PARAGRAPH_END)
+
+    def of_line(line: Column, paragraph: Column, number: Column) -> Column:
+        return F.transform(
+            F.split(line, _CLAUSE_END),
+            lambda clause: F.struct(
+                paragraph.alias("paragraph"), number.alias("line"), _words(clause).alias("words")
+            ),
+        )
+
+    def of_paragraph(text: Column, paragraph: Column) -> Column:
+        lines = F.split(text, "\n")
+        return F.flatten(F.transform(lines, lambda line, number: of_line(line, paragraph, number)))
+
+    def placed(clause: Column, place: Column) -> Column:
+        bridge = F.xxhash64(F.element_at(clause.words, -1), F.get("clauses", place + 1).words[0])
+        bigrams = F.array_append(_bigrams(clause.words), bridge)
+        most_words = F.when(F.arrays_overlap(bigrams, "shared"), F.col("most_words"))
+        return clause.withField("place", place).withField("most_words", most_words)
+
+    clauses = F.flatten(F.transform(paragraphs, of_paragraph))
+    return (
+        texts.withColumn("clauses", F.filter(clauses, lambda clause: F.size(clause.words) > 0))
+        .select(*DOCUMENT_KEY, F.inline(F.transform("clauses", placed)))
+        .distinct()
+    )
+
+
+def _passages(clauses: DataFrame, longest: int) -> DataFrame:
+    """The ``words`` of each text, paragraph, line and run, from clause ``first`` to ``last``."""
+    levels = [[*DOCUMENT_KEY, *parts] for parts in (["paragraph", "line"], ["paragraph"], [])]
+    wholes = clauses.groupingSets(levels, *levels[0]).agg(
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("place", "words"))).words).alias("words"),
+    )
+    in_text, n_words = Window.partitionBy(*DOCUMENT_KEY), F.size("words")
+    ahead = in_text.orderBy("end").rangeBetween(0, longest)
+    limit = F.col("end") - n_words + F.col("most_words")
+    runs = (
+        clauses.withColumn("end", F.sum(n_words).over(in_text.orderBy("place")))
+        .withColumn("ahead", F.collect_list("words").over(ahead))
+        .withColumn("ends", F.collect_list("end").over(ahead))
+        .where(F.isnotnull("most_words"))
+        .select("*", F.posexplode(F.filter("ends", lambda end: end <= limit)))
+        .selectExpr(
+            *DOCUMENT_KEY,
+            "place AS first",
+            "place + pos AS last",
+            "flatten(slice(ahead, 1, pos + 1)) AS words",
+        )
     )
+    return runs.union(wholes.select(*runs.columns))
 
 
-def _words_by_paragraph_and_line(text: Column) -> Column:
+def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for pattern, replacement in _REWRITES.items():
         text = F.regexp_replace(text, pattern, replacement)
-    return F.transform(
-        F.split(text, r"\n[^\p{L}\p{N}\n]*\n"),
-        lambda paragraph: F.transform(
-            F.split(paragraph, "\n"),
-            lambda line: F.regexp_extract_all(line, F.lit(_WORD_OR_VERSION), 0),
-        ),
-    )
+    return text
 
 
-def _passages(paragraphs: Column) -> Column:
-    """The words of each line, of each paragraph of several lines, and of several paragraphs."""
-    lines = F.flatten(paragraphs)
-    longer = F.filter(paragraphs, lambda paragraph: F.size(paragraph) > 1)
-    longer = F.when(F.size(paragraphs) > 1, F.array_append(longer, lines)).otherwise(longer)
-    return F.concat(lines, F.transform(longer, lambda passage: F.flatten(passage)))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD_OR_VERSION), 0)
 
 
 def _bigrams(words: Column) -> Column:

@@ -63,6 +63,21 @@ def test_licences_are_found_in_files_headers_and_lines(spark):
     assert tuples(found.where("license IS NULL"), "licenses") == [([],)] * (len(odd_rows()) + 1)
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    body = prose(Random(8), 600)
+    notices = [
+        ("MIT", "Released under the MIT License. See LICENSE for details."),
+        ("CC-BY-4.0", "Home | About us | Licensed under CC BY 4.0 | Contact"),
+    ]
+    for name, text in TEMPLATES:
+        in_paragraphs = re.sub(r"\n(?=\d\. |THIS SOFTWARE)", "\n\n", text)
+        notices += [(name, f"\n\n{in_paragraphs}\n\n"), (name, " ".join(text.split()) + ".")]
+    rows = [(number, f"{body} {text} {body}") for number, (_, text) in enumerate(notices)]
+    found = scan_licenses(documents(spark, rows * 2))
+    expected = [(number, name, 1.0, [name]) for number, (name, _) in enumerate(notices)]
+    assert tuples(found) == sorted(expected * 2)
+
+
 def test_empty_tables_and_empty_template_lists(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert tuples(scan_licenses(documents(spark, [(1, "a b")]), [])) == [(1, None, None, [])]

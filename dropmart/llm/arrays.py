@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Working arrays take about thirty times the text, so this bounds a Python worker's memory.
 BLOCK_BYTES = 4 << 20
 
+# For work that gains nothing from seeing many texts at once.
+SMALL_BLOCK_BYTES = 1 << 20
+
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -27,12 +30,14 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BLOCK_BYTES`` of text. No text is ever split."""
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``BLOCK_BYTES`` of text, or ``most_bytes`` if less. No text is split."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         before = offsets_of(sizes + 1)
-        count = -(-before[-1] // BLOCK_BYTES)
+        count = -(-before[-1] // min(BLOCK_BYTES, most_bytes))
         cuts = np.unique(np.searchsorted(before, np.linspace(0, before[-1], count + 1)))
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

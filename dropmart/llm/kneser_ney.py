@@ -8,33 +8,45 @@
 The logarithm of this recursion telescopes into one *term* for each known n-gram and context that a
 token ends or follows. So a text's log-probability is the sum over a join of its n-grams with the
 sharded table, and no result has to find its way back to a position. A summary of fixed size keeps
-two kinds of n-gram out of the join: most of those that the model lacks, and the frequent ones,
+two kinds of n-gram out of the join: many of those that the model lacks, and the frequent ones,
 which would be hot keys and whose terms it holds itself.
+
+Nothing is pruned, so a model is larger than its training text. To save disk, its records travel in
+parcels, and the joins of a large model are made in a few *passes*, each over a share of the keys.
+An n-gram is a pair of the keys of its *context* ``h`` and its *suffix* ``h' w``.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from dropmart.llm.arrays import (
+    SMALL_BLOCK_BYTES,
+    extend,
     find_words,
+    from_binary,
     in_blocks,
     offsets_of,
     owners,
+    run_bounds,
     sums,
-    to_lists,
+    to_binary,
     word_hashes,
 )
-from dropmart.llm.ngrams import Grams, grams_by_order, with_end_tokens
+from dropmart.llm.documents import spread
+from dropmart.llm.ngrams import NO_CONTEXT, START, with_end_tokens
+from dropmart.llm.parcels import PARCELS, map_parcels, map_shards, pack, unpack
 from dropmart.operators.joins import lookup
+from dropmart.session import shuffle_partitions
 from dropmart.sources.folders import Scratch
 
 # Terms are fixed-point numbers, so that their sum does not depend on the order of adding.
@@ -44,69 +56,113 @@ _UNITS_PER_NAT = 1 << 24
 _SLOT_BITS = 20
 _FILTER_SHIFTS = (0, 6, 12)
 
+# In bytes of training text. Each pass reads the scored texts anew.
+_BYTES_PER_RANGE = 4 << 20
+_BYTES_PER_PASS = 32 << 20
+_MOST_PASSES = 3
+
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
+_Batches = Iterator[pa.RecordBatch]
+_Chunks = Iterator[np.ndarray]
+
+
+class Sharding(NamedTuple):
+    """A shard holds the keys of one pass within one range of the summary's slots."""
+
+    ranges: int
+    passes: int
+
+    def pass_of(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's pass, from bits that neither its slot nor the filter uses."""
+        return (keys >> 20 & 0xFFFF) * self.passes >> 16
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's shard."""
+        return (_slots(keys) * self.ranges >> _SLOT_BITS) * self.passes + self.pass_of(keys)
+
+    def in_pass(self, parcels: DataFrame, number: int) -> DataFrame:
+        """The parcels that belong to one pass."""
+        return parcels.where(F.col("shard") % self.passes == number)
+
 
 class KneserNeyModel(NamedTuple):
-    """``terms`` has the columns ``key``, ``term`` and ``uses`` (occurrences in training)."""
+    """The terms of all folds.
+
+    Attributes:
+        terms: Parcels of key, term, uses (occurrences in training) and, for n-grams below the
+            highest order, log-probability. The terms of equal keys add up.
+        token_terms: For each fold, the term of the empty context, which every token follows.
+    """
 
     terms: DataFrame
+    token_terms: list[int]
     order: int
+    sharding: Sharding
+
+
+class _Level(NamedTuple):
+    """Per fold, the discounts of one order, and the sums of its n-grams' counts and discounts."""
 
+    discounts: np.ndarray
+    total: np.ndarray
+    freed: np.ndarray
+    distinct: np.ndarray
 
-def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
-    """A model of the ``text`` column for each value of ``fold``, a small number from 0.
 
-    Tokens are the words, with A to Z in lower case, and an end token.
+def train(texts: DataFrame, order: int = 3, scratch: Scratch | None = None) -> KneserNeyModel:
+    """A model of the whole ``text`` column for each value of ``fold``, a small number from 0.
+
+    Tokens are the words, with A to Z in lower case, and an end token. The model lasts until
+    ``scratch`` is closed or, without one, until the application ends.
     """
-    hashes = [f"{kind}_{n}" for n in range(1, order + 1) for kind in ("key", "context")]
-    tokens = texts.select("text", "fold").mapInArrow(
-        partial(_token_rows, order=order, names=["fold", *hashes]),
-        ", ".join(f"{name} long" for name in ["fold", *hashes]),
-    )
-    with Scratch(texts.sparkSession) as scratch:
-        longest = scratch.store(tokens.groupBy("fold", *hashes).agg(F.count("*").alias("uses")))
-        by_order = (_adjusted_counts(longest, n, order) for n in range(1, order + 1))
-        grams = scratch.store(reduce(DataFrame.union, by_order))
-        grams = grams.withColumn("discount", _discount(grams, order))
-        contexts = scratch.store(
-            grams.groupBy("context").agg(
-                F.sum("adjusted").alias("total"),
-                (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-                F.when(F.max("n") == 1, 1 / (F.count("*") + 1)).alias("uniform"),
-                F.sum("uses").alias("context_uses"),
-            )
-        )
-        return KneserNeyModel(scratch.result(_terms(grams, contexts, order, scratch)), order)
+    spark = texts.sparkSession
+    keep = (scratch or Scratch(spark)).store
+    with ExitStack() as stack:
+        folders = {n: stack.enter_context(Scratch(spark)) for n in range(1, order + 1)}
+        with Scratch(spark) as text_folder:
+            texts = spread(text_folder.store(texts.select("text", "fold")))
+            sharding, counts = _sharding(texts), {}
+            for n in range(order, 0, -1):
+                counts[n] = folders[n].store(_counts(texts, n, counts.get(n + 1), sharding))
+
+        level = _level(counts[1])
+        token_terms = _units(np.log(level.freed / level.total / (level.distinct + 1)))
+        shorter = keep(map_parcels(counts[1], partial(_word_terms, level, token_terms, sharding)))
+        terms = shorter
+        for n in range(2, order + 1):
+            level, parts = _level(counts[n]), []
+            weigh = partial(_gram_terms, n < order, sharding)
+            for number in range(sharding.passes):
+                grams = map_parcels(counts[n], partial(_odds, level, n < order, sharding, number))
+                parts.append(keep(map_shards(sharding.in_pass(shorter, number), grams, weigh)))
+            shorter = reduce(DataFrame.union, parts)
+            contexts = keep(map_parcels(counts[n], partial(_context_terms, level, sharding)))
+            terms = terms.union(shorter).union(contexts)
+            folders[n].close()
+    return KneserNeyModel(terms, token_terms.tolist(), order, sharding)
 
 
 def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``log_probability`` under the model of its ``fold``.
 
-    A fold that had no training text gives every text the probability 1.
+    A fold that had no training text gives every text the probability 1. ``texts`` is evaluated
+    once for each of the model's passes.
     """
-    spark = texts.sparkSession
-    carried = texts.drop("text").schema
-    schema = StructType(carried.fields[:]).add("n_tokens", "long").add("known_sum", "long")
-    summary = spark.sparkContext.broadcast(_summary(model.terms))
-    probed = texts.mapInArrow(
-        partial(_probe, order=model.order, summary=summary),
-        schema.add("rare_keys", ArrayType(LongType())),
-    )
-    with Scratch(spark) as scratch:
-        probed = scratch.store(probed.withColumn("_row", F.monotonically_increasing_id()))
-        summary.destroy()
-        rare_sums = (
-            probed.select("_row", F.explode("rare_keys").alias("key"))
-            .join(model.terms, "key")
-            .groupBy("_row")
-            .agg(F.sum("term").alias("rare_sum"))
-        )
-        total = (F.col("known_sum") + F.zeroifnull("rare_sum")) / _UNITS_PER_NAT
+    carried = texts.drop("text").columns
+    texts = texts.withColumn("_text", F.xxhash64("text", "fold"))
+    with Scratch(texts.sparkSession) as scratch:
+        passes = range(model.sharding.passes)
+        scores, *others = (_pass_sums(texts, model, number, scratch) for number in passes)
+        for other in others:
+            more = other.groupBy("_text").agg(F.max("_sum").alias("_more"))
+            scores = lookup(scores, more, ["_text"]).withColumn("_sum", F.expr("_sum + _more"))
+            scores = scores.drop("_more")
+        token_terms = F.array(*(F.lit(term).cast("bigint") for term in model.token_terms))
+        token_term = F.zeroifnull(F.get(token_terms, F.col("fold").cast("int")))
+        total = F.col("_sum") + F.col("n_tokens") * token_term
         return scratch.result(
-            probed.join(rare_sums, "_row", "left").select(
-                *carried.names, "n_tokens", total.alias("log_probability")
-            )
+            scores.select(*carried, "n_tokens", (total / _UNITS_PER_NAT).alias("log_probability"))
         )
 
 
@@ -120,106 +176,221 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _fold_grams(batch: pa.RecordBatch, order: int) -> tuple[list[Grams], np.ndarray, np.ndarray]:
-    """The n-grams, hashed differently in each fold; each token's fold; and the texts' bounds."""
+def _sharding(texts: DataFrame) -> Sharding:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(shuffle_partitions(texts.sparkSession), size // _BYTES_PER_RANGE)
+    return Sharding(ranges, min(size // _BYTES_PER_PASS + 1, _MOST_PASSES))
+
+
+class _Grams(NamedTuple):
+    """The n-gram that ends with each token, and for each text that of n start marks."""
+
+    keys: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    paddings: np.ndarray
+
+
+def _fold_grams(batch: pa.RecordBatch, order: int) -> tuple[list[_Grams], np.ndarray]:
+    """The n-grams for n from 1 to ``order``, hashed differently in each fold; the texts' bounds."""
     words = find_words(batch["text"], lower=True)
     tokens, bounds = with_end_tokens(word_hashes(words), words.bounds)
-    folds = np.repeat(batch["fold"].to_numpy().astype(np.uint64), np.diff(bounds))
-    grams, marks = grams_by_order(tokens, bounds, order), folds << 56
-    return [Grams(keys ^ marks, contexts ^ marks) for keys, contexts in grams], folds, bounds
-
-
-def _token_rows(
-    batches: Iterator[pa.RecordBatch], order: int, names: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in in_blocks(batches):
-        grams, folds, _ = _fold_grams(batch, order)
-        columns = [folds, *(hashes for gram in grams for hashes in gram)]
-        yield pa.record_batch([column.view(np.int64) for column in columns], names)
-
-
-def _adjusted_counts(longest: DataFrame, n: int, order: int) -> DataFrame:
-    adjusted = F.sum("uses") if n == order else F.count_distinct(f"key_{n + 1}")
-    suffix = F.col(f"key_{n - 1}") if n > 1 else F.lit(0).cast("bigint")
-    return longest.groupBy(
-        "fold", F.col(f"key_{n}").alias("key"), F.col(f"context_{n}").alias("context")
-    ).agg(
-        F.lit(n).alias("n"),
-        F.max(suffix).alias("suffix"),
-        adjusted.alias("adjusted"),
-        F.sum("uses").alias("uses"),
-    )
-
-
-def _discount(grams: DataFrame, order: int) -> Column:
-    rare = grams.groupBy("fold", "n", F.least("adjusted", F.lit(5))).count().collect()
-    counted = defaultdict(dict)
-    for fold, n, adjusted, count in rare:
-        counted[fold, n][adjusted] = count
-    folds = range(max((fold for fold, _ in counted), default=0) + 1)
-    table = F.lit([[discounts(counted[fold, n + 1]) for n in range(order)] for fold in folds])
-    return table[F.col("fold")][F.col("n") - 1][F.least("adjusted", F.lit(3)) - 1]
-
-
-def _terms(grams: DataFrame, contexts: DataFrame, order: int, scratch: Scratch) -> DataFrame:
-    """A context's term assumes backing off; a known n-gram's term makes up for that."""
-    back_off = F.log(F.col("backoff") * F.coalesce("uniform", F.lit(1.0)))
-    terms = contexts.select("context", back_off, "context_uses").toDF("key", "term", "uses")
-    shorter = None
-    for n in range(1, order + 1):
-        level = lookup(grams.where(F.col("n") == n), contexts, ["context"])
-        if shorter is None:
-            level = level.withColumn("lower", F.col("uniform"))
-        else:
-            level = level.join(shorter, "suffix")
-        inherited = F.col("backoff") * F.col("lower")
-        probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + inherited
-        term = F.log(probability / inherited)
-        level = scratch.store(
-            level.select("key", term.alias("term"), "uses", probability.alias("probability"))
+    empty = extend(batch["fold"].to_numpy().astype(np.uint64), NO_CONTEXT)
+    contexts = np.repeat(empty, np.diff(bounds))
+    grams = [_Grams(extend(contexts, tokens), contexts, tokens, extend(empty, START))]
+    for _ in range(1, order):
+        keys, _, _, paddings = grams[-1]
+        contexts = np.roll(keys, 1)
+        contexts[bounds[:-1]] = paddings
+        grams.append(_Grams(extend(contexts, keys), contexts, keys, extend(paddings, paddings)))
+    return grams, bounds
+
+
+def _counts(texts: DataFrame, n: int, longer: DataFrame | None, sharding: Sharding) -> DataFrame:
+    """Each distinct n-gram's context, suffix, fold, uses and adjusted count ``a``.
+
+    The n-grams of a context lie side by side in one parcel. Single words, which all have the same
+    context, are spread over all shards instead. ``longer`` has the counts of the next order.
+    """
+
+    def homes(grams: list[np.ndarray]) -> np.ndarray:
+        return sharding.of(grams[0] if n > 1 else extend(grams[0], grams[1]))
+
+    def tally(batches: _Batches) -> _Batches:
+        for batch in in_blocks(batches, most_bytes=2 * SMALL_BLOCK_BYTES):
+            (*_, found), bounds = _fold_grams(batch, n)
+            by_key, runs = _sorted_runs(found.keys)
+            firsts = by_key[runs[:-1]]
+            folds = np.repeat(batch["fold"].to_numpy().astype(np.uint64), np.diff(bounds))
+            columns = [column[firsts] for column in (found.contexts, found.suffixes, folds)]
+            grams = _sorted(*columns, np.diff(runs))
+            shards = homes(grams) if is_highest else sharding.of(extend(grams[0], grams[1]))
+            yield pack(shards, *grams)
+
+    def add_up(tallies: np.ndarray, extensions: _Chunks) -> _Batches:
+        keys = extend(tallies[0], tallies[1])
+        by_key, runs = _sorted_runs(keys)
+        firsts, uses = by_key[runs[:-1]], sums(tallies[3][by_key], runs)
+        keys, adjusted = keys[firsts], uses if is_highest else np.zeros_like(uses)
+        for suffixes, count in extensions:
+            np.add.at(adjusted, np.searchsorted(keys, suffixes), count)
+        grams = _sorted(*tallies[:3].take(firsts, axis=1), uses, adjusted)
+        yield pack(homes(grams), *grams)
+
+    def left_extensions(grams: np.ndarray) -> pa.RecordBatch:
+        suffixes, count = np.unique(grams[1], return_counts=True)
+        return pack(sharding.of(suffixes), suffixes, count)
+
+    def gather(grams: np.ndarray, _: _Chunks) -> _Batches:
+        grams = _sorted(*grams)
+        yield pack(homes(grams), *grams)
+
+    is_highest = longer is None
+    extensions = None if is_highest else map_parcels(longer, left_extensions)
+    counts = map_shards(texts.mapInArrow(tally, PARCELS), extensions, add_up)
+    return counts if is_highest or n == 1 else map_shards(counts, None, gather)
+
+
+def _level(counts: DataFrame) -> _Level:
+    def count_counts(grams: np.ndarray) -> pa.RecordBatch:
+        _, _, folds, _, adjusted = grams.view(np.int64)
+        cells = folds * 6 + np.minimum(adjusted, 5)
+        found, total = np.bincount(cells), np.bincount(cells, adjusted).astype(np.int64)
+        return pa.record_batch({"cell": np.arange(len(found)), "grams": found, "total": total})
+
+    cells = map_parcels(counts, count_counts, "cell long, grams long, total long")
+    by_count, totals = defaultdict(Counter), Counter()
+    for cell, grams, total in cells.groupBy("cell").sum("grams", "total").collect():
+        by_count[cell // 6][cell % 6] = grams
+        totals[cell // 6] += total
+    rows = []
+    for fold in range(max(totals, default=0) + 1):
+        grams, table = by_count[fold], discounts(by_count[fold])
+        freed = sum(grams[count] * table[min(count, 3) - 1] for count in range(1, 6))
+        rows.append((table, totals[fold] or 1, freed or 1, grams.total()))
+    return _Level(*map(np.array, zip(*rows)))
+
+
+def _discounts_of(level: _Level, grams: np.ndarray) -> np.ndarray:
+    _, _, folds, _, adjusted = grams.view(np.int64)
+    return level.discounts[folds, np.minimum(adjusted, 3) - 1]
+
+
+def _word_terms(
+    level: _Level, token_terms: np.ndarray, sharding: Sharding, grams: np.ndarray
+) -> pa.RecordBatch:
+    contexts, words, folds, uses, adjusted = grams
+    odds = (adjusted - _discounts_of(level, grams)) / level.freed[folds]
+    keys, terms = extend(contexts, words), _units(np.log1p(odds * (level.distinct[folds] + 1)))
+    return pack(sharding.of(keys), keys, terms, uses, terms + token_terms[folds])
+
+
+def _context_terms(level: _Level, sharding: Sharding, grams: np.ndarray) -> pa.RecordBatch:
+    """A context's term assumes backing off."""
+    contexts, _, _, uses, adjusted = grams
+    runs = run_bounds(contexts)
+    keys = contexts[runs[:-1]]
+    terms = _units(np.log(sums(_discounts_of(level, grams), runs) / sums(adjusted, runs)))
+    return pack(sharding.of(keys), keys, terms, sums(uses, runs), np.zeros_like(terms))
+
+
+def _odds(
+    level: _Level, has_longer: bool, sharding: Sharding, number: int, grams: np.ndarray
+) -> pa.RecordBatch:
+    """For the suffixes of one pass, each n-gram's own mass over that which its context frees."""
+    runs, taken = run_bounds(grams[0]), _discounts_of(level, grams)
+    chosen = np.flatnonzero(sharding.pass_of(grams[1]) == number)
+    chosen = chosen[np.argsort(grams[1][chosen])]
+    context = owners(runs)[chosen]
+    freed = sums(taken, runs)[context]
+    backoff = freed / sums(grams[4], runs)[context] if has_longer else np.ones(len(chosen))
+    contexts, suffixes, _, uses, adjusted = grams.take(chosen, axis=1)
+    logarithms = _units(np.log([(adjusted - taken[chosen]) / freed, backoff]))
+    return pack(sharding.of(suffixes), suffixes, extend(contexts, suffixes), uses, *logarithms)
+
+
+def _gram_terms(
+    has_longer: bool, sharding: Sharding, shorter: np.ndarray, grams: _Chunks
+) -> _Batches:
+    """A known n-gram's term makes up for the backing off that its context's term assumes."""
+    known, log_probability = _sorted(shorter[0], shorter[3])
+    for chunk in grams:
+        (suffixes, keys, uses), (odds, backoff) = chunk[:3], chunk[3:].view(np.int64)
+        lower = log_probability[np.searchsorted(known, suffixes)].view(np.int64)
+        terms = _units(np.log1p(np.exp((odds - lower) / _UNITS_PER_NAT)))
+        records = _sorted(keys, terms, uses, (backoff + lower + terms) * has_longer)
+        yield pack(sharding.of(records[0]), *records)
+
+
+def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Scratch) -> DataFrame:
+    """Replace ``text`` by ``n_tokens`` and the ``_sum`` of its terms that belong to one pass."""
+    spark, sharding = texts.sparkSession, model.sharding
+    carried = texts.drop("text").schema
+    schema = StructType(carried.fields[:]).add("n_tokens", "long").add("known_sum", "long")
+    terms = sharding.in_pass(model.terms, number)
+    with Scratch(spark) as scratch:
+        summary = spark.sparkContext.broadcast(_summary(terms))
+        probed = texts.mapInArrow(
+            partial(_probe, model.order, sharding, number, summary),
+            schema.add("rare_keys", "binary"),
+        )
+        probed = scratch.store(probed.withColumn("_row", F.monotonically_increasing_id()))
+        summary.destroy()
+        asked = probed.select("_row", "rare_keys").mapInArrow(partial(_ask, sharding), PARCELS)
+        rare_sums = (
+            map_shards(terms, asked, _answer, "_row long, term long")
+            .groupBy("_row")
+            .agg(F.sum("term").alias("rare_sum"))
+        )
+        total = F.col("known_sum") + F.zeroifnull("rare_sum")
+        return results.store(
+            probed.join(rare_sums, "_row", "left").select(
+                *carried.names, "n_tokens", total.alias("_sum")
+            )
         )
-        terms = terms.union(level.drop("probability"))
-        shorter = level.selectExpr("key AS suffix", "probability AS lower")
-    units = F.round(F.col("term") * _UNITS_PER_NAT).cast("bigint")
-    return terms.groupBy("key").agg(F.sum(units).alias("term"), F.max("uses").alias("uses"))
 
 
 def _summary(terms: DataFrame) -> np.ndarray:
     """Per slot of keys: a one-word Bloom filter of them, and the most used one with its term."""
-    bits = " | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    uses = F.when(F.col("uses") > 1, F.struct("uses", "key", "term"))
-    slots = (
-        terms.groupBy(F.shiftrightunsigned("key", 64 - _SLOT_BITS).alias("slot"))
-        .agg(F.bit_or(F.expr(bits)).alias("bits"), F.max(uses).alias("hot"))
-        .select("slot", "bits", F.zeroifnull("hot.key"), F.zeroifnull("hot.term"))
-        .toArrow()
-    )
-    summary = np.zeros((1 << _SLOT_BITS, 3), np.int64)
-    summary[slots["slot"].to_numpy()] = np.stack([part.to_numpy() for part in slots.columns[1:]], 1)
-    return summary.view(np.uint64)
+
+    def summarize(records: np.ndarray, _: _Chunks) -> _Batches:
+        keys, terms, uses = _added_up(records)
+        runs = run_bounds(_slots(keys))
+        most_used = np.flatnonzero(uses == np.maximum.reduceat(uses, runs[:-1])[owners(runs)])
+        hot = most_used[np.searchsorted(most_used, runs[:-1])]
+        bits = np.bitwise_or.reduceat(_filter_bits(keys), runs[:-1])
+        yield pack(np.zeros_like(hot), bits, keys[hot], terms[hot])
+
+    summary = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+    with Scratch(terms.sparkSession) as scratch:
+        filled = scratch.store(map_shards(terms, None, summarize)).toArrow()
+    for slots in unpack(filled.to_batches()):
+        summary[_slots(slots[1])] = slots.T
+    return summary
 
 
 def _probe(
-    batches: Iterator[pa.RecordBatch], order: int, summary: Broadcast
-) -> Iterator[pa.RecordBatch]:
+    order: int, sharding: Sharding, number: int, summary: Broadcast, batches: _Batches
+) -> _Batches:
     """Per text, the sum of the terms that the summary holds and the keys to be looked up."""
-    for batch in in_blocks(batches):
-        grams, _, bounds = _fold_grams(batch, order)
+    for batch in in_blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
+        grams, bounds = _fold_grams(batch, order)
         # All other contexts are n-grams that end one token earlier, and share their keys.
-        parts = [(gram.keys, bounds) for gram in grams] + [(grams[0].contexts, bounds)]
-        parts += [(gram.contexts[bounds[:-1]], np.arange(len(bounds))) for gram in grams[1:]]
+        parts = [(gram.keys, bounds) for gram in grams]
+        parts += [(gram.paddings, np.arange(len(bounds))) for gram in grams[:-1]]
         known_sum, rare_keys, rare_texts = np.zeros(len(batch), np.uint64), [], []
-        for keys, key_bounds in parts:
-            slots = (keys >> 64 - _SLOT_BITS).view(np.int64)
-            bits, hot_keys, hot_terms = summary.value.take(slots, axis=0).T
-            wanted = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
+        for all_keys, all_bounds in parts:
+            chosen = np.flatnonzero(sharding.pass_of(all_keys) == number)
+            keys, key_bounds = all_keys[chosen], np.searchsorted(chosen, all_bounds)
+            bits, hot_keys, hot_terms = summary.value.take(_slots(keys).view(np.int64), axis=0).T
+            wanted = _filter_bits(keys)
             is_hot = hot_keys == keys
             is_rare = ~is_hot & (bits & wanted == wanted)
             known_sum += sums(hot_terms * is_hot, key_bounds)
             rare_keys.append(keys[is_rare])
             rare_texts.append(owners(key_bounds)[is_rare])
         texts = np.concatenate(rare_texts)
-        rare = to_lists(
+        rare = to_binary(
             np.concatenate(rare_keys)[np.argsort(texts, kind="stable")],
             offsets_of(np.bincount(texts, minlength=len(batch))),
         )
@@ -229,3 +400,50 @@ def _probe(
             .append_column("known_sum", pa.array(known_sum.view(np.int64)))
             .append_column("rare_keys", rare)
         )
+
+
+def _ask(sharding: Sharding, batches: _Batches) -> _Batches:
+    for batch in in_blocks(batches, "rare_keys"):
+        keys, bounds = from_binary(batch["rare_keys"], np.uint64)
+        yield pack(sharding.of(keys), keys, batch["_row"].to_numpy()[owners(bounds)])
+
+
+def _answer(records: np.ndarray, asked: _Chunks) -> _Batches:
+    known, terms, _ = _added_up(records)
+    for keys, rows in asked:
+        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found = known[places] == keys
+        rows, found_terms = rows[found].view(np.int64), terms[places[found]].view(np.int64)
+        runs = run_bounds(rows)
+        yield pa.record_batch({"_row": rows[runs[:-1]], "term": sums(found_terms, runs)})
+
+
+def _added_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of a model's shard in ascending order, with their terms and uses."""
+    keys, terms, uses = _sorted(*records[:3])
+    starts = run_bounds(keys)[:-1]
+    return keys[starts], np.add.reduceat(terms, starts), np.maximum.reduceat(uses, starts)
+
+
+def _sorted(*columns: np.ndarray) -> list[np.ndarray]:
+    """The columns in the order of the first."""
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and the bounds of the runs of equal keys in it."""
+    order = np.argsort(keys)
+    return order, run_bounds(keys[order])
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return keys >> 64 - _SLOT_BITS
+
+
+def _filter_bits(keys: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
+
+
+def _units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)

@@ -9,6 +9,7 @@ from dropmart.llm.documents import WORD, keyed, spread, without
 from dropmart.llm.kneser_ney import log_probabilities, train
 from dropmart.operators.joins import lookup
 from dropmart.operators.quantiles import exact_quantiles
+from dropmart.sources.folders import Scratch
 
 
 @dataclass(frozen=True)
@@ -23,12 +24,9 @@ class PerplexityFilter:
         min_trusted: Fewer trusted texts do not show how far a language's good texts spread. Its
             threshold is then at least Tukey's fence of the given ``reach`` over all its texts but
             those far above their median. That needs junk to be in the minority.
-        max_trusted: The model is fitted on at most this many trusted ids, those with the smallest
-            hashes. Scores and percentiles cover all documents.
     """
 
     order: int = 3
-    max_trusted: int = 4_000
     lower: int = 25
     upper: int = 75
     reach: float = 3.0
@@ -43,8 +41,9 @@ def classify_documents(
     """For each input row, its perplexity and whether it is ``kept``.
 
     ``trusted_ids`` has the ``doc_id`` of good documents among ``docs``. Texts are hashed into two
-    folds, and each is scored by a model of the other fold, so that neither a trusted text nor a
-    copy of it is scored by a model that has seen it. Copies count once in the percentiles.
+    folds, and each is scored by a model of all trusted texts of the other fold, so that neither a
+    trusted text nor a copy of it is scored by a model that has seen it. Copies count once, in the
+    models and in the percentiles.
 
     A null language is a language of its own. A null, empty or blank text has no perplexity and is
     rejected. A perplexity equal to the threshold is kept. With no trusted text at all, every text
@@ -55,20 +54,8 @@ def classify_documents(
     ``text_hash``.
     """
     texts = keyed(docs, "lang").withColumn("fold", F.pmod("text_hash", F.lit(2)))
-    sample = (
-        docs.select("doc_id")
-        .intersect(trusted_ids.select("doc_id"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_trusted)
-    )
-    training = (
-        texts.join(F.broadcast(sample), "doc_id", "left_semi")
-        .where(F.col("text").rlike(WORD))
-        .select("text", (1 - F.col("fold")).alias("fold"))
-        .distinct()
-    )
-    scores = log_probabilities(spread(texts), train(training, settings.order))
-    scores = scores.withColumn(
+    even, odd = (_fold_scores(texts, fold, trusted_ids, settings.order) for fold in (0, 1))
+    scores = even.union(odd).withColumn(
         "perplexity", F.expr("if(n_tokens > 1, exp(-log_probability / n_tokens), NULL)")
     )
     return lookup(scores, _thresholds(scores, trusted_ids, settings), ["lang"], "left").select(
@@ -89,6 +76,19 @@ def keep_good_documents(
     return without(docs, classify_documents(docs, trusted_ids, settings).where("NOT kept"))
 
 
+def _fold_scores(texts: DataFrame, fold: int, trusted_ids: DataFrame, order: int) -> DataFrame:
+    """Score one fold. Its model is then deleted, so that only one takes up disk at a time."""
+    training = (
+        texts.where((F.col("fold") != fold) & F.col("text").rlike(WORD))
+        .join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
+        .select("text", F.lit(fold).alias("fold"))
+        .distinct()
+    )
+    with Scratch(texts.sparkSession) as scratch:
+        model = train(training, order, scratch)
+        return log_probabilities(spread(texts.where(F.col("fold") == fold)), model)
+
+
 def _thresholds(scores: DataFrame, trusted_ids: DataFrame, settings: PerplexityFilter) -> DataFrame:
     def percentiles(rows: DataFrame, **percents: int) -> DataFrame:
         texts = rows.select("lang", "text_hash", "perplexity").distinct()

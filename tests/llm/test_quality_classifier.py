@@ -1,11 +1,11 @@
 from collections import Counter, defaultdict
-from math import log
+from math import exp, log
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from dropmart.llm import quality_classifier
+from dropmart.llm import kneser_ney, quality_classifier
 from dropmart.llm.kneser_ney import discounts, log_probabilities, train
 from dropmart.llm.quality_classifier import PerplexityFilter, classify_documents
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
@@ -69,6 +69,34 @@ def test_the_join_gives_the_probabilities_of_the_textbook_recursion(spark):
     assert [row[-1] for row in tuples(found)] == pytest.approx(expected, rel=1e-6)
 
 
+def test_every_trusted_text_counts_in_the_model(spark):
+    random = Random(11)
+    texts = [" ".join(words(random, 6)) for _ in range(6_000)]
+    trusted = spark.range(5_500).toDF("doc_id")
+    verdicts = classify_documents(documents(spark, enumerate(texts)), trusted)
+    _, hashes, found = zip(*tuples(verdicts, "doc_id", "text_hash", "perplexity"))
+
+    folded = [(text, text_hash % 2) for text, text_hash in zip(texts, hashes)]
+    plain = [PlainKneserNey({t for t, fold in folded[:5_500] if fold != own}) for own in (0, 1)]
+    logs = [[log(plain[fold].probability(gram)) for gram in trigrams(t)] for t, fold in folded]
+    assert found == pytest.approx([exp(-sum(each) / len(each)) for each in logs], rel=1e-6)
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    random = Random(12)
+    rows = [(n, prose(random, 400), n % 2) for n in range(200)]
+    probes = rows[140:] + rows[140:145] + [(200, None, 0), (201, "", 1), (202, "untrained", 2)]
+    schema = "number int, text string, fold int"
+    training, probes = frame(spark, schema, rows[:150]), frame(spark, schema, probes)
+    at_once = train(training)
+    monkeypatch.setattr(kneser_ney, "_BYTES_PER_PASS", 1_000)
+    in_passes = train(training)
+    assert (at_once.sharding.passes, in_passes.sharding.passes) == (1, 3)
+    expected = tuples(log_probabilities(probes, at_once))
+    assert tuples(log_probabilities(probes, in_passes)) == expected
+    assert expected[-1] == (202, 2, 2, 0.0)
+
+
 def test_junk_goes_and_clean_documents_of_every_language_stay(spark):
     random = Random(6)
     rows = [(n, prose(random, 300), "en") for n in range(120)]

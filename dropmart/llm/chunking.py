@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from dropmart.llm.arrays import (
     GOLDEN,
+    SMALL_BLOCK_BYTES,
     Words,
     extend,
     find_words,
@@ -46,7 +47,7 @@ def chunk_documents(docs: DataFrame, radius: int) -> DataFrame:
     """
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches):
+        for batch in in_blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
             words = find_words(batch["text"])
             hashes = word_hashes(words)
             cuts = _chunk_bounds(_content_cuts(words, radius), hashes, words.bounds, radius)

@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropmart.llm.arrays import extend, find_words, in_blocks, owners, to_lists, word_hashes
+from dropmart.llm.arrays import (
+    SMALL_BLOCK_BYTES,
+    extend,
+    find_words,
+    in_blocks,
+    owners,
+    to_lists,
+    word_hashes,
+)
 from dropmart.llm.chunking import chunk_documents
 from dropmart.llm.documents import DOCUMENT_KEY, WORD, boxed, keyed, spread, with_text, words_of
 from dropmart.operators.joins import lookup
@@ -86,7 +94,7 @@ def _cleaned(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
         )
     removed = F.col("removed")
     return (
-        lookup(spread(boxed(docs)), repeats, DOCUMENT_KEY, "left")
+        lookup(boxed(docs), _hashed(repeats), DOCUMENT_KEY, "left")
         .withColumn("removed", F.coalesce(removed, F.array().cast(_SPANS)))
         .select(
             "doc_id",
@@ -102,6 +110,11 @@ def _cleaned(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
     )
 
 
+def _hashed(spans: DataFrame) -> DataFrame:
+    """Let texts stream past a partition's spans; a merge join would hold the texts to sort them."""
+    return spans.hint("shuffle_hash")
+
+
 def _later_chunks(chunked: DataFrame, scratch: Scratch) -> DataFrame:
     """Each chunk whose digest occurs earlier, with the ``first`` occurrence."""
     digests = chunked.select(F.explode("digests").alias("digest"))
@@ -142,7 +155,7 @@ def _surroundings(docs: DataFrame, pieces: DataFrame, margin: int) -> DataFrame:
 
     Each span is fetched once, however many documents repeat it.
     """
-    wanted = pieces.groupBy("source").agg(F.collect_set("source_span").alias("spans"))
+    wanted = _hashed(pieces.groupBy("source").agg(F.collect_set("source_span").alias("spans")))
     sources = keyed(docs).withColumn("source", F.struct(*DOCUMENT_KEY)).join(wanted, "source")
     spans = sources.withColumn("words", words_of("text")).select(
         "source", "words", F.explode("spans").alias("source_span")
@@ -192,7 +205,7 @@ def _widened(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
 
 def _open_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The windows that overlap one of a text's ``matches`` and lie within none, as chunks."""
-    for batch in in_blocks(batches):
+    for batch in in_blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         words = find_words(batch["text"])
         hashes = word_hashes(words)
         texts = pc.list_parent_indices(batch["matches"]).to_numpy()

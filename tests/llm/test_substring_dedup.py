@@ -4,6 +4,7 @@ import pytest
 
 from dropmart.llm.chunking import chunk_documents
 from dropmart.llm.substring_dedup import MIN_WORDS, RADIUS, deduplicate_passages
+from dropmart.session import session_settings
 from tests.llm.corpus import documents, odd_rows, split, with_clashing_columns, words
 from tests.rows import tuples
 
@@ -59,6 +60,14 @@ def test_untouched_texts_and_the_layout_around_a_cut_stay(cleaned):
     assert (row.text, row.removed) == ("Head  line\nTail\tline", [(2, 92)])
 
 
+def test_texts_are_not_held_for_sorting_when_their_spans_are_too_many_to_broadcast(spark):
+    text = " ".join(words(Random(1), 80))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = deduplicate_passages(documents(spark, [(1, text), (2, text)]))
+        assert "Sort" not in cleaned._jdf.queryExecution().executedPlan().toString()
+        assert tuples(cleaned, "doc_id", "text") == [(1, text), (2, "")]
+
+
 def test_an_earlier_quote_hides_no_part_of_a_repeated_passage(spark):
     random, texts = Random(4), []
     for length, quoted in [(49, 45), (51, 45), (55, 45), (60, 49), (70, 64)] * 12:

@@ -91,7 +91,7 @@ class KneserNeyModel(NamedTuple):
 
     Attributes:
         terms: Parcels of key, term, uses (occurrences in training) and, for n-grams below the
-            highest order, log-probability. The terms of equal keys add up.
+            highest order, probability as a float. The terms of equal keys add up.
         token_terms: For each fold, the term of the empty context, which every token follows.
     """
 
@@ -127,8 +127,8 @@ def train(texts: DataFrame, order: int = 3, scratch: Scratch | None = None) -> K
                 counts[n] = folders[n].store(_counts(texts, n, counts.get(n + 1), sharding))
 
         level = _level(counts[1])
-        token_terms = _units(np.log(level.freed / level.total / (level.distinct + 1)))
-        shorter = keep(map_parcels(counts[1], partial(_word_terms, level, token_terms, sharding)))
+        unknown = level.freed / level.total / (level.distinct + 1)
+        shorter = keep(map_parcels(counts[1], partial(_word_terms, level, unknown, sharding)))
         terms = shorter
         for n in range(2, order + 1):
             level, parts = _level(counts[n]), []
@@ -140,7 +140,7 @@ def train(texts: DataFrame, order: int = 3, scratch: Scratch | None = None) -> K
             contexts = keep(map_parcels(counts[n], partial(_context_terms, level, sharding)))
             terms = terms.union(shorter).union(contexts)
             folders[n].close()
-    return KneserNeyModel(terms, token_terms.tolist(), order, sharding)
+    return KneserNeyModel(terms, _units(np.log(unknown)).tolist(), order, sharding)
 
 
 def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -277,12 +277,13 @@ def _discounts_of(level: _Level, grams: np.ndarray) -> np.ndarray:
 
 
 def _word_terms(
-    level: _Level, token_terms: np.ndarray, sharding: Sharding, grams: np.ndarray
+    level: _Level, unknown: np.ndarray, sharding: Sharding, grams: np.ndarray
 ) -> pa.RecordBatch:
+    """A word's term lifts it above the probability of an ``unknown`` word of its fold."""
     contexts, words, folds, uses, adjusted = grams
     odds = (adjusted - _discounts_of(level, grams)) / level.freed[folds]
-    keys, terms = extend(contexts, words), _units(np.log1p(odds * (level.distinct[folds] + 1)))
-    return pack(sharding.of(keys), keys, terms, uses, terms + token_terms[folds])
+    keys, gain = extend(contexts, words), 1 + odds * (level.distinct[folds] + 1)
+    return pack(sharding.of(keys), keys, _units(np.log(gain)), uses, unknown[folds] * gain)
 
 
 def _context_terms(level: _Level, sharding: Sharding, grams: np.ndarray) -> pa.RecordBatch:
@@ -303,22 +304,22 @@ def _odds(
     chosen = chosen[np.argsort(grams[1][chosen])]
     context = owners(runs)[chosen]
     freed = sums(taken, runs)[context]
-    backoff = freed / sums(grams[4], runs)[context] if has_longer else np.ones(len(chosen))
+    backoff = freed / sums(grams[4], runs)[context] if has_longer else np.zeros(len(chosen))
     contexts, suffixes, _, uses, adjusted = grams.take(chosen, axis=1)
-    logarithms = _units(np.log([(adjusted - taken[chosen]) / freed, backoff]))
-    return pack(sharding.of(suffixes), suffixes, extend(contexts, suffixes), uses, *logarithms)
+    odds = (adjusted - taken[chosen]) / freed
+    return pack(sharding.of(suffixes), suffixes, extend(contexts, suffixes), uses, odds, backoff)
 
 
 def _gram_terms(
     has_longer: bool, sharding: Sharding, shorter: np.ndarray, grams: _Chunks
 ) -> _Batches:
     """A known n-gram's term makes up for the backing off that its context's term assumes."""
-    known, log_probability = _sorted(shorter[0], shorter[3])
+    known, probabilities = _sorted(shorter[0], shorter[3])
     for chunk in grams:
-        (suffixes, keys, uses), (odds, backoff) = chunk[:3], chunk[3:].view(np.int64)
-        lower = log_probability[np.searchsorted(known, suffixes)].view(np.int64)
-        terms = _units(np.log1p(np.exp((odds - lower) / _UNITS_PER_NAT)))
-        records = _sorted(keys, terms, uses, (backoff + lower + terms) * has_longer)
+        (suffixes, keys, uses), (odds, backoff) = chunk[:3], chunk[3:].view(np.float64)
+        lower = probabilities[np.searchsorted(known, suffixes)].view(np.float64)
+        gain = 1 + odds / lower
+        records = _sorted(keys, _units(np.log(gain)), uses, backoff * lower * gain)
         yield pack(sharding.of(records[0]), *records)
 
 

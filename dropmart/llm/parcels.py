@@ -1,4 +1,4 @@
-"""Shuffling very many small records of 64-bit integers.
+"""Shuffling very many small records of 64-bit values.
 
 A Spark row for each record would take several times the time and disk. So the records that a task
 has for one *shard* travel together, as one compressed *parcel*. Functions get records as an array

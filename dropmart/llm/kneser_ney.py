@@ -20,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +47,6 @@ from dropmart.llm.documents import spread
 from dropmart.llm.ngrams import NO_CONTEXT, START, with_end_tokens
 from dropmart.llm.parcels import PARCELS, map_parcels, map_shards, pack, unpack
 from dropmart.operators.joins import lookup
-from dropmart.session import shuffle_partitions
 from dropmart.sources.folders import Scratch
 
 # Terms are fixed-point numbers, so that their sum does not depend on the order of adding.
@@ -57,9 +57,14 @@ _SLOT_BITS = 20
 _FILTER_SHIFTS = (0, 6, 12)
 
 # In bytes of training text. Each pass reads the scored texts anew.
-_BYTES_PER_RANGE = 4 << 20
+_BYTES_PER_PARCEL = 32 << 10
+_MOST_BYTES_PER_SHARD = 4 << 20
 _BYTES_PER_PASS = 32 << 20
 _MOST_PASSES = 3
+_FEWEST_RANGES = 3
+
+# The terms found for so many neighbouring texts travel back together.
+_TEXTS_PER_SHARD = 4096
 
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -177,9 +182,14 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
 
 
 def _sharding(texts: DataFrame) -> Sharding:
+    """Every shard sends a parcel to every other, so their number is the root of that of parcels.
+
+    There are more only where a shard would otherwise outgrow a task's memory.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(shuffle_partitions(texts.sparkSession), size // _BYTES_PER_RANGE)
-    return Sharding(ranges, min(size // _BYTES_PER_PASS + 1, _MOST_PASSES))
+    shards = max(isqrt(size // _BYTES_PER_PARCEL), size // _MOST_BYTES_PER_SHARD)
+    passes = min(size // _BYTES_PER_PASS + 1, _MOST_PASSES)
+    return Sharding(max(shards // passes, _FEWEST_RANGES), passes)
 
 
 class _Grams(NamedTuple):
@@ -338,11 +348,8 @@ def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Sc
         probed = scratch.store(probed.withColumn("_row", F.monotonically_increasing_id()))
         summary.destroy()
         asked = probed.select("_row", "rare_keys").mapInArrow(partial(_ask, sharding), PARCELS)
-        rare_sums = (
-            map_shards(terms, asked, _answer, "_row long, term long")
-            .groupBy("_row")
-            .agg(F.sum("term").alias("rare_sum"))
-        )
+        answers = map_shards(terms, asked, _answer)
+        rare_sums = map_shards(answers, None, _sum_by_text, "_row long, rare_sum long")
         total = F.col("known_sum") + F.zeroifnull("rare_sum")
         return results.store(
             probed.join(rare_sums, "_row", "left").select(
@@ -416,7 +423,15 @@ def _answer(records: np.ndarray, asked: _Chunks) -> _Batches:
         found = known[places] == keys
         rows, found_terms = rows[found].view(np.int64), terms[places[found]].view(np.int64)
         runs = run_bounds(rows)
-        yield pa.record_batch({"_row": rows[runs[:-1]], "term": sums(found_terms, runs)})
+        rows = rows[runs[:-1]]
+        yield pack(rows // _TEXTS_PER_SHARD, rows, sums(found_terms, runs))
+
+
+def _sum_by_text(answers: np.ndarray, _: _Chunks) -> _Batches:
+    """One row for each text, however many of the model's shards have answered it."""
+    rows, terms = _sorted(*answers.view(np.int64))
+    runs = run_bounds(rows)
+    yield pa.record_batch({"_row": rows[runs[:-1]], "rare_sum": sums(terms, runs)})
 
 
 def _added_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

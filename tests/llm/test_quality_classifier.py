@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropmart.llm import kneser_ney, quality_classifier
 from dropmart.llm.kneser_ney import discounts, log_probabilities, train
 from dropmart.llm.quality_classifier import PerplexityFilter, classify_documents
+from dropmart.session import session_settings
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
 from tests.rows import frame, tuples
 
@@ -97,6 +98,33 @@ def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     assert expected[-1] == (202, 2, 2, 0.0)
 
 
+def test_more_shuffle_partitions_do_not_cut_a_model_into_more_parcels(spark):
+    random = Random(13)
+    texts = frame(spark, "text string, fold int", [(prose(random, 400), 0) for _ in range(40)])
+    parcels = []
+    for partitions in ("3", "40"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            parcels.append(train(texts, order=2).terms.count())
+    assert parcels[0] == parcels[1]
+
+
+def test_scoring_makes_no_row_for_each_pair_of_text_and_shard(spark, monkeypatch):
+    random = Random(14)
+    rows = [(n, " ".join(words(random, 200)), 0) for n in range(1_000)]
+    texts = frame(spark, "number int, text string, fold int", rows).coalesce(2)
+    monkeypatch.setattr(kneser_ney, "_sharding", lambda _: kneser_ney.Sharding(12, 1))
+    model, map_shards, made = train(texts, order=2), kneser_ney.map_shards, []
+
+    def counted(*arguments):
+        result = map_shards(*arguments)
+        made.append(result.count())
+        return result
+
+    monkeypatch.setattr(kneser_ney, "map_shards", counted)
+    assert log_probabilities(texts, model).count() == len(rows)
+    assert 0 < min(made) and max(made) <= len(rows)
+
+
 def test_junk_goes_and_clean_documents_of_every_language_stay(spark):
     random = Random(6)
     rows = [(n, prose(random, 300), "en") for n in range(120)]

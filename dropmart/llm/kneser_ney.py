@@ -13,12 +13,13 @@ which would be hot keys and whose terms it holds itself.
 
 Nothing is pruned, so a model is larger than its training text. To save disk, its records travel in
 parcels, and the joins of a large model are made in a few *passes*, each over a share of the keys.
+In training, an n-gram's pass is that of its last word but one, which it shares with its suffix and
+with all n-grams of its context. So a pass needs no counts but its own, and deletes them once used.
 An n-gram is a pair of the keys of its *context* ``h`` and its *suffix* ``h' w``.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
 from functools import partial, reduce
 from math import isqrt
 from typing import NamedTuple
@@ -55,6 +56,7 @@ _UNITS_PER_NAT = 1 << 24
 # The summary has this many slots of 24 bytes, whatever the size of the model.
 _SLOT_BITS = 20
 _FILTER_SHIFTS = (0, 6, 12)
+_SUMMARY_SHARD = -1
 
 # In bytes of training text. Each pass reads the scored texts anew.
 _BYTES_PER_PARCEL = 32 << 10
@@ -73,30 +75,41 @@ _Chunks = Iterator[np.ndarray]
 
 
 class Sharding(NamedTuple):
-    """A shard holds the keys of one pass within one range of the summary's slots."""
+    """The keys in ascending order are cut into passes, and those of a pass into ranges of slots.
+
+    Each range is a shard, so records that are sorted by key are also sorted by shard.
+    """
 
     ranges: int
     passes: int
 
     def pass_of(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's pass, from bits that neither its slot nor the filter uses."""
-        return (keys >> 20 & 0xFFFF) * self.passes >> 16
+        """Each key's pass."""
+        return (keys >> 32) * self.passes >> 32
+
+    def slot_of(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's slot in the summary of its pass."""
+        return (self._places(keys) & (1 << _SLOT_BITS) - 1).view(np.int64)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Each key's shard."""
-        return (_slots(keys) * self.ranges >> _SLOT_BITS) * self.passes + self.pass_of(keys)
+        return self._places(keys) * self.ranges >> _SLOT_BITS
 
     def in_pass(self, parcels: DataFrame, number: int) -> DataFrame:
         """The parcels that belong to one pass."""
-        return parcels.where(F.col("shard") % self.passes == number)
+        first = number * self.ranges
+        return parcels.where(F.col("shard").between(first, first + self.ranges - 1))
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 32) * self.passes >> 32 - _SLOT_BITS
 
 
 class KneserNeyModel(NamedTuple):
     """The terms of all folds.
 
     Attributes:
-        terms: Parcels of key, term, uses (occurrences in training) and, for n-grams below the
-            highest order, probability as a float. The terms of equal keys add up.
+        terms: Parcels of key, term, uses (occurrences in training) and, for single words,
+            probability as a float. The terms of equal keys add up.
         token_terms: For each fold, the term of the empty context, which every token follows.
     """
 
@@ -123,28 +136,27 @@ def train(texts: DataFrame, order: int = 3, scratch: Scratch | None = None) -> K
     """
     spark = texts.sparkSession
     keep = (scratch or Scratch(spark)).store
-    with ExitStack() as stack:
-        folders = {n: stack.enter_context(Scratch(spark)) for n in range(1, order + 1)}
+    with Scratch(spark) as count_folder:
         with Scratch(spark) as text_folder:
             texts = spread(text_folder.store(texts.select("text", "fold")))
-            sharding, counts = _sharding(texts), {}
+            sharding, counts, levels, whole = _sharding(texts), {}, {}, None
             for n in range(order, 0, -1):
-                counts[n] = folders[n].store(_counts(texts, n, counts.get(n + 1), sharding))
-
-        level = _level(counts[1])
-        unknown = level.freed / level.total / (level.distinct + 1)
-        shorter = keep(map_parcels(counts[1], partial(_word_terms, level, unknown, sharding)))
-        terms = shorter
-        for n in range(2, order + 1):
-            level, parts = _level(counts[n]), []
-            weigh = partial(_gram_terms, n < order, sharding)
-            for number in range(sharding.passes):
-                grams = map_parcels(counts[n], partial(_odds, level, n < order, sharding, number))
-                parts.append(keep(map_shards(sharding.in_pass(shorter, number), grams, weigh)))
-            shorter = reduce(DataFrame.union, parts)
-            contexts = keep(map_parcels(counts[n], partial(_context_terms, level, sharding)))
-            terms = terms.union(shorter).union(contexts)
-            folders[n].close()
+                counts[n] = _counts(texts, n, whole, sharding, count_folder)
+                whole = reduce(DataFrame.union, counts[n])
+                levels[n] = _level(whole)
+
+        unknown = levels[1].freed / levels[1].total / (levels[1].distinct + 1)
+        terms = words = keep(map_parcels(whole, partial(_word_terms, levels[1], unknown, sharding)))
+        for number in range(sharding.passes):
+            with Scratch(spark) as pass_folder:
+                shorter = words
+                for n in range(2, order + 1):
+                    found = _terms(counts[n][number], shorter, levels[n], n, order, sharding)
+                    if n < order:
+                        shorter = pass_folder.store(found)
+                    else:
+                        terms = terms.union(keep(found))
+                    count_folder.drop_part(counts[n][number])
     return KneserNeyModel(terms, _units(np.log(unknown)).tolist(), order, sharding)
 
 
@@ -216,49 +228,63 @@ def _fold_grams(batch: pa.RecordBatch, order: int) -> tuple[list[_Grams], np.nda
     return grams, bounds
 
 
-def _counts(texts: DataFrame, n: int, longer: DataFrame | None, sharding: Sharding) -> DataFrame:
+def _counts(
+    texts: DataFrame, n: int, longer: DataFrame | None, sharding: Sharding, folder: Scratch
+) -> list[DataFrame]:
     """Each distinct n-gram's context, suffix, fold, uses and adjusted count ``a``.
 
-    The n-grams of a context lie side by side in one parcel. Single words, which all have the same
-    context, are spread over all shards instead. ``longer`` has the counts of the next order.
+    Each pass has a table, where the n-grams of a context lie side by side in one parcel, that of
+    their *home* shard. Single words, which all have the same context, are spread over all shards
+    instead. ``longer`` has the counts of the next order.
     """
 
-    def homes(grams: list[np.ndarray]) -> np.ndarray:
-        return sharding.of(grams[0] if n > 1 else extend(grams[0], grams[1]))
+    def homes(grams: list[_Grams], chosen: np.ndarray) -> np.ndarray:
+        if n == 1:
+            return sharding.of(grams[0].keys[chosen])
+        ranges = sharding.of(grams[-1].contexts[chosen]) % sharding.ranges
+        return sharding.pass_of(grams[1].contexts[chosen]) * sharding.ranges + ranges
 
     def tally(batches: _Batches) -> _Batches:
         for batch in in_blocks(batches, most_bytes=2 * SMALL_BLOCK_BYTES):
-            (*_, found), bounds = _fold_grams(batch, n)
-            by_key, runs = _sorted_runs(found.keys)
+            grams, bounds = _fold_grams(batch, n)
+            keys, contexts, suffixes, _ = grams[-1]
+            by_key, runs = _sorted_runs(keys)
             firsts = by_key[runs[:-1]]
+            contexts, firsts, uses = _sorted(contexts[firsts], firsts, np.diff(runs))
             folds = np.repeat(batch["fold"].to_numpy().astype(np.uint64), np.diff(bounds))
-            columns = [column[firsts] for column in (found.contexts, found.suffixes, folds)]
-            grams = _sorted(*columns, np.diff(runs))
-            shards = homes(grams) if is_highest else sharding.of(extend(grams[0], grams[1]))
-            yield pack(shards, *grams)
+            home = homes(grams, firsts)
+            shards = home if counted_at_home else sharding.of(keys[firsts])
+            yield pack(shards, contexts, suffixes[firsts], folds[firsts], home, uses)
 
     def add_up(tallies: np.ndarray, extensions: _Chunks) -> _Batches:
         keys = extend(tallies[0], tallies[1])
         by_key, runs = _sorted_runs(keys)
-        firsts, uses = by_key[runs[:-1]], sums(tallies[3][by_key], runs)
+        firsts, uses = by_key[runs[:-1]], sums(tallies[4][by_key], runs)
         keys, adjusted = keys[firsts], uses if is_highest else np.zeros_like(uses)
         for suffixes, count in extensions:
             np.add.at(adjusted, np.searchsorted(keys, suffixes), count)
-        grams = _sorted(*tallies[:3].take(firsts, axis=1), uses, adjusted)
-        yield pack(homes(grams), *grams)
+        contexts, firsts, uses, adjusted = _sorted(tallies[0][firsts], firsts, uses, adjusted)
+        suffixes, folds, home = tallies[1:4].take(firsts, axis=1)
+        grams = contexts, suffixes, folds, uses, adjusted
+        yield pack(home, *grams) if counted_at_home else pack(home, *grams, home)
 
     def left_extensions(grams: np.ndarray) -> pa.RecordBatch:
         suffixes, count = np.unique(grams[1], return_counts=True)
         return pack(sharding.of(suffixes), suffixes, count)
 
     def gather(grams: np.ndarray, _: _Chunks) -> _Batches:
-        grams = _sorted(*grams)
-        yield pack(homes(grams), *grams)
+        *columns, home = _sorted(*grams)
+        yield pack(home, *columns)
 
     is_highest = longer is None
+    counted_at_home = is_highest or n == 1
     extensions = None if is_highest else map_parcels(longer, left_extensions)
     counts = map_shards(texts.mapInArrow(tally, PARCELS), extensions, add_up)
-    return counts if is_highest or n == 1 else map_shards(counts, None, gather)
+    with Scratch(texts.sparkSession) as scratch:
+        if not counted_at_home:
+            # Storing the counts frees the files of one shuffle before the next one begins.
+            counts = map_shards(scratch.store(counts), None, gather)
+        return folder.store_parts(counts, F.expr(f"shard div {sharding.ranges}"), sharding.passes)
 
 
 def _level(counts: DataFrame) -> _Level:
@@ -296,6 +322,17 @@ def _word_terms(
     return pack(sharding.of(keys), keys, _units(np.log(gain)), uses, unknown[folds] * gain)
 
 
+def _terms(
+    counts: DataFrame, shorter: DataFrame, level: _Level, n: int, order: int, sharding: Sharding
+) -> DataFrame:
+    """One pass's terms of the orders from 2 to ``n``, given its ``shorter`` ones or the words'."""
+    odds = map_parcels(counts, partial(_odds, level, n < order, sharding))
+    # A pass has only its share of each shard's keys, so it takes several shards as one.
+    sides = (side.withColumn("shard", F.col("shard") % sharding.ranges) for side in (shorter, odds))
+    grams = map_shards(*sides, partial(_gram_terms, n > 2, sharding))
+    return grams.union(map_parcels(counts, partial(_context_terms, level, sharding)))
+
+
 def _context_terms(level: _Level, sharding: Sharding, grams: np.ndarray) -> pa.RecordBatch:
     """A context's term assumes backing off."""
     contexts, _, _, uses, adjusted = grams
@@ -305,26 +342,28 @@ def _context_terms(level: _Level, sharding: Sharding, grams: np.ndarray) -> pa.R
     return pack(sharding.of(keys), keys, terms, sums(uses, runs), np.zeros_like(terms))
 
 
-def _odds(
-    level: _Level, has_longer: bool, sharding: Sharding, number: int, grams: np.ndarray
-) -> pa.RecordBatch:
-    """For the suffixes of one pass, each n-gram's own mass over that which its context frees."""
-    runs, taken = run_bounds(grams[0]), _discounts_of(level, grams)
-    chosen = np.flatnonzero(sharding.pass_of(grams[1]) == number)
-    chosen = chosen[np.argsort(grams[1][chosen])]
-    context = owners(runs)[chosen]
+def _odds(level: _Level, has_longer: bool, sharding: Sharding, grams: np.ndarray) -> pa.RecordBatch:
+    """For the shard of its suffix, each n-gram's own mass over that which its context frees."""
+    contexts, suffixes, _, uses, adjusted = grams
+    runs, taken = run_bounds(contexts), _discounts_of(level, grams)
+    context = owners(runs)
     freed = sums(taken, runs)[context]
-    backoff = freed / sums(grams[4], runs)[context] if has_longer else np.zeros(len(chosen))
-    contexts, suffixes, _, uses, adjusted = grams.take(chosen, axis=1)
-    odds = (adjusted - taken[chosen]) / freed
-    return pack(sharding.of(suffixes), suffixes, extend(contexts, suffixes), uses, odds, backoff)
+    backoff = freed / sums(adjusted, runs)[context] if has_longer else np.zeros(len(freed))
+    odds = (adjusted - taken) / freed
+    records = _sorted(suffixes, extend(contexts, suffixes), uses, odds, backoff)
+    return pack(sharding.of(records[0]), *records)
 
 
 def _gram_terms(
-    has_longer: bool, sharding: Sharding, shorter: np.ndarray, grams: _Chunks
+    hands_on: bool, sharding: Sharding, shorter: np.ndarray, grams: _Chunks
 ) -> _Batches:
-    """A known n-gram's term makes up for the backing off that its context's term assumes."""
-    known, probabilities = _sorted(shorter[0], shorter[3])
+    """A known n-gram's term makes up for the backing off that its context's term assumes.
+
+    If it ``hands_on`` the shorter terms, they go without their probabilities, now of no more use.
+    """
+    known, terms, uses, probabilities = _sorted(*shorter)
+    if hands_on:
+        yield pack(sharding.of(known), known, terms, uses, np.zeros_like(known))
     for chunk in grams:
         (suffixes, keys, uses), (odds, backoff) = chunk[:3], chunk[3:].view(np.float64)
         lower = probabilities[np.searchsorted(known, suffixes)].view(np.float64)
@@ -340,7 +379,8 @@ def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Sc
     schema = StructType(carried.fields[:]).add("n_tokens", "long").add("known_sum", "long")
     terms = sharding.in_pass(model.terms, number)
     with Scratch(spark) as scratch:
-        summary = spark.sparkContext.broadcast(_summary(terms))
+        merged = scratch.store(map_shards(terms, None, partial(_merge, sharding)))
+        summary = spark.sparkContext.broadcast(_summary(merged, sharding))
         probed = texts.mapInArrow(
             partial(_probe, model.order, sharding, number, summary),
             schema.add("rare_keys", "binary"),
@@ -348,7 +388,7 @@ def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Sc
         probed = scratch.store(probed.withColumn("_row", F.monotonically_increasing_id()))
         summary.destroy()
         asked = probed.select("_row", "rare_keys").mapInArrow(partial(_ask, sharding), PARCELS)
-        answers = map_shards(terms, asked, _answer)
+        answers = map_shards(sharding.in_pass(merged, number), asked, _answer)
         rare_sums = map_shards(answers, None, _sum_by_text, "_row long, rare_sum long")
         total = F.col("known_sum") + F.zeroifnull("rare_sum")
         return results.store(
@@ -358,22 +398,26 @@ def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Sc
         )
 
 
-def _summary(terms: DataFrame) -> np.ndarray:
-    """Per slot of keys: a one-word Bloom filter of them, and the most used one with its term."""
+def _merge(sharding: Sharding, records: np.ndarray, _: _Chunks) -> _Batches:
+    """A shard's distinct keys in ascending order with their terms, and its slots of the summary."""
+    keys, terms, uses = _sorted(*records[:3])
+    starts = run_bounds(keys)[:-1]
+    keys, terms = keys[starts], np.add.reduceat(terms, starts)
+    yield pack(sharding.of(keys), keys, terms)
+
+    uses, runs = np.maximum.reduceat(uses, starts), run_bounds(sharding.slot_of(keys))
+    most_used = np.flatnonzero(uses == np.maximum.reduceat(uses, runs[:-1])[owners(runs)])
+    hot = most_used[np.searchsorted(most_used, runs[:-1])]
+    bits = np.bitwise_or.reduceat(_filter_bits(keys), runs[:-1])
+    yield pack(np.full_like(hot, _SUMMARY_SHARD), bits, keys[hot], terms[hot])
 
-    def summarize(records: np.ndarray, _: _Chunks) -> _Batches:
-        keys, terms, uses = _added_up(records)
-        runs = run_bounds(_slots(keys))
-        most_used = np.flatnonzero(uses == np.maximum.reduceat(uses, runs[:-1])[owners(runs)])
-        hot = most_used[np.searchsorted(most_used, runs[:-1])]
-        bits = np.bitwise_or.reduceat(_filter_bits(keys), runs[:-1])
-        yield pack(np.zeros_like(hot), bits, keys[hot], terms[hot])
 
+def _summary(merged: DataFrame, sharding: Sharding) -> np.ndarray:
+    """Per slot of keys: a one-word Bloom filter of them, and the most used one with its term."""
     summary = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
-    with Scratch(terms.sparkSession) as scratch:
-        filled = scratch.store(map_shards(terms, None, summarize)).toArrow()
+    filled = merged.where(F.col("shard") == _SUMMARY_SHARD).toArrow()
     for slots in unpack(filled.to_batches()):
-        summary[_slots(slots[1])] = slots.T
+        summary[sharding.slot_of(slots[1])] = slots.T
     return summary
 
 
@@ -390,7 +434,7 @@ def _probe(
         for all_keys, all_bounds in parts:
             chosen = np.flatnonzero(sharding.pass_of(all_keys) == number)
             keys, key_bounds = all_keys[chosen], np.searchsorted(chosen, all_bounds)
-            bits, hot_keys, hot_terms = summary.value.take(_slots(keys).view(np.int64), axis=0).T
+            bits, hot_keys, hot_terms = summary.value.take(sharding.slot_of(keys), axis=0).T
             wanted = _filter_bits(keys)
             is_hot = hot_keys == keys
             is_rare = ~is_hot & (bits & wanted == wanted)
@@ -417,7 +461,7 @@ def _ask(sharding: Sharding, batches: _Batches) -> _Batches:
 
 
 def _answer(records: np.ndarray, asked: _Chunks) -> _Batches:
-    known, terms, _ = _added_up(records)
+    known, terms = records
     for keys, rows in asked:
         places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         found = known[places] == keys
@@ -434,13 +478,6 @@ def _sum_by_text(answers: np.ndarray, _: _Chunks) -> _Batches:
     yield pa.record_batch({"_row": rows[runs[:-1]], "rare_sum": sums(terms, runs)})
 
 
-def _added_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys of a model's shard in ascending order, with their terms and uses."""
-    keys, terms, uses = _sorted(*records[:3])
-    starts = run_bounds(keys)[:-1]
-    return keys[starts], np.add.reduceat(terms, starts), np.maximum.reduceat(uses, starts)
-
-
 def _sorted(*columns: np.ndarray) -> list[np.ndarray]:
     """The columns in the order of the first."""
     order = np.argsort(columns[0])
@@ -453,10 +490,6 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, run_bounds(keys[order])
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys >> 64 - _SLOT_BITS
-
-
 def _filter_bits(keys: np.ndarray) -> np.ndarray:
     return reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
 

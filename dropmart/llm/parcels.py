@@ -23,16 +23,23 @@ _RECORDS_PER_CHUNK = 250_000
 
 
 def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each of the records' shards. Columns that are small or sorted shrink."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds = run_bounds(shards[order])
-    values = np.stack([column.view(np.uint64)[order] for column in columns])
-    byte_planes = values.view(np.uint8).reshape(len(columns), len(order), 8).swapaxes(1, 2)
-    data = [zstandard.compress(byte_planes[..., a:b].tobytes(), 1) for a, b in pairwise(bounds)]
+    """A parcel for each of the records' shards. Columns that are small or sorted shrink.
+
+    A parcel says how many bytes each column needs, and then has a *plane* for each of them: that
+    byte of all records.
+    """
+    if (shards[1:] < shards[:-1]).any():
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+        shards, columns = shards[order], (column[order] for column in columns)
+    needed = [_needed_planes(column) for column in columns]
+    header = bytes(map(len, needed))
+    planes = np.stack([plane for column in needed for plane in column])
+    bounds, compress = run_bounds(shards), zstandard.ZstdCompressor(1).compress
+    data = [header + compress(planes[:, a:b].ravel()) for a, b in pairwise(bounds)]
     return pa.record_batch(
         {
-            "shard": shards[order[bounds[:-1]]].astype(np.int64),
-            "width": np.full(len(data), len(columns)),
+            "shard": shards[bounds[:-1]].astype(np.int64),
+            "width": np.full(len(data), len(header)),
             "data": pa.array(data, pa.binary()),
         }
     )
@@ -40,11 +47,16 @@ def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The records of each parcel, in the order in which they were packed."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for width, data in zip(batch["width"].to_pylist(), batch["data"]):
-            planes = np.frombuffer(zstandard.decompress(data.as_py()), np.uint8)
-            planes = planes.reshape(width, 8, -1).swapaxes(0, 1)
-            yield np.stack(planes, axis=2).view(np.uint64)[..., 0]
+        for width, parcel in zip(batch["width"].to_pylist(), batch["data"]):
+            data = parcel.as_buffer()
+            places = [(column, byte) for column in range(width) for byte in range(data[column])]
+            planes = np.frombuffer(decompress(data[width:]), np.uint8).reshape(len(places), -1)
+            values = np.zeros((width, planes.shape[1], 8), np.uint8)
+            for (column, byte), plane in zip(places, planes):
+                values[column, :, byte] = plane
+            yield values.view(np.uint64)[..., 0]
 
 
 def map_parcels(
@@ -88,6 +100,13 @@ def map_shards(
     )
 
 
+def _needed_planes(column: np.ndarray) -> np.ndarray:
+    """A view of the column's planes, without the high ones that are zero throughout."""
+    values = np.ascontiguousarray(column).view(np.uint64)
+    count = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return values.view(np.uint8).reshape(-1, 8).T[:count]
+
+
 def _chunks(parcels: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, count = [], 0
     for records in parcels:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropmart.llm import kneser_ney, quality_classifier
 from dropmart.llm.kneser_ney import discounts, log_probabilities, train
+from dropmart.llm.parcels import unpack
 from dropmart.llm.quality_classifier import PerplexityFilter, classify_documents
 from dropmart.session import session_settings
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
@@ -125,6 +126,14 @@ def test_scoring_makes_no_row_for_each_pair_of_text_and_shard(spark, monkeypatch
     assert 0 < min(made) and max(made) <= len(rows)
 
 
+def test_a_finished_model_stores_no_probabilities_but_those_of_single_words(spark):
+    random = Random(15)
+    texts = [prose(random, 400) for _ in range(40)]
+    model = train(frame(spark, "text string, fold int", [(text, 0) for text in texts]))
+    stored = sum((records[3] != 0).sum() for records in unpack(model.terms.toArrow().to_batches()))
+    assert stored == len({gram[-1] for text in texts for gram in trigrams(text)})
+
+
 def test_junk_goes_and_clean_documents_of_every_language_stay(spark):
     random = Random(6)
     rows = [(n, prose(random, 300), "en") for n in range(120)]

@@ -20,7 +20,7 @@ An n-gram is a pair of the keys of its *context* ``h`` and its *suffix* ``h' w``
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from math import isqrt
 from typing import NamedTuple
 
@@ -380,7 +380,7 @@ def _pass_sums(texts: DataFrame, model: KneserNeyModel, number: int, results: Sc
     terms = sharding.in_pass(model.terms, number)
     with Scratch(spark) as scratch:
         merged = scratch.store(map_shards(terms, None, partial(_merge, sharding)))
-        summary = spark.sparkContext.broadcast(_summary(merged, sharding))
+        summary = spark.sparkContext.broadcast(_Summary(merged, sharding))
         probed = texts.mapInArrow(
             partial(_probe, model.order, sharding, number, summary),
             schema.add("rare_keys", "binary"),
@@ -412,13 +412,24 @@ def _merge(sharding: Sharding, records: np.ndarray, _: _Chunks) -> _Batches:
     yield pack(np.full_like(hot, _SUMMARY_SHARD), bits, keys[hot], terms[hot])
 
 
-def _summary(merged: DataFrame, sharding: Sharding) -> np.ndarray:
-    """Per slot of keys: a one-word Bloom filter of them, and the most used one with its term."""
-    summary = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
-    filled = merged.where(F.col("shard") == _SUMMARY_SHARD).toArrow()
-    for slots in unpack(filled.to_batches()):
-        summary[sharding.slot_of(slots[1])] = slots.T
-    return summary
+class _Summary:
+    """A pass's summary. It travels in its parcels, which only the workers unpack, once each."""
+
+    def __init__(self, merged: DataFrame, sharding: Sharding) -> None:
+        self._parcels = merged.where(F.col("shard") == _SUMMARY_SHARD).toArrow().to_batches()
+        self._sharding = sharding
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        for filled in unpack(self._parcels):
+            slots[self._sharding.slot_of(filled[1])] = filled.T
+        del self._parcels
+        return slots
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's slot: a one-word Bloom filter of its keys, the most used one and its term."""
+        return self._slots.take(self._sharding.slot_of(keys), axis=0).T
 
 
 def _probe(
@@ -434,7 +445,7 @@ def _probe(
         for all_keys, all_bounds in parts:
             chosen = np.flatnonzero(sharding.pass_of(all_keys) == number)
             keys, key_bounds = all_keys[chosen], np.searchsorted(chosen, all_bounds)
-            bits, hot_keys, hot_terms = summary.value.take(sharding.slot_of(keys), axis=0).T
+            bits, hot_keys, hot_terms = summary.value.of(keys)
             wanted = _filter_bits(keys)
             is_hot = hot_keys == keys
             is_rare = ~is_hot & (bits & wanted == wanted)

@@ -90,23 +90,34 @@ def _fold_scores(texts: DataFrame, fold: int, trusted_ids: DataFrame, order: int
 
 
 def _thresholds(scores: DataFrame, trusted_ids: DataFrame, settings: PerplexityFilter) -> DataFrame:
-    def percentiles(rows: DataFrame, **percents: int) -> DataFrame:
-        texts = rows.select("lang", "text_hash", "perplexity").distinct()
-        return exact_quantiles(texts, ["lang"], "perplexity", percents)
+    """Each language's ``threshold``.
+
+    Percentiles read their input twice and build on one another. So each step is stored, or else
+    its plan would repeat all earlier ones, and so would every query on the verdicts.
+    """
+
+    def texts_of(rows: DataFrame) -> DataFrame:
+        texts = rows.select("lang", "text_hash", "perplexity").dropna(subset=["perplexity"])
+        return scratch.store(texts.distinct())
+
+    def percentiles(texts: DataFrame, **percents: int) -> DataFrame:
+        return scratch.store(exact_quantiles(texts, ["lang"], "perplexity", percents))
 
-    # An outlier is over twice as far above the median as the best texts are below it.
-    ordinary = lookup(scores, percentiles(scores, best=5, median=50), ["lang"]).where(
-        "perplexity <= median * pow(median / best, 2)"
-    )
-    trusted = scores.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
     middle, width = {"low": settings.lower, "high": settings.upper}, F.col("high") / F.col("low")
-    fences = percentiles(ordinary, **middle).select(
-        "lang", (F.col("high") * F.pow(width, settings.reach)).alias("fence")
-    )
-    limits = percentiles(trusted, **middle, top=settings.trusted_kept).select(
-        "lang", "value_count", (F.col("top") * F.pow(width, settings.margin)).alias("limit")
-    )
-    too_few = F.zeroifnull("value_count") < settings.min_trusted
-    return lookup(fences, limits, ["lang"], "left").select(
-        "lang", F.greatest("limit", F.when(too_few, F.col("fence"))).alias("threshold")
-    )
+    with Scratch(scores.sparkSession) as scratch:
+        trusted = texts_of(scores.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"))
+        good = percentiles(trusted, **middle, top=settings.trusted_kept)
+        limits = good.select("lang", (F.col("top") * F.pow(width, settings.margin)).alias("limit"))
+
+        enough = good.where(F.col("value_count") >= settings.min_trusted).select("lang")
+        others = texts_of(lookup(scores, enough, ["lang"], "left_anti"))
+        if not others.isEmpty():
+            # An outlier is over twice as far above the median as the best texts are below it.
+            ordinary = lookup(others, percentiles(others, best=5, median=50), ["lang"]).where(
+                "perplexity <= median * pow(median / best, 2)"
+            )
+            fences = percentiles(scratch.store(ordinary), **middle).select(
+                "lang", F.col("high") * F.pow(width, settings.reach)
+            )
+            limits = limits.union(fences)
+        return scratch.result(limits.groupBy("lang").agg(F.max("limit").alias("threshold")))

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from math import exp, log
 from random import Random
@@ -126,6 +127,20 @@ def test_scoring_makes_no_row_for_each_pair_of_text_and_shard(spark, monkeypatch
     assert 0 < min(made) and max(made) <= len(rows)
 
 
+def test_scoring_does_not_unpack_the_summary_in_the_calling_process(spark):
+    texts = frame(spark, "text string, fold int", [("a b c", 0), ("b c d", 0)])
+    model = train(texts, order=1)
+    expected = tuples(log_probabilities(texts, model))
+    tracemalloc.start()
+    try:
+        scores = log_probabilities(texts, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tuples(scores) == expected
+    assert peak < 4 << 20
+
+
 def test_a_finished_model_stores_no_probabilities_but_those_of_single_words(spark):
     random = Random(15)
     texts = [prose(random, 400) for _ in range(40)]
@@ -190,3 +205,25 @@ def test_no_amount_of_junk_moves_the_threshold_of_trusted_texts(spark):
         for part in (scores.where("doc_id < 100"), scores)
     )
     assert flooded == clean
+
+
+def test_a_query_on_the_verdicts_does_not_work_out_the_thresholds_again(spark, capsys):
+    docs = documents(spark, [(n, f"a b {n}") for n in range(8)])
+    classify_documents(docs, docs, PerplexityFilter(order=1, min_trusted=1)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 3 and "Aggregate" not in plan
+
+
+def test_only_languages_with_too_few_trusted_texts_get_a_fence(spark):
+    n_trusted = {"en": 20, "de": 19, None: 0}
+    rows = [
+        (100 * number + n, lang, n, 100.0 + n, n < count)
+        for number, (lang, count) in enumerate(n_trusted.items())
+        for n in range(100)
+    ]
+    schema = "doc_id bigint, lang string, text_hash bigint, perplexity double, good boolean"
+    scores = frame(spark, schema, 2 * rows + [(300, "de", 100, None, True)])
+    trusted = scores.where("good")
+    found = quality_classifier._thresholds(scores.drop("good"), trusted, PerplexityFilter())
+    limit, fence = 119 * (114 / 104) ** 2, 174 * (174 / 124) ** 3
+    assert dict(tuples(found)) == pytest.approx({"en": limit, "de": fence, None: fence})

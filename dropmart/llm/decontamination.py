@@ -15,6 +15,7 @@ Only built-in functions are used, and either index is broadcast to the documents
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ class Matching:
     index_entries: int = 2_000_000
 
 
+class _Benchmark(NamedTuple):
+    """The distinct items, stored so that no query's plan has to derive them again.
+
+    Attributes:
+        wordings: Each ``item`` with the ``hashes`` of its words.
+        shingles: How often each ``shingle`` is ``in_item``, and the shingle's ``weight``.
+    """
+
+    wordings: DataFrame
+    shingles: DataFrame
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best matching passage for each document and ``item_id`` that have one.
 
@@ -69,11 +82,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     with Scratch(docs.sparkSession) as scratch:
         named = scratch.store(items.select("item_id", hashes).where(usable).distinct())
         named = named.withColumn("item", F.xxhash64("hashes"))
-        wordings = named.select("item", "hashes").distinct()
+        wordings = scratch.store(named.select("item", "hashes").distinct())
+        shingles = scratch.store(_item_shingles(wordings, matching.shingle_words))
+        benchmark = _Benchmark(wordings, shingles)
         candidates = _heavy_passages if matching.radius is None else _near_passages
-        passages = candidates(spread(keyed(docs)), wordings, matching, scratch)
+        passages = candidates(spread(keyed(docs)), benchmark, matching, scratch)
         best = (
-            _similarities(passages, wordings, matching.shingle_words)
+            _similarities(passages, benchmark, matching.shingle_words)
             .where(F.col("similarity") >= matching.min_similarity)
             .groupBy(*DOCUMENT_KEY, "item")
             .agg(
@@ -110,21 +125,19 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingle_index(wordings: DataFrame, matching: Matching) -> DataFrame:
+def _shingle_index(in_items: DataFrame, matching: Matching) -> DataFrame:
     """Each item's shingles with their ``weight``, and the weight of hits ``needed`` for a match.
 
     Wording that many items share would hit them all. So an item's lightest shared shingles, up to
     half the weight that a match takes, are not looked up but credited to every passage.
     """
-    in_items, weights = _item_shingles(wordings, matching.shingle_words)
     item = Window.partitionBy("item")
     mass = F.col("weight") * F.col("in_item")
     least = F.sum(mass).over(item) * (matching.min_similarity - _TOLERANCE)
     is_light = F.sum(mass).over(item.orderBy("weight", "shingle")) <= least / 2
     credit = F.sum(F.when(F.col("credited"), mass).otherwise(0)).over(item)
     return (
-        lookup(in_items, weights, ["shingle"])
-        .withColumn("credited", is_light & (F.col("weight") < 1))
+        in_items.withColumn("credited", is_light & (F.col("weight") < 1))
         .withColumn("needed", least - credit)
         .withColumn("n_shingles", F.sum("in_item").over(item).cast("int"))
         .where("NOT credited")
@@ -132,12 +145,12 @@ def _shingle_index(wordings: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _hits(texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+def _hits(texts: DataFrame, in_items: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
     """Each entry of the index with each document and ``place`` that has its shingle."""
     shingles = _shingles(F.col("hashes"), matching.shingle_words)
     probes = texts.withColumn("hashes", _word_hashes("text"))
     probes = probes.select(*DOCUMENT_KEY, F.posexplode(shingles).alias("place", "shingle"))
-    index = _shingle_index(wordings, matching)
+    index = _shingle_index(in_items, matching)
     index = keys_in_order(index, "entry", ["item", "shingle"], -1, scratch.store)
     found = []
     for first in range(0, max(index.count(), 1), matching.index_entries):
@@ -148,7 +161,7 @@ def _hits(texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Sc
 
 
 def _heavy_passages(
-    texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch
+    texts: DataFrame, benchmark: _Benchmark, matching: Matching, scratch: Scratch
 ) -> DataFrame:
     """Each item-sized ``passage`` whose hits weigh enough for it to match the item."""
     place, weight = F.col("place"), F.col("weight")
@@ -157,7 +170,7 @@ def _heavy_passages(
     leaves = F.struct((place + 1).alias("start"), (-weight).alias("weight"))
     sliding = Window.partitionBy(*DOCUMENT_KEY, "item").orderBy("start")
     stretches = scratch.store(
-        _hits(texts, wordings, matching, scratch)
+        _hits(texts, benchmark.shingles, matching, scratch)
         .select(*DOCUMENT_KEY, "item", "n_shingles", "needed", F.inline(F.array(enters, leaves)))
         .withColumns({"held": F.sum(weight).over(sliding), "end": F.lead("start").over(sliding)})
         .where("held >= needed AND start < end")
@@ -207,10 +220,10 @@ def _item_windows(wordings: DataFrame, shapes: list[Shape]) -> DataFrame:
 
 
 def _near_passages(
-    texts: DataFrame, wordings: DataFrame, matching: Matching, scratch: Scratch
+    texts: DataFrame, benchmark: _Benchmark, matching: Matching, scratch: Scratch
 ) -> DataFrame:
     """Each item-sized ``passage`` that has a window within the radius of the item's window."""
-    wordings = wordings.withColumn("shape", shape_for(F.size("hashes")))
+    wordings = benchmark.wordings.withColumn("shape", shape_for(F.size("hashes")))
     in_use = wordings.groupBy("shape").agg(F.max(F.size("hashes"))).collect()
     shapes = sorted(Shape(*shape) for shape, _ in in_use) or [Shape(1, 1)]
     longest = max((size for _, size in in_use), default=0)
@@ -246,14 +259,15 @@ def _near_passages(
     return reduce(DataFrame.union, found).distinct()
 
 
-def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataFrame:
+def _similarities(passages: DataFrame, benchmark: _Benchmark, width: int) -> DataFrame:
     """The sum of the lesser weights of the two sides' shingles over that of the greater ones.
 
     A passage that the end of its text cuts short counts as if unknown words followed.
     """
+    wordings, in_items = benchmark
     items = wordings.select("item", _shingles(F.col("hashes"), width).alias("item_shingles"))
-    in_items, weights = _item_shingles(wordings, width)
-    totals = in_items.join(weights, "shingle").groupBy("item")
+    weights = in_items.select("shingle", "weight").distinct()
+    totals = in_items.groupBy("item")
     totals = totals.agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_total"))
 
     pair = [*DOCUMENT_KEY, "item", "start", "missing"]
@@ -270,7 +284,7 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
     common = F.sum(weight * F.least("count", F.zeroifnull("in_item")))
     return (
         in_passages.join(weights, "shingle", "left")
-        .join(in_items, ["item", "shingle"], "left")
+        .join(in_items.drop("weight"), ["item", "shingle"], "left")
         .groupBy(*pair)
         .agg(common.alias("common"), F.sum(weight * F.col("count")).alias("total"))
         .join(totals, "item")
@@ -278,12 +292,13 @@ def _similarities(passages: DataFrame, wordings: DataFrame, width: int) -> DataF
     )
 
 
-def _item_shingles(wordings: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def _item_shingles(wordings: DataFrame, width: int) -> DataFrame:
     """How often each shingle is ``in_item``, and each shingle's ``weight``."""
     shingles = _shingles(F.col("hashes"), width)
     in_items = wordings.select("item", F.explode(shingles).alias("shingle"))
     in_items = in_items.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
-    return in_items, in_items.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    weights = in_items.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    return lookup(in_items, weights, ["shingle"])
 
 
 def _shingles(hashes: Column, width: int) -> Column:

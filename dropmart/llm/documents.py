@@ -48,11 +48,16 @@ def with_text(row: Column, text: Column, docs: DataFrame) -> Column:
     return row.withField("n_chars", F.length(text).try_cast(docs.schema["n_chars"].dataType))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether an input is, by Spark's estimate, too small for its splits to occupy all cores."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < rows.sparkSession.sparkContext.defaultParallelism * _BYTES_WORTH_SPREADING
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for its file splits to occupy all cores."""
+    """Deal out a small input to all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * _BYTES_WORTH_SPREADING else rows
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 def _key_columns() -> list[Column]:

@@ -19,7 +19,7 @@ An n-gram is a pair of the keys of its *context* ``h`` and its *suffix* ``h' w``
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property, partial, reduce
 from math import isqrt
 from typing import NamedTuple
@@ -138,13 +138,13 @@ def train(texts: DataFrame, order: int = 3, scratch: Scratch | None = None) -> K
     keep = (scratch or Scratch(spark)).store
     with Scratch(spark) as count_folder:
         with Scratch(spark) as text_folder:
-            texts = spread(text_folder.store(texts.select("text", "fold")))
-            sharding, counts, levels, whole = _sharding(texts), {}, {}, None
+            texts = text_folder.store(texts.select("text", "fold"))
+            sharding, counts, whole = _sharding(texts), {}, None
             for n in range(order, 0, -1):
-                counts[n] = _counts(texts, n, whole, sharding, count_folder)
+                counts[n] = _counts(spread(texts), n, whole, sharding, count_folder)
                 whole = reduce(DataFrame.union, counts[n])
-                levels[n] = _level(whole)
 
+        levels = _levels(counts)
         unknown = levels[1].freed / levels[1].total / (levels[1].distinct + 1)
         terms = words = keep(map_parcels(whole, partial(_word_terms, levels[1], unknown, sharding)))
         for number in range(sharding.passes):
@@ -287,16 +287,28 @@ def _counts(
         return folder.store_parts(counts, F.expr(f"shard div {sharding.ranges}"), sharding.passes)
 
 
-def _level(counts: DataFrame) -> _Level:
+def _levels(counts: Mapping[int, list[DataFrame]]) -> dict[int, _Level]:
+    """The level of each order, from one query over the counts of all."""
+
     def count_counts(grams: np.ndarray) -> pa.RecordBatch:
         _, _, folds, _, adjusted = grams.view(np.int64)
         cells = folds * 6 + np.minimum(adjusted, 5)
         found, total = np.bincount(cells), np.bincount(cells, adjusted).astype(np.int64)
         return pa.record_batch({"cell": np.arange(len(found)), "grams": found, "total": total})
 
-    cells = map_parcels(counts, count_counts, "cell long, grams long, total long")
+    def cells_of(n: int) -> DataFrame:
+        whole = reduce(DataFrame.union, counts[n])
+        cells = map_parcels(whole, count_counts, "cell long, grams long, total long")
+        return cells.withColumn("n", F.lit(n))
+
+    by_cell = reduce(DataFrame.union, map(cells_of, counts)).groupBy("n", "cell")
+    rows = by_cell.sum("grams", "total").collect()
+    return {n: _level(row[1:] for row in rows if row.n == n) for n in counts}
+
+
+def _level(cells: Iterable[tuple[int, int, int]]) -> _Level:
     by_count, totals = defaultdict(Counter), Counter()
-    for cell, grams, total in cells.groupBy("cell").sum("grams", "total").collect():
+    for cell, grams, total in cells:
         by_count[cell // 6][cell % 6] = grams
         totals[cell // 6] += total
     rows = []

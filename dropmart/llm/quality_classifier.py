@@ -1,11 +1,12 @@
 """Rejecting documents that a language model of trusted text finds too surprising."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropmart.llm.documents import WORD, keyed, spread, without
+from dropmart.llm.documents import WORD, is_small, keyed, spread, without
 from dropmart.llm.kneser_ney import log_probabilities, train
 from dropmart.operators.joins import lookup
 from dropmart.operators.quantiles import exact_quantiles
@@ -54,7 +55,10 @@ def classify_documents(
     ``text_hash``.
     """
     texts = keyed(docs, "lang").withColumn("fold", F.pmod("text_hash", F.lit(2)))
-    even, odd = (_fold_scores(texts, fold, trusted_ids, settings.order) for fold in (0, 1))
+    # Taking the folds in turn halves the disk that models need, but doubles the training jobs.
+    turns = [[0, 1]] if is_small(texts) else [[0], [1]]
+    scored = (_fold_scores(texts, folds, trusted_ids, settings.order) for folds in turns)
+    even, odd = chain.from_iterable(scored)
     scores = even.union(odd).withColumn(
         "perplexity", F.expr("if(n_tokens > 1, exp(-log_probability / n_tokens), NULL)")
     )
@@ -76,17 +80,21 @@ def keep_good_documents(
     return without(docs, classify_documents(docs, trusted_ids, settings).where("NOT kept"))
 
 
-def _fold_scores(texts: DataFrame, fold: int, trusted_ids: DataFrame, order: int) -> DataFrame:
-    """Score one fold. Its model is then deleted, so that only one takes up disk at a time."""
+def _fold_scores(
+    texts: DataFrame, folds: list[int], trusted_ids: DataFrame, order: int
+) -> list[DataFrame]:
+    """Score these folds, each by the trusted texts of the other one, and delete their models."""
     training = (
-        texts.where((F.col("fold") != fold) & F.col("text").rlike(WORD))
+        texts.withColumn("fold", 1 - F.col("fold"))
+        .where(F.col("fold").isin(folds) & F.col("text").rlike(WORD))
         .join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-        .select("text", F.lit(fold).alias("fold"))
+        .select("text", "fold")
         .distinct()
     )
     with Scratch(texts.sparkSession) as scratch:
         model = train(training, order, scratch)
-        return log_probabilities(spread(texts.where(F.col("fold") == fold)), model)
+        parts = (texts.where(F.col("fold") == fold) for fold in folds)
+        return [log_probabilities(spread(part), model) for part in parts]
 
 
 def _thresholds(scores: DataFrame, trusted_ids: DataFrame, settings: PerplexityFilter) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropmart.llm.decontamination import Matching, contamination, find_leaks
 from dropmart.llm.simhash import Shape, block_flips, block_keys, shape_for, window_fingerprints
+from dropmart.sources.folders import Scratch
 from tests.comparing import executed_plan
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words
 from tests.rows import frame, tuples
@@ -123,3 +124,15 @@ def test_edited_items_are_found_as_by_comparing_every_passage(spark, matching):
 def test_without_items_every_row_is_clean(spark):
     report = contamination(documents(spark, odd_rows()), frame(spark, ITEMS, []))
     assert tuples(report.drop("doc_id")) == [(False, 0, 0.0)] * len(odd_rows())
+
+
+def test_comparing_passages_does_not_derive_the_items_shingles_again(spark, monkeypatch, capsys):
+    def explained(self, rows):
+        rows.explain()
+        return result(self, rows)
+
+    result, item = Scratch.result, " ".join(words(Random(21), 20))
+    monkeypatch.setattr(Scratch, "result", explained)
+    leaks = find_leaks(documents(spark, [(1, item)]), frame(spark, ITEMS, [(7, item), (8, item)]))
+    assert tuples(leaks, "doc_id", "item_id", "similarity") == [(1, 7, 1.0), (1, 8, 1.0)]
+    assert capsys.readouterr().out.count("Generate explode") == 1

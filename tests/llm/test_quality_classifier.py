@@ -100,6 +100,37 @@ def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     assert expected[-1] == (202, 2, 2, 0.0)
 
 
+@pytest.mark.parametrize("n_trusted", [1, 40])
+def test_a_small_corpus_trains_both_folds_at_once_to_the_same_scores(spark, monkeypatch, n_trusted):
+    def recorded(texts, *arguments):
+        trainings.append(texts.count())
+        return train(texts, *arguments)
+
+    random, trainings = Random(16), []
+    docs = documents(spark, [(n, prose(random, 100)) for n in range(60)] + odd_rows())
+    trusted = spark.range(n_trusted).toDF("doc_id")
+    monkeypatch.setattr(quality_classifier, "train", recorded)
+    at_once = tuples(classify_documents(docs, trusted))
+    assert trainings == [n_trusted]
+
+    monkeypatch.setattr(quality_classifier, "is_small", lambda _: False)
+    assert tuples(classify_documents(docs, trusted)) == at_once
+    assert len(trainings) == 3 and sum(trainings[1:]) == n_trusted
+
+
+def test_a_higher_order_takes_no_more_queries_for_its_discounts(spark, monkeypatch):
+    def counted(rows):
+        queries[order] += 1
+        return collect(rows)
+
+    texts = frame(spark, "text string, fold int", [("a b c", 0), ("b c d", 0)])
+    collect, queries = type(texts).collect, Counter()
+    monkeypatch.setattr(type(texts), "collect", counted)
+    for order in (1, 2):
+        train(texts, order)
+    assert queries[2] == queries[1] > 0
+
+
 def test_more_shuffle_partitions_do_not_cut_a_model_into_more_parcels(spark):
     random = Random(13)
     texts = frame(spark, "text string, fold int", [(prose(random, 400), 0) for _ in range(40)])
